@@ -12,6 +12,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 
@@ -33,7 +34,7 @@ def _accent_stripper():
 
         return texts.map(one)
 
-    return pandas_udf(strip, "string")
+    return pandas_udf(strip, T.StringType())
 
 
 strip_accents = _accent_stripper()

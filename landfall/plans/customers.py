@@ -144,3 +144,67 @@ def near_duplicate_customers(spark, root: str) -> DataFrame:
                    & (F.col("a.id") < F.col("b.id")), "inner")
     return pairs.select(F.col("a.id").alias("id_a"), F.col("b.id").alias("id_b"),
                         F.col("a.name_key").alias("name_key"), F.col("a.city_key").alias("city_key"))
+
+
+# Reference SQL (DuckDB) for the customer jobs.
+CURRENT_CUSTOMERS_SQL = """
+SELECT id, customername, gender, age, email, phone, city, drop_date AS as_of
+FROM customer_landing WHERE id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY drop_date DESC, file_path DESC, record_no DESC) = 1"""
+
+CUSTOMER_VERSIONS_TIMELINE_SQL = """
+WITH r AS (
+  SELECT *, row_number() OVER w AS rn,
+         (customername IS DISTINCT FROM lag(customername) OVER w) OR (gender IS DISTINCT FROM lag(gender) OVER w)
+         OR (age IS DISTINCT FROM lag(age) OVER w) OR (email IS DISTINCT FROM lag(email) OVER w)
+         OR (phone IS DISTINCT FROM lag(phone) OVER w) OR (city IS DISTINCT FROM lag(city) OVER w) AS changed
+  FROM customer_landing WHERE id IS NOT NULL
+  WINDOW w AS (PARTITION BY id ORDER BY drop_date, file_path, record_no)),
+s AS (SELECT * FROM r WHERE rn = 1 OR changed)
+SELECT id, customername, gender, age, email, phone, city, drop_date AS valid_from,
+       lead(drop_date) OVER v AS valid_to, CAST(row_number() OVER v AS INTEGER) AS version_no
+FROM s WINDOW v AS (PARTITION BY id ORDER BY drop_date, file_path, record_no)"""
+
+CUSTOMER_VERSION_CONFLICTS_SQL = """
+WITH d AS (SELECT DISTINCT id, customername, gender, age, email, phone, city FROM customer_history
+           WHERE id IS NOT NULL),
+n AS (SELECT id, count(*) AS n_rows FROM customer_history WHERE id IS NOT NULL GROUP BY id),
+v AS (SELECT id, count(*) AS n_versions,
+        count(DISTINCT age) + max(CASE WHEN age IS NULL THEN 1 ELSE 0 END) > 1 AS d_age,
+        count(DISTINCT city) + max(CASE WHEN city IS NULL THEN 1 ELSE 0 END) > 1 AS d_city,
+        count(DISTINCT customername) + max(CASE WHEN customername IS NULL THEN 1 ELSE 0 END) > 1 AS d_customername,
+        count(DISTINCT email) + max(CASE WHEN email IS NULL THEN 1 ELSE 0 END) > 1 AS d_email,
+        count(DISTINCT gender) + max(CASE WHEN gender IS NULL THEN 1 ELSE 0 END) > 1 AS d_gender,
+        count(DISTINCT phone) + max(CASE WHEN phone IS NULL THEN 1 ELSE 0 END) > 1 AS d_phone
+      FROM d GROUP BY id HAVING count(*) >= 2)
+SELECT v.id, v.n_versions, n.n_rows,
+       list_filter([CASE WHEN d_age THEN 'age' END, CASE WHEN d_city THEN 'city' END,
+                    CASE WHEN d_customername THEN 'customername' END, CASE WHEN d_email THEN 'email' END,
+                    CASE WHEN d_gender THEN 'gender' END, CASE WHEN d_phone THEN 'phone' END],
+                   lambda x: x IS NOT NULL) AS changed
+FROM v JOIN n USING (id)"""
+
+CUSTOMER_IDENTITY_CLUSTERS_SQL = r"""
+WITH RECURSIVE rows AS (
+  SELECT id, email, phone FROM customer_history WHERE id IS NOT NULL
+  UNION ALL SELECT id, email, phone FROM customer_landing WHERE id IS NOT NULL),
+keys AS (
+  SELECT DISTINCT id, 'e:' || lower(trim(email)) AS k FROM rows WHERE strpos(lower(trim(email)), '@') > 0
+  UNION SELECT DISTINCT id, 'p:' || right(regexp_replace(phone, '[^0-9]', '', 'g'), 10) FROM rows
+    WHERE length(regexp_replace(phone, '[^0-9]', '', 'g')) >= 10),
+links AS (SELECT DISTINCT a.id AS src, b.id AS dst FROM keys a JOIN keys b ON a.k = b.k),
+reach(src, dst) AS (
+  SELECT DISTINCT id, id FROM rows
+  UNION SELECT r.src, l.dst FROM reach r JOIN links l ON r.dst = l.src),
+lab AS (SELECT src AS id, min(dst) AS cluster_id FROM reach GROUP BY src)
+SELECT id, cluster_id, count(*) OVER (PARTITION BY cluster_id) AS cluster_size FROM lab"""
+
+NEAR_DUPLICATE_CUSTOMERS_SQL = r"""
+WITH rows AS (
+  SELECT id, customername, city FROM customer_history
+  UNION ALL SELECT id, customername, city FROM customer_landing),
+k AS (SELECT DISTINCT id, trim(regexp_replace(lower(strip_accents(customername)), '\s+', ' ', 'g')) AS name_key,
+             lower(trim(city)) AS city_key
+      FROM rows WHERE id IS NOT NULL AND customername IS NOT NULL AND city IS NOT NULL)
+SELECT a.id AS id_a, b.id AS id_b, a.name_key, a.city_key
+FROM k a JOIN k b ON a.name_key = b.name_key AND a.city_key = b.city_key AND a.id < b.id"""

@@ -16,6 +16,16 @@ from landfall.plans.staging import CUSTOMER_HISTORY, SALES_COLUMNS, SALES_HISTOR
 from landfall.sources.tables import Lake
 
 
+def money_sum(c: str):
+    """Exact sum of a money column, as a double.
+
+    Summing doubles depends on the order rows arrive in, so two equal totals
+    can differ in the last bit and break ties at random.  Adding the values as
+    decimals is exact and order-free; the result is converted back once.
+    """
+    return F.sum(F.col(c).cast("decimal(38,10)")).cast("double")
+
+
 def distinct_sales(lake: Lake) -> DataFrame:
     return distinct_rows(lake.table(SALES_HISTORY).select(*SALES_COLUMNS))
 
@@ -64,7 +74,7 @@ def top_customers_by_spend(spark, root: str, n: int = 10) -> DataFrame:
     ``n`` rows per partition travel.
     """
     sales = distinct_sales(Lake(spark, root)).filter(F.col("id").isNotNull())
-    totals = sales.groupBy("id").agg(F.sum("amount").alias("total_amount")).filter(
+    totals = sales.groupBy("id").agg(money_sum("amount").alias("total_amount")).filter(
         F.col("total_amount").isNotNull())
     order = [F.col("total_amount").desc(), F.col("id").asc()]
     top = totals.orderBy(*order).limit(n)
@@ -106,7 +116,7 @@ def preview_latest_sales(spark, root: str, n: int = 20) -> DataFrame:
 def _day_amounts(lake: Lake) -> DataFrame:
     sales = distinct_sales(lake).filter(F.col("createtime").isNotNull())
     return sales.groupBy("shop", "createtime").agg(
-        F.coalesce(F.sum("amount"), F.lit(0.0)).alias("day_amount"))
+        F.coalesce(money_sum("amount"), F.lit(0.0)).alias("day_amount"))
 
 
 def shop_running_totals(spark, root: str) -> DataFrame:
@@ -136,7 +146,7 @@ def product_sales_by_shop(spark, root: str) -> DataFrame:
     per_product = sales.groupBy("shop", "product").agg(
         F.count(F.lit(1)).cast("long").alias("n_sales"),
         F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("units"),
-        F.coalesce(F.sum("amount"), F.lit(0.0)).alias("total_amount"))
+        F.coalesce(money_sum("amount"), F.lit(0.0)).alias("total_amount"))
     rank = Window.partitionBy("shop").orderBy(F.col("total_amount").desc(), F.col("product").asc_nulls_last())
     return per_product.withColumn("rank_in_shop", F.row_number().over(rank).cast("int"))
 
@@ -190,3 +200,81 @@ def approx_heavy_hitter_customers(spark, root: str, min_share: float = 0.01) ->
     return counts.filter(F.col("n") >= F.lit(min_share * total)).select(
         "id", F.col("n").cast("double").alias("records_est"),
         (F.col("n") / F.lit(float(max(total, 1)))).alias("share_est"))
+
+
+# Reference SQL (DuckDB) for the dashboards; sums of integers are cast back to BIGINT.
+_S = "order_id, id, createtime, product, quantity, unit_price, amount, payment, note, shop"
+_DISTINCT = f"(SELECT DISTINCT {_S} FROM sales_history)"
+
+SALES_DAILY_BY_SHOP_SQL = f"""
+SELECT createtime, shop, count(*) AS n_sales, sum(amount) AS total_amount, count(DISTINCT id) AS buyers
+FROM {_DISTINCT} GROUP BY createtime, shop"""
+
+SALES_BY_GENDER_AGE_BAND_SQL = """
+WITH m AS (SELECT s.amount, c.gender, c.age FROM sales_history s JOIN customer_history c ON s.id = c.id),
+g AS (SELECT amount, upper(trim(gender)) AS g, CAST(floor(age / 10) * 10 AS INTEGER) AS age_band FROM m)
+SELECT CASE g WHEN 'FEMALE' THEN 'F' WHEN 'MALE' THEN 'M' ELSE g END AS gender_group, age_band,
+       count(*) AS n_rows, sum(amount) AS total_amount
+FROM g GROUP BY 1, 2"""
+
+CUSTOMER_SPEND_SUMMARY_SQL = f"""
+SELECT id, count(DISTINCT order_id) AS n_orders, count(*) AS n_rows, sum(amount) AS total_amount,
+       min(createtime) AS first_date, max(createtime) AS last_date
+FROM {_DISTINCT} WHERE id IS NOT NULL GROUP BY id"""
+
+TOP_CUSTOMERS_BY_SPEND_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY total_amount DESC, id) AS INTEGER) AS rank, id, total_amount
+FROM (SELECT id, CAST(sum(CAST(amount AS DECIMAL(38, 10))) AS DOUBLE) AS total_amount
+      FROM {_DISTINCT} WHERE id IS NOT NULL GROUP BY id)
+WHERE total_amount IS NOT NULL ORDER BY total_amount DESC, id LIMIT 10"""
+
+REPEAT_BUYERS_SQL = """
+SELECT id, count(DISTINCT createtime) AS n_days, min(createtime) AS first_date, max(createtime) AS last_date
+FROM sales_history WHERE id IS NOT NULL AND createtime IS NOT NULL
+GROUP BY id HAVING count(DISTINCT createtime) >= 2"""
+
+FIRST_PURCHASE_COHORTS_SQL = """
+WITH a AS (SELECT DISTINCT id, CAST(date_trunc('month', createtime) AS DATE) AS activity_month
+           FROM sales_history WHERE id IS NOT NULL AND createtime IS NOT NULL),
+c AS (SELECT id, min(activity_month) AS cohort_month FROM a GROUP BY id)
+SELECT cohort_month, activity_month, count(*) AS buyers FROM a JOIN c USING (id) GROUP BY 1, 2"""
+
+PREVIEW_LATEST_SALES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY createtime DESC NULLS LAST, order_id DESC NULLS LAST,
+         id ASC NULLS FIRST, product ASC NULLS FIRST, quantity ASC NULLS FIRST, unit_price ASC NULLS FIRST,
+         amount ASC NULLS FIRST, payment ASC NULLS FIRST, note ASC NULLS FIRST, shop ASC NULLS FIRST)
+       AS INTEGER) AS pos, {_S}
+FROM sales_history
+ORDER BY pos LIMIT 20"""
+
+_DAY_AMOUNTS = f"""(SELECT shop, createtime, coalesce(sum(amount), 0.0) AS day_amount
+  FROM {_DISTINCT} WHERE createtime IS NOT NULL GROUP BY shop, createtime)"""
+
+SHOP_RUNNING_TOTALS_SQL = f"""
+SELECT shop, createtime, day_amount,
+       sum(day_amount) OVER (PARTITION BY shop ORDER BY createtime ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+         AS running_amount
+FROM {_DAY_AMOUNTS}"""
+
+SHOP_DAY_OVER_DAY_SQL = f"""
+SELECT d.shop, d.createtime, d.day_amount, p.day_amount AS prev_amount, d.day_amount - p.day_amount AS change
+FROM {_DAY_AMOUNTS} d LEFT JOIN {_DAY_AMOUNTS} p
+  ON d.shop = p.shop AND p.createtime = d.createtime - INTERVAL 1 DAY"""
+
+PRODUCT_SALES_BY_SHOP_SQL = f"""
+SELECT shop, product, n_sales, units, total_amount,
+       CAST(row_number() OVER (PARTITION BY shop ORDER BY total_amount DESC, product ASC NULLS LAST) AS INTEGER)
+         AS rank_in_shop
+FROM (SELECT shop, product, count(*) AS n_sales, CAST(coalesce(sum(quantity), 0) AS BIGINT) AS units,
+             coalesce(CAST(sum(CAST(amount AS DECIMAL(38, 10))) AS DOUBLE), 0.0) AS total_amount
+      FROM {_DISTINCT} GROUP BY shop, product)"""
+
+PAYMENT_MIX_BY_SHOP_SQL = f"""
+SELECT shop, payment, n_sales, n_sales / sum(n_sales) OVER (PARTITION BY shop) AS share
+FROM (SELECT shop, payment, count(*) AS n_sales FROM {_DISTINCT} GROUP BY shop, payment)"""
+
+APPROX_HEAVY_HITTER_CUSTOMERS_SQL = """
+WITH c AS (SELECT id, count(*) AS n FROM sales_landing WHERE id IS NOT NULL GROUP BY id)
+SELECT id, CAST(n AS DOUBLE) AS records_est,
+       n / (SELECT count(*) FROM sales_landing WHERE id IS NOT NULL) AS share_est
+FROM c WHERE n >= 0.01 * (SELECT count(*) FROM sales_landing WHERE id IS NOT NULL)"""

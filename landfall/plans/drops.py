@@ -88,3 +88,40 @@ def drop_row_counts(spark, root: str) -> DataFrame:
                         & (files["dataset"] == records["_ds"]), "left")
     return joined.select(files["file_path"], "dataset", "drop_date",
                          F.coalesce(F.col("_n"), F.lit(0)).cast("long").alias("n_records"), "deliveries")
+
+
+# Reference SQL (DuckDB) for the delivery-log checks.
+HEADER_MISMATCH_FILES_SQL = """
+SELECT file_path, delivered_at, dataset, header,
+       CASE WHEN header IS NULL THEN 'empty_file' ELSE 'header_mismatch' END AS issue
+FROM drop_files
+WHERE header IS NULL
+   OR (dataset = 'sales' AND header <> 'order_id,id,shop,createtime,product,quantity,unit_price,amount,payment,note')
+   OR (dataset = 'customers' AND header <> 'id,customername,gender,age,email,phone,city')"""
+
+LATE_DROP_FILES_SQL = """
+SELECT file_path, dataset, drop_date, delivered_at,
+       CAST(date_diff('day', drop_date, CAST(timezone('UTC', delivered_at) AS DATE)) AS INTEGER) AS days_late
+FROM drop_files WHERE CAST(timezone('UTC', delivered_at) AS DATE) > drop_date"""
+
+REDELIVERED_DROP_FILES_SQL = """
+SELECT file_path, max(dataset) AS dataset, count(*) AS deliveries,
+       count(*) FILTER (WHERE header IS NULL) AS empty_deliveries,
+       min(delivered_at) AS first_at, max(delivered_at) AS last_at
+FROM drop_files GROUP BY file_path HAVING count(*) >= 2"""
+
+DROP_COVERAGE_BY_DAY_SQL = """
+SELECT split_part(file_path, '/', 1) AS feed, drop_date,
+       coalesce(bool_or(dataset = 'sales' AND header IS NOT NULL), false) AS has_sales,
+       coalesce(bool_or(dataset = 'customers' AND header IS NOT NULL), false) AS has_customers,
+       coalesce(bool_or(dataset = 'sales' AND header IS NOT NULL), false)
+         AND coalesce(bool_or(dataset = 'customers' AND header IS NOT NULL), false) AS ready
+FROM drop_files GROUP BY 1, 2"""
+
+DROP_ROW_COUNTS_SQL = """
+WITH f AS (SELECT file_path, max(dataset) AS dataset, min(drop_date) AS drop_date, count(*) AS deliveries
+           FROM drop_files GROUP BY file_path),
+r AS (SELECT file_path, 'sales' AS dataset, count(*) AS n FROM sales_landing GROUP BY file_path
+      UNION ALL SELECT file_path, 'customers', count(*) FROM customer_landing GROUP BY file_path)
+SELECT f.file_path, f.dataset, f.drop_date, coalesce(r.n, 0) AS n_records, f.deliveries
+FROM f LEFT JOIN r ON f.file_path = r.file_path AND f.dataset = r.dataset"""

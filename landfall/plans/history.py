@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from landfall.operators.newrows import flag_stored
 from landfall.operators.rows import ROW, copies, distinct_rows, pack
 from landfall.plans.staging import (
+    STAGED_SALES_SQL,
     CUSTOMER_COLUMNS,
     CUSTOMER_HISTORY,
     SALES_COLUMNS,
@@ -85,3 +86,40 @@ def unloaded_drops(spark, root: str) -> DataFrame:
         F.count(F.when(F.col("stored"), 1)).cast("long").alias("stored_rows"),
     )
     return per_file.withColumn("needs_load", F.col("stored_rows") < F.col("distinct_rows"))
+
+
+# Reference SQL (DuckDB) for the history jobs; GROUP BY and DISTINCT treat NULLs as equal.
+_S = "order_id, id, createtime, product, quantity, unit_price, amount, payment, note, shop"
+_F = "order_id, id, shop, createtime, product, quantity, unit_price, amount, payment, note"
+
+HISTORY_DUPLICATE_REPORT_SQL = f"""
+SELECT {_S}, count(*) AS copies FROM sales_history GROUP BY {_S} HAVING count(*) >= 2"""
+
+COMPACT_SALES_HISTORY_SQL = f"SELECT DISTINCT {_S} FROM sales_history"
+
+COMPACT_CUSTOMER_HISTORY_SQL = "SELECT DISTINCT id, customername, gender, age, email, phone, city FROM customer_history"
+
+CROSS_DROP_REPEATS_SQL = f"""
+SELECT {_F}, count(DISTINCT file_path) AS n_files, min(drop_date) AS first_drop, max(drop_date) AS last_drop
+FROM sales_landing GROUP BY {_F} HAVING count(DISTINCT file_path) >= 2"""
+
+ORDER_VERSION_CONFLICTS_SQL = f"""
+WITH v AS (SELECT order_id, count(*) AS n_versions
+           FROM (SELECT DISTINCT {_F} FROM sales_landing WHERE order_id IS NOT NULL) GROUP BY order_id),
+f AS (SELECT order_id, count(DISTINCT file_path) AS n_files, min(drop_date) AS first_drop,
+             max(drop_date) AS last_drop FROM sales_landing WHERE order_id IS NOT NULL GROUP BY order_id)
+SELECT order_id, n_versions, n_files, first_drop, last_drop FROM v JOIN f USING (order_id)
+WHERE n_versions >= 2"""
+
+UNLOADED_DROPS_SQL = f"""
+WITH d AS (SELECT DISTINCT file_path, drop_date, {_S} FROM ({STAGED_SALES_SQL})),
+h AS (SELECT DISTINCT {_S} FROM sales_history),
+m AS (SELECT d.*, EXISTS (SELECT 1 FROM h WHERE h.order_id IS NOT DISTINCT FROM d.order_id
+        AND h.id IS NOT DISTINCT FROM d.id AND h.createtime IS NOT DISTINCT FROM d.createtime
+        AND h.product IS NOT DISTINCT FROM d.product AND h.quantity IS NOT DISTINCT FROM d.quantity
+        AND h.unit_price IS NOT DISTINCT FROM d.unit_price AND h.amount IS NOT DISTINCT FROM d.amount
+        AND h.payment IS NOT DISTINCT FROM d.payment AND h.note IS NOT DISTINCT FROM d.note
+        AND h.shop IS NOT DISTINCT FROM d.shop) AS stored FROM d)
+SELECT file_path, drop_date, count(*) AS distinct_rows, count(*) FILTER (WHERE stored) AS stored_rows,
+       count(*) FILTER (WHERE stored) < count(*) AS needs_load
+FROM m GROUP BY file_path, drop_date"""

@@ -27,6 +27,8 @@ from landfall.operators.newrows import rows_not_in
 from landfall.operators.rows import ROW, cast_like, distinct_rows, holds_null, pack
 from landfall.plans.mart import join_mart
 from landfall.plans.staging import (
+    RUN_DATE_SQL,
+    STAGED_SALES_SQL,
     CUSTOMER_HISTORY,
     CUSTOMER_LANDING,
     MART,
@@ -294,3 +296,99 @@ def audit_against_history(spark, root: str) -> DataFrame:
             (F.col("new_rows") + F.lit(totals["h_distinct"])).alias("distinct_rows"))
         parts.append(finish_audit(audit))
     return parts[0].unionByName(parts[1])
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the jobs above; EXCEPT is a NULL-safe set difference.
+
+_S = "order_id, id, createtime, product, quantity, unit_price, amount, payment, note, shop"
+_C = "id, customername, gender, age, email, phone, city"
+
+DEDUP_SALES_BATCH_SQL = f"""
+SELECT DISTINCT {_S} FROM ({STAGED_SALES_SQL}) WHERE drop_date = {RUN_DATE_SQL}"""
+
+NEW_SALES_ROWS_NULL_SAFE_SQL = f"""
+SELECT DISTINCT {_S} FROM ({STAGED_SALES_SQL}) WHERE drop_date = {RUN_DATE_SQL}
+EXCEPT SELECT {_S} FROM sales_history"""
+
+NEW_SALES_ROWS_EQUALITY_SQL = f"""
+SELECT DISTINCT {_S} FROM ({STAGED_SALES_SQL}) b
+WHERE drop_date = {RUN_DATE_SQL} AND NOT EXISTS (
+  SELECT 1 FROM sales_history h
+  WHERE h.order_id = b.order_id AND h.id = b.id AND h.createtime = b.createtime
+    AND h.product = b.product AND h.quantity = b.quantity AND h.unit_price = b.unit_price
+    AND h.amount = b.amount AND h.payment = b.payment AND h.note = b.note AND h.shop = b.shop)"""
+
+LOAD_SALES_INCREMENT_SQL = NEW_SALES_ROWS_NULL_SAFE_SQL
+
+LOAD_CUSTOMER_INCREMENT_SQL = f"""
+SELECT DISTINCT {_C} FROM customer_landing WHERE drop_date = {RUN_DATE_SQL}
+EXCEPT SELECT {_C} FROM customer_history"""
+
+NEW_CUSTOMER_ROWS_SQL = f"""
+SELECT *, (id IS NULL OR customername IS NULL OR gender IS NULL OR age IS NULL OR email IS NULL
+           OR phone IS NULL OR city IS NULL) AS null_holding
+FROM ({LOAD_CUSTOMER_INCREMENT_SQL})"""
+
+DAILY_LOAD_SQL = f"""
+WITH s AS (SELECT {_S} FROM sales_history UNION ALL ({NEW_SALES_ROWS_NULL_SAFE_SQL})),
+     c AS (SELECT {_C} FROM customer_history UNION ALL ({LOAD_CUSTOMER_INCREMENT_SQL}))
+SELECT s.*, c.customername, c.gender, c.age FROM s JOIN c ON s.id = c.id"""
+
+BACKFILL_DROPS_SQL = f"""
+SELECT {_S} FROM sales_history
+UNION ALL (SELECT DISTINCT {_S} FROM ({STAGED_SALES_SQL}) EXCEPT SELECT {_S} FROM sales_history)"""
+
+_RAW_SALES = f"""SELECT drop_date, order_id, id, createtime, product, quantity, unit_price, amount, payment,
+  note, CASE shop WHEN 'AAA' THEN 'Shop1' WHEN 'BBB' THEN 'Shop2' WHEN 'CCC' THEN 'Shop3' ELSE 'Old' END AS shop
+  FROM sales_landing"""
+
+AUDIT_BATCH_DUPLICATES_SQL = f"""
+WITH t AS (SELECT 'sales' AS dataset, drop_date, count(*) AS total_rows FROM sales_landing GROUP BY 2
+           UNION ALL SELECT 'customers', drop_date, count(*) FROM customer_landing GROUP BY 2),
+     d AS (SELECT 'sales' AS dataset, drop_date, count(*) AS distinct_rows
+             FROM (SELECT DISTINCT * FROM ({_RAW_SALES})) GROUP BY 2
+           UNION ALL SELECT 'customers', drop_date, count(*)
+             FROM (SELECT DISTINCT drop_date, {_C} FROM customer_landing) GROUP BY 2)
+SELECT t.dataset, t.drop_date, t.total_rows, d.distinct_rows, t.total_rows - d.distinct_rows AS duplicate_rows,
+       t.total_rows > d.distinct_rows AS has_duplicates
+FROM t JOIN d USING (dataset, drop_date)"""
+
+_PER_DAY_NEW = f"""
+WITH sd AS (SELECT DISTINCT drop_date, {_S} FROM ({STAGED_SALES_SQL})),
+     cd AS (SELECT DISTINCT drop_date, {_C} FROM customer_landing),
+     sn AS (SELECT drop_date, {_S} FROM sd EXCEPT SELECT drop_date, {_S} FROM sd SEMI JOIN (SELECT DISTINCT {_S} FROM sales_history) h
+              ON sd.order_id IS NOT DISTINCT FROM h.order_id AND sd.id IS NOT DISTINCT FROM h.id
+             AND sd.createtime IS NOT DISTINCT FROM h.createtime AND sd.product IS NOT DISTINCT FROM h.product
+             AND sd.quantity IS NOT DISTINCT FROM h.quantity AND sd.unit_price IS NOT DISTINCT FROM h.unit_price
+             AND sd.amount IS NOT DISTINCT FROM h.amount AND sd.payment IS NOT DISTINCT FROM h.payment
+             AND sd.note IS NOT DISTINCT FROM h.note AND sd.shop IS NOT DISTINCT FROM h.shop),
+     cn AS (SELECT drop_date, {_C} FROM cd EXCEPT SELECT drop_date, {_C} FROM cd SEMI JOIN (SELECT DISTINCT {_C} FROM customer_history) h
+              ON cd.id IS NOT DISTINCT FROM h.id AND cd.customername IS NOT DISTINCT FROM h.customername
+             AND cd.gender IS NOT DISTINCT FROM h.gender AND cd.age IS NOT DISTINCT FROM h.age
+             AND cd.email IS NOT DISTINCT FROM h.email AND cd.phone IS NOT DISTINCT FROM h.phone
+             AND cd.city IS NOT DISTINCT FROM h.city),
+     days AS (
+       SELECT 'sales' AS dataset, drop_date, count(*) AS incoming_rows FROM sales_landing GROUP BY 2
+       UNION ALL SELECT 'customers', drop_date, count(*) FROM customer_landing GROUP BY 2),
+     dist AS (SELECT 'sales' AS dataset, drop_date, count(*) AS distinct_rows FROM sd GROUP BY 2
+              UNION ALL SELECT 'customers', drop_date, count(*) FROM cd GROUP BY 2),
+     new AS (SELECT 'sales' AS dataset, drop_date, count(*) AS new_rows FROM sn GROUP BY 2
+             UNION ALL SELECT 'customers', drop_date, count(*) FROM cn GROUP BY 2),
+     per_day AS (SELECT days.dataset, days.drop_date, incoming_rows, distinct_rows,
+                        coalesce(new_rows, 0) AS new_rows
+                 FROM days JOIN dist USING (dataset, drop_date) LEFT JOIN new USING (dataset, drop_date))"""
+
+DAILY_LOAD_AUDIT_SQL = _PER_DAY_NEW + """
+SELECT dataset, drop_date, incoming_rows, distinct_rows, new_rows, incoming_rows > distinct_rows AS has_duplicates
+FROM per_day"""
+
+AUDIT_AGAINST_HISTORY_SQL = _PER_DAY_NEW + f""",
+     ht AS (SELECT 'sales' AS dataset, (SELECT count(*) FROM sales_history) AS h_total,
+                   (SELECT count(*) FROM (SELECT DISTINCT {_S} FROM sales_history)) AS h_distinct
+            UNION ALL SELECT 'customers', (SELECT count(*) FROM customer_history),
+                   (SELECT count(*) FROM (SELECT DISTINCT {_C} FROM customer_history)))
+SELECT dataset, drop_date, incoming_rows + h_total AS total_rows, new_rows + h_distinct AS distinct_rows,
+       incoming_rows + h_total - new_rows - h_distinct AS duplicate_rows,
+       incoming_rows + h_total > new_rows + h_distinct AS has_duplicates
+FROM per_day JOIN ht USING (dataset)"""

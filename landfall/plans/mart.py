@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landfall.plans.customers import CURRENT_CUSTOMERS_SQL
 from landfall.operators.joins import DEFAULT_ROWS_PER_TASK, enrich, without_match
 from landfall.plans.staging import (
     CUSTOMER_COLUMNS,
@@ -123,3 +124,29 @@ def publish_mart_incremental(spark, root: str, run_date=None, warehouse: str | N
             lake.append(MART, added)
         return lake.table(MART)
     return join_mart(old_sales, old_customers).unionByName(added)
+
+
+# Reference SQL (DuckDB) for the mart jobs.
+_S = "order_id, id, createtime, product, quantity, unit_price, amount, payment, note, shop"
+
+PUBLISH_MART_SQL = f"""
+SELECT s.{_S.replace(', ', ', s.')}, c.customername, c.gender, c.age
+FROM sales_history s JOIN customer_history c ON s.id = c.id"""
+
+PUBLISH_MART_LEFT_SQL = f"""
+SELECT s.{_S.replace(', ', ', s.')}, c.customername, c.gender, c.age
+FROM sales_history s LEFT JOIN customer_history c ON s.id = c.id"""
+
+PUBLISH_MART_CURRENT_SQL = f"""
+SELECT s.{_S.replace(', ', ', s.')}, c.customername, c.gender, c.age
+FROM sales_history s JOIN ({CURRENT_CUSTOMERS_SQL}) c ON s.id = c.id"""
+
+MART_FANOUT_SQL = """
+SELECT s.id, s.n AS sales_rows, c.n AS customer_rows, s.n * c.n AS mart_rows
+FROM (SELECT id, count(*) AS n FROM sales_history WHERE id IS NOT NULL GROUP BY id) s
+JOIN (SELECT id, count(*) AS n FROM customer_history WHERE id IS NOT NULL GROUP BY id) c ON s.id = c.id"""
+
+ORPHAN_SALES_SQL = f"""
+SELECT {_S}, CASE WHEN id IS NULL THEN 'null_id' ELSE 'unknown_customer' END AS reason
+FROM sales_history
+WHERE id IS NULL OR id NOT IN (SELECT id FROM customer_history WHERE id IS NOT NULL)"""

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from landfall.functions.dates import lenient_day_first_date, strict_day_first_date, strict_day_first_timestamp
 from landfall.plans.staging import (
+    LENIENT_DATE_SQL,
+    RUN_DATE_SQL,
     CUSTOMER_LANDING,
     SALES_LANDING,
     SHOP_CODES,
@@ -125,3 +127,51 @@ def validate_customer_drop(spark, root: str, run_date=None, warehouse: str | Non
     """One row per (record, reason) for a day's customer records without usable id, name or age."""
     return _validate(Lake(spark, root, warehouse), CUSTOMER_LANDING, customer_checks(), run_date,
                      "customer_quarantine")
+
+
+# Reference SQL (DuckDB) for the quality jobs.
+
+STRICT_TIMESTAMP_SQL = (
+    r"CASE WHEN regexp_full_match(createtime, '\d{1,2}/\d{1,2}/\d{4}') "
+    r"THEN try_strptime(createtime, '%d/%m/%Y') END"
+)
+
+PARSE_CREATETIME_SQL = f"""
+SELECT createtime AS createtime_text, {LENIENT_DATE_SQL} AS sale_date, count(*) AS n_rows
+FROM sales_landing GROUP BY createtime"""
+
+COERCE_CREATETIME_TIMESTAMP_SQL = f"""
+SELECT createtime AS createtime_text, {STRICT_TIMESTAMP_SQL} AS sale_ts, count(*) AS n_rows
+FROM sales_landing GROUP BY createtime"""
+
+DATE_PARSER_DISAGREEMENTS_SQL = f"""
+SELECT * FROM (
+  SELECT createtime AS createtime_text, {LENIENT_DATE_SQL} AS lenient_date,
+         CAST({STRICT_TIMESTAMP_SQL} AS DATE) AS strict_date, count(*) AS n_rows
+  FROM sales_landing WHERE createtime IS NOT NULL GROUP BY createtime)
+WHERE lenient_date IS DISTINCT FROM strict_date"""
+
+SALES_ARRIVAL_LAG_SQL = f"""
+SELECT drop_date, CAST(date_diff('day', {LENIENT_DATE_SQL}, drop_date) AS INTEGER) AS lag_days,
+       count(*) AS n_records
+FROM sales_landing GROUP BY 1, 2"""
+
+SHOP_RECODE_COVERAGE_SQL = """
+SELECT r.shop_raw, coalesce(c.label, 'Old') AS label, c.code IS NOT NULL AS mapped, r.n_rows
+FROM (SELECT shop AS shop_raw, count(*) AS n_rows FROM sales_landing GROUP BY shop) r
+LEFT JOIN shop_codes c ON r.shop_raw = c.code"""
+
+VALIDATE_SALES_DROP_SQL = f"""
+WITH d AS (SELECT *, {LENIENT_DATE_SQL} AS parsed FROM sales_landing WHERE drop_date = {RUN_DATE_SQL})
+SELECT file_path, record_no, 'missing_customer' AS reason FROM d WHERE id IS NULL
+UNION ALL SELECT file_path, record_no, 'bad_date' FROM d WHERE parsed IS NULL
+UNION ALL SELECT file_path, record_no, 'unknown_shop' FROM d
+  WHERE shop IS NULL OR shop NOT IN ('AAA', 'BBB', 'CCC')
+UNION ALL SELECT file_path, record_no, 'missing_amount' FROM d WHERE amount IS NULL"""
+
+VALIDATE_CUSTOMER_DROP_SQL = rf"""
+WITH d AS (SELECT * FROM customer_landing WHERE drop_date = {RUN_DATE_SQL})
+SELECT file_path, record_no, 'missing_id' AS reason FROM d WHERE id IS NULL
+UNION ALL SELECT file_path, record_no, 'missing_name' FROM d
+  WHERE customername IS NULL OR regexp_full_match(customername, '\s*')
+UNION ALL SELECT file_path, record_no, 'bad_age' FROM d WHERE age IS NULL OR age < 0 OR age > 120"""

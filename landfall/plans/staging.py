@@ -110,3 +110,32 @@ def ingest_customer_drop(spark, root: str, run_date=None, warehouse: str | None
         lake.replace("staged_customers", batch)
         return lake.table("staged_customers")
     return batch
+
+
+# Reference SQL (DuckDB dialect) stating what the staging jobs return, over the
+# landing tables registered as views under their own names.  The run date is the
+# newest sales drop date, as in the jobs' default.
+RUN_DATE_SQL = "(SELECT max(drop_date) FROM sales_landing)"
+
+# Lenient day-first reading of a sales_landing.createtime text.
+LENIENT_DATE_SQL = (
+    r"CAST(CASE WHEN regexp_matches(createtime, '^\s*\d{1,2}/\d{1,2}/\d{4}(\D|$)') "
+    r"THEN try_strptime(regexp_extract(createtime, '^\s*(\d{1,2}/\d{1,2}/\d{4})', 1), '%d/%m/%Y') END AS DATE)"
+)
+# Shop code to label, anything else (NULL too) to 'Old'.
+SHOP_LABEL_SQL = "CASE shop WHEN 'AAA' THEN 'Shop1' WHEN 'BBB' THEN 'Shop2' WHEN 'CCC' THEN 'Shop3' ELSE 'Old' END"
+
+# Every sales record staged for loading, with its drop date and file.
+STAGED_SALES_SQL = f"""
+SELECT order_id, id, {LENIENT_DATE_SQL} AS createtime, product, quantity, unit_price, amount,
+       payment, note, {SHOP_LABEL_SQL} AS shop, drop_date, file_path
+FROM sales_landing"""
+
+INGEST_SALES_DROP_SQL = f"""
+SELECT order_id, id, createtime, product, quantity, unit_price, amount, payment, note,
+       {SHOP_LABEL_SQL} AS shop
+FROM sales_landing WHERE drop_date = {RUN_DATE_SQL}"""
+
+INGEST_CUSTOMER_DROP_SQL = f"""
+SELECT id, customername, gender, age, email, phone, city
+FROM customer_landing WHERE drop_date = {RUN_DATE_SQL}"""
