@@ -21,18 +21,25 @@ _BUCKETS = "_buckets"
 _SALT = "_salt"
 
 DEFAULT_ROWS_PER_TASK = 2_000_000
+DEFAULT_SAMPLE = 0.01
 
 
-def hot_keys(fact: DataFrame, key: str, rows_per_task: int) -> DataFrame:
-    """Keys holding more than ``rows_per_task`` fact rows, with their bucket count."""
-    counts = fact.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    return counts.filter(F.col("_n") > rows_per_task).select(
-        key, F.ceil(F.col("_n") / F.lit(rows_per_task)).cast("int").alias(_BUCKETS)
+def hot_keys(fact: DataFrame, key: str, rows_per_task: int, fraction: float = DEFAULT_SAMPLE,
+             seed: int = 29) -> DataFrame:
+    """Keys estimated to hold more than ``rows_per_task`` fact rows, with their bucket count."""
+    keys = fact.select(key)
+    if fraction < 1.0:
+        keys = keys.sample(withReplacement=False, fraction=fraction, seed=seed)
+    estimate = F.col("_n") / F.lit(fraction)
+    counts = keys.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    return counts.filter(estimate > rows_per_task).select(
+        key, F.ceil(estimate / F.lit(rows_per_task)).cast("int").alias(_BUCKETS)
     )
 
 
 def skew_safe_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner",
-                   rows_per_task: int = DEFAULT_ROWS_PER_TASK, seed: int = 17) -> DataFrame:
+                   rows_per_task: int = DEFAULT_ROWS_PER_TASK, seed: int = 17,
+                   fraction: float = DEFAULT_SAMPLE) -> DataFrame:
     """``fact`` joined to ``dim`` on ``key`` (``inner`` or ``left``), hot keys salted.
 
     The result has ``fact``'s columns, then ``dim``'s other columns.  Row
@@ -41,7 +48,7 @@ def skew_safe_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner"
     """
     if how not in ("inner", "left"):
         raise ValueError(f"unsupported join type {how}")
-    hot = F.broadcast(hot_keys(fact, key, rows_per_task))
+    hot = F.broadcast(hot_keys(fact, key, rows_per_task, fraction))
     salted_fact = (
         fact.join(hot, key, "left")
         .withColumn(_SALT, F.when(F.col(_BUCKETS).isNull(), F.lit(0))

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from landfall.operators.rows import ROW, holds_null, pack, unpack
 from landfall.operators.sizing import fits_broadcast
+from landfall.sources.scratch import materialize
 
 _NULLS = "_holds_null"
 
@@ -42,19 +43,24 @@ def rows_not_in(batch: DataFrame, history: DataFrame, *, null_safe: bool = True,
     ``keep`` columns (for example a drop date) travel with each row and are
     part of its distinctness, not of the comparison.  ``small_batch`` skips the
     run-time size check when the caller already knows the answer.
+
+    The distinct batch is checkpointed before it is measured and the result is
+    checkpointed too, so neither the batch nor the history is read twice by
+    the steps that use the new rows.
     """
     columns = [c for c in batch.columns if c not in set(keep)]
     rows = pack(batch, columns, keep=list(keep) + ([] if null_safe else [holds_null(columns).alias(_NULLS)]))
     rows = rows.distinct()
     if small_batch is None:
+        rows = materialize(rows)
         small_batch = fits_broadcast(rows)
     matches = stored_matches(rows, history.select(*columns), columns, small_batch)
     if null_safe:
-        return unpack(rows.join(matches, ROW, "left_anti"), *keep)
+        return materialize(unpack(rows.join(matches, ROW, "left_anti"), *keep))
     comparable = rows.filter(~F.col(_NULLS))
     always_new = rows.filter(F.col(_NULLS))
     new = comparable.join(matches, ROW, "left_anti").unionByName(always_new)
-    return unpack(new, *keep)
+    return materialize(unpack(new, *keep))
 
 
 def flag_stored(rows: DataFrame, history: DataFrame, columns: Sequence[str]) -> DataFrame:

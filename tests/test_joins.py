@@ -21,11 +21,18 @@ def _dim(spark):
 def test_salted_equals_plain(spark, how):
     fact, dim = _fact(spark), _dim(spark)
     plain = Counter(map(tuple, fact.join(dim, "id", how).select("order_id", "id", "amount", "name").collect()))
-    salted = skew_safe_join(fact, dim, "id", how, rows_per_task=10)
+    salted = skew_safe_join(fact, dim, "id", how, rows_per_task=10, fraction=1.0)
     assert salted.columns == ["order_id", "id", "amount", "name"]
     assert Counter(map(tuple, salted.collect())) == plain
 
 
+def test_sampled_hot_keys_stay_exact(spark):
+    fact, dim = _fact(spark), _dim(spark)
+    plain = Counter(map(tuple, fact.join(dim, "id", "inner").select("order_id", "id", "amount", "name").collect()))
+    salted = skew_safe_join(fact, dim, "id", "inner", rows_per_task=5, fraction=0.3)
+    assert Counter(map(tuple, salted.collect())) == plain
+
+
 def test_without_match(spark):
     fact, dim = _fact(spark), _dim(spark)
     got = {r.order_id for r in without_match(fact, dim.filter("id is not null"), "id", rows_per_task=10).collect()}
