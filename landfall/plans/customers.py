@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.keys import city_key, email_key, name_key, phone_key
 from landfall.operators.components import connected_components
 from landfall.operators.rows import ROW, pack
+from landfall.operators.sequences import ordered_sequence
+from landfall.sources.scratch import materialize
 from landfall.plans.staging import CUSTOMER_COLUMNS, CUSTOMER_HISTORY, CUSTOMER_LANDING
 from landfall.sources.tables import Lake
 
@@ -43,23 +45,26 @@ def version_timeline(records: DataFrame) -> DataFrame:
     """Dated versions of each id from its records in delivery order.
 
     A version starts at an id's first record and wherever the seven columns
-    differ from the previous record's (NULL equal to NULL).  ``valid_to`` is the
-    next version's start.  Rows are ordered within an id by a window; only the
-    version starts, far fewer than the records, are ordered a second time.
+    differ from the previous record's (NULL equal to NULL); ``valid_to`` is the
+    next version's start.  Ordering within an id goes through
+    :func:`ordered_sequence`, so an id with a very large number of records is
+    split over several tasks; the next version is found by an equi-join on
+    (id, version number), whose keys are unique.
     """
-    records = records.filter(F.col("id").isNotNull())
-    by_id = Window.partitionBy("id").orderBy("drop_date", "file_path", "record_no")
-    with_prev = pack(records, CUSTOMER_COLUMNS, keep=["id", "drop_date", "file_path", "record_no"]) \
-        .withColumn("_prev", F.lag(ROW).over(by_id))
-    starts = with_prev.filter(F.col("_prev").isNull() | ~F.col(ROW).eqNullSafe(F.col("_prev")))
-    by_start = Window.partitionBy("id").orderBy("drop_date", "file_path", "record_no")
-    versions = starts.select(
-        *[F.col(f"{ROW}.{c}").alias(c) for c in CUSTOMER_COLUMNS],
-        F.col("drop_date").alias("valid_from"),
-        F.lead("drop_date").over(by_start).alias("valid_to"),
-        F.row_number().over(by_start).cast("int").alias("version_no"),
-    )
-    return versions
+    order = ["drop_date", "file_path", "record_no"]
+    packed = pack(records.filter(F.col("id").isNotNull()), CUSTOMER_COLUMNS, keep=["id", *order])
+    seq = ordered_sequence(packed, "id", order, ROW, previous="_prev", position="_pos")
+    starts = seq.filter(F.col("_prev").isNull() | ~F.col(ROW).eqNullSafe(F.col("_prev"))).drop("_prev", "_pos")
+    # Version starts are far fewer than records; fixing them once keeps the second
+    # ordering from recomputing the first.
+    starts = materialize(starts)
+    numbered = ordered_sequence(starts, "id", order, "drop_date", previous="_p", position="version_no")
+    following = numbered.select("id", (F.col("version_no") - 1).alias("version_no"),
+                                F.col("drop_date").alias("valid_to"))
+    versions = numbered.join(following, ["id", "version_no"], "left")
+    return versions.select(*[F.col(f"{ROW}.{c}").alias(c) for c in CUSTOMER_COLUMNS],
+                           F.col("drop_date").alias("valid_from"), "valid_to",
+                           F.col("version_no").cast("int").alias("version_no"))
 
 
 def customer_versions_timeline(spark, root: str, warehouse: str | None = None) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.operators.rows import distinct_rows
+from landfall.operators.views import preview
 from landfall.plans.mart import join_mart
 from landfall.plans.staging import CUSTOMER_HISTORY, SALES_COLUMNS, SALES_HISTORY
 from landfall.sources.tables import Lake
@@ -109,8 +110,7 @@ def preview_latest_sales(spark, root: str, n: int = 20) -> DataFrame:
     order = [F.col("createtime").desc_nulls_last(), F.col("order_id").desc_nulls_last()] + [
         F.col(c).asc_nulls_first() for c in ["id", "product", "quantity", "unit_price", "amount",
                                              "payment", "note", "shop"]]
-    top = sales.orderBy(*order).limit(n)
-    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("pos"), *SALES_COLUMNS)
+    return preview(sales, n, order)
 
 
 def _day_amounts(lake: Lake) -> DataFrame:

@@ -36,23 +36,34 @@ SHOP_CODES = "shop_codes"
 MART = "sales_mart"
 
 
+def file_columns(records: DataFrame) -> list[str]:
+    """A landing table's own file columns: everything but the bookkeeping columns."""
+    return [c for c in records.columns if c not in BOOKKEEPING]
+
+
 def stage_sales(records: DataFrame, parse_dates: bool = True, keep: Sequence[str] = ()) -> DataFrame:
-    """Sales rows as loaded: shop recoded and last; createtime a date when ``parse_dates``."""
-    createtime = lenient_day_first_date("createtime") if parse_dates else F.col("createtime")
-    cols = []
-    for c in SALES_COLUMNS:
-        if c == "createtime":
-            cols.append(createtime.alias("createtime"))
-        elif c == "shop":
-            cols.append(recode("shop", SHOP_LABELS, SHOP_DEFAULT).alias("shop"))
+    """Sales rows as loaded: shop replaced by its label and moved last, createtime a date.
+
+    Columns other than shop and createtime pass through unchanged, including
+    any a file carries beyond the known ones.  With ``parse_dates=False`` the
+    raw createtime text is kept (the staged file of the original job).
+    """
+    columns = [c for c in file_columns(records) if c not in set(keep)]
+    out = []
+    for c in columns:
+        if c == "shop":
+            continue
+        if c == "createtime" and parse_dates:
+            out.append(lenient_day_first_date("createtime").alias("createtime"))
         else:
-            cols.append(F.col(c))
-    return records.select(*keep, *cols)
+            out.append(F.col(f"`{c}`"))
+    shop = recode("shop", SHOP_LABELS, SHOP_DEFAULT).alias("shop")
+    return records.select(*keep, *out, shop)
 
 
 def stage_customers(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Customer rows exactly as delivered."""
-    return records.select(*keep, *CUSTOMER_COLUMNS)
+    """Customer rows exactly as delivered (every file column, unchanged)."""
+    return records.select(*keep, *[F.col(f"`{c}`") for c in file_columns(records) if c not in set(keep)])
 
 
 def on_day(records: DataFrame, run_date: dt.date | str) -> DataFrame:
