@@ -56,11 +56,11 @@ def rows_not_in(batch: DataFrame, history: DataFrame, *, null_safe: bool = True,
         small_batch = fits_broadcast(rows)
     matches = stored_matches(rows, history.select(*columns), columns, small_batch)
     if null_safe:
-        return materialize(unpack(rows.join(matches, ROW, "left_anti"), *keep))
+        return materialize(unpack(rows.join(matches, ROW, "left_anti"), batch.schema, *keep))
     comparable = rows.filter(~F.col(_NULLS))
     always_new = rows.filter(F.col(_NULLS))
     new = comparable.join(matches, ROW, "left_anti").unionByName(always_new)
-    return materialize(unpack(new, *keep))
+    return materialize(unpack(new, batch.schema, *keep))
 
 
 def flag_stored(rows: DataFrame, history: DataFrame, columns: Sequence[str]) -> DataFrame:

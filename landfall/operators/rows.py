@@ -15,24 +15,62 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 ROW = "_row"
 
 
-def row_struct(columns: Sequence[str]) -> Column:
-    """All given columns as one struct, the NULL-safe row identity."""
-    return F.struct(*[F.col(f"`{c}`") for c in columns])
+_FLOATING = (T.DoubleType, T.FloatType)
+
+
+def _key_field(name: str, data_type: T.DataType) -> Column:
+    column = F.col(f"`{name}`")
+    if isinstance(data_type, _FLOATING):
+        # Floating values enter the key as their exact text, with -0.0 folded into
+        # 0.0 and every NaN alike, as Spark groups them.  A key holding no floating
+        # type needs no normalisation in joins, so a join keeps the partitioning of
+        # the aggregate before it instead of shuffling the same rows again.
+        folded = F.when(column == F.lit(0.0), F.lit(0.0).cast(data_type)).otherwise(column)
+        return folded.cast("string").alias(name)
+    return column.alias(name)
+
+
+def row_struct(columns: Sequence[str], schema: T.StructType) -> Column:
+    """All given columns as one struct, the NULL-safe row identity.
+
+    Every field is nullable, so rows packed from different sources (a
+    computed column that is never NULL, a stored one that may be) have one
+    type and join without a cast in the key.
+    """
+    struct = F.struct(*[_key_field(c, schema[c].dataType) for c in columns])
+    fields = []
+    for c in columns:
+        data_type = schema[c].dataType
+        fields.append(T.StructField(c, T.StringType() if isinstance(data_type, _FLOATING) else data_type, True))
+    return struct.cast(T.StructType(fields))
 
 
 def pack(df: DataFrame, columns: Sequence[str] | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """``df`` as one identity column ``_row`` plus the ``keep`` columns."""
     cols = list(columns) if columns is not None else list(df.columns)
-    return df.select(row_struct(cols).alias(ROW), *keep)
+    return df.select(row_struct(cols, df.schema).alias(ROW), *keep)
+
+
+def row_fields(like: T.StructType, columns: Sequence[str] | None = None) -> list[Column]:
+    """The packed row's fields as columns with their original types (``like``'s)."""
+    names = list(columns) if columns is not None else like.fieldNames()
+    out = []
+    for name in names:
+        field = F.col(f"{ROW}.`{name}`")
+        data_type = like[name].dataType
+        out.append((field.cast(data_type) if isinstance(data_type, _FLOATING) else field).alias(name))
+    return out
 
 
-def unpack(df: DataFrame, *extra: str) -> DataFrame:
-    """Inverse of :func:`pack`: the row's columns, then ``extra`` columns."""
-    return df.select(f"{ROW}.*", *extra)
+def unpack(df: DataFrame, like: T.StructType, *extra: str) -> DataFrame:
+    """Inverse of :func:`pack`: the row's columns with ``like``'s types, then ``extra``."""
+    names = [f.name for f in df.schema[ROW].dataType.fields]
+    return df.select(*row_fields(like, names), *extra)
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:
@@ -41,7 +79,7 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     Partial aggregation folds copies before the shuffle, so a row repeated
     millions of times costs one entry per map task, not one hot reducer.
     """
-    return unpack(pack(df).distinct())
+    return unpack(pack(df).distinct(), df.schema)
 
 
 def union_by_name(top: DataFrame, bottom: DataFrame) -> DataFrame:
@@ -108,4 +146,4 @@ def holds_null(columns: Sequence[str]) -> Column:
 
 def copies(df: DataFrame) -> DataFrame:
     """Each distinct row with its number of occurrences as ``copies``."""
-    return unpack(pack(df).groupBy(ROW).agg(F.count(F.lit(1)).alias("copies")), "copies")
+    return unpack(pack(df).groupBy(ROW).agg(F.count(F.lit(1)).alias("copies")), df.schema, "copies")

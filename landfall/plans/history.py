@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.operators.newrows import flag_stored
-from landfall.operators.rows import ROW, copies, distinct_rows, pack
+from landfall.operators.rows import ROW, copies, distinct_rows, pack, row_fields
 from landfall.plans.staging import (
     STAGED_SALES_SQL,
     CUSTOMER_COLUMNS,
@@ -57,7 +57,8 @@ def cross_drop_repeats(spark, root: str) -> DataFrame:
         F.min("drop_date").alias("first_drop"),
         F.max("drop_date").alias("last_drop"),
     ).filter(F.col("n_files") >= 2)
-    return per_content.select(*[F.col(f"{ROW}.{c}").alias(c) for c in SALES_FILE_COLUMNS],
+    landing = lake.landing(SALES_LANDING)
+    return per_content.select(*row_fields(landing.schema, SALES_FILE_COLUMNS),
                               "n_files", "first_drop", "last_drop")
 
 

@@ -109,3 +109,14 @@ def test_properties(spark, batch, hist):
     assert set(map(tuple, new.collect())) == expected and new.count() == len(expected)
     stored = h.unionByName(new)
     assert rows_not_in(b, stored).count() == 0
+
+
+def test_floating_values_compare_as_spark_groups_them(spark):
+    nan = float("nan")
+    batch = spark.createDataFrame([(1, -0.0), (1, 0.0), (2, nan), (2, nan), (3, 1e-300), (4, 1.5e300)],
+                                  "k int, x double")
+    hist = spark.createDataFrame([(1, 0.0), (2, nan)], "k int, x double")
+    got = sorted((r.k, r.x) for r in distinct_rows(batch).collect())
+    assert len(got) == 4 and got[2] == (3, 1e-300) and got[3] == (4, 1.5e300)
+    assert sorted(r.k for r in rows_not_in(batch, hist).collect()) == [3, 4]
+    assert distinct_rows(batch).schema == batch.schema
