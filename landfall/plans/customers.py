@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.keys import city_key, email_key, name_key, phone_key
 from landfall.operators.components import connected_components
-from landfall.operators.rows import ROW, pack
+from landfall.operators.joins import skew_safe_join
+from landfall.operators.rows import ROW, pack, row_fields
 from landfall.operators.sequences import ordered_sequence
 from landfall.sources.scratch import materialize
-from landfall.plans.staging import CUSTOMER_COLUMNS, CUSTOMER_HISTORY, CUSTOMER_LANDING
+from landfall.plans.staging import CUSTOMER_COLUMNS, CUSTOMER_HISTORY, CUSTOMER_LANDING, on_day
 from landfall.sources.tables import Lake
 
 ATTRIBUTES = [c for c in CUSTOMER_COLUMNS if c != "id"]
@@ -41,7 +43,12 @@ def current_customers(spark, root: str, warehouse: str | None = None) -> DataFra
     return current
 
 
-def version_timeline(records: DataFrame) -> DataFrame:
+RECORD_ORDER = ["drop_date", "file_path", "record_no"]
+VERSION_COLUMNS = CUSTOMER_COLUMNS + ["valid_from", "valid_to", "version_no"]
+VERSIONS = "customer_versions"
+
+
+def version_timeline(records: DataFrame, order=RECORD_ORDER) -> DataFrame:
     """Dated versions of each id from its records in delivery order.
 
     A version starts at an id's first record and wherever the seven columns
@@ -51,7 +58,7 @@ def version_timeline(records: DataFrame) -> DataFrame:
     split over several tasks; the next version is found by an equi-join on
     (id, version number), whose keys are unique.
     """
-    order = ["drop_date", "file_path", "record_no"]
+    order = list(order)
     packed = pack(records.filter(F.col("id").isNotNull()), CUSTOMER_COLUMNS, keep=["id", *order])
     seq = ordered_sequence(packed, "id", order, ROW, previous="_prev", position="_pos")
     starts = seq.filter(F.col("_prev").isNull() | ~F.col(ROW).eqNullSafe(F.col("_prev"))).drop("_prev", "_pos")
@@ -62,24 +69,82 @@ def version_timeline(records: DataFrame) -> DataFrame:
     following = numbered.select("id", (F.col("version_no") - 1).alias("version_no"),
                                 F.col("drop_date").alias("valid_to"))
     versions = numbered.join(following, ["id", "version_no"], "left")
-    return versions.select(*[F.col(f"{ROW}.{c}").alias(c) for c in CUSTOMER_COLUMNS],
+    return versions.select(*row_fields(records.schema, CUSTOMER_COLUMNS),
                            F.col("drop_date").alias("valid_from"), "valid_to",
                            F.col("version_no").cast("int").alias("version_no"))
 
 
-def customer_versions_timeline(spark, root: str, warehouse: str | None = None) -> DataFrame:
+def _position():
+    return F.struct(*RECORD_ORDER)
+
+
+def _with_last_seen(versions: DataFrame, records: DataFrame) -> DataFrame:
+    """Mark each id's open version with the position of the id's last record applied."""
+    seen = records.filter(F.col("id").isNotNull()).groupBy("id").agg(F.max(_position()).alias("last_seen"))
+    marked = versions.join(seen, "id", "left")
+    return marked.withColumn("last_seen", F.when(F.col("valid_to").isNull(), F.col("last_seen")))
+
+
+def merge_versions(current: DataFrame, records: DataFrame) -> DataFrame:
+    """The versioned customer table after applying delivered records to it.
+
+    Records at or before an id's last applied position are skipped, so
+    applying the same records twice changes nothing.  For every id with newer
+    records its open version is put in front of them; if the first newer record
+    differs, the open version is closed at that record's drop date, and each
+    further change adds a version numbered after the existing ones.  Closed
+    versions and ids without newer records are kept as they are.
+    """
+    open_versions = current.filter(F.col("valid_to").isNull())
+    marks = open_versions.select("id", "last_seen", F.col("version_no").alias("_open_no"),
+                                 F.col("valid_from").alias("_open_from"))
+    fresh = records.filter(F.col("id").isNotNull())
+    fresh = skew_safe_join(fresh, marks, "id", "left")
+    fresh = fresh.filter(F.col("last_seen").isNull() | (_position() > F.col("last_seen")))
+    fresh = materialize(fresh.select("id", *ATTRIBUTES, *RECORD_ORDER))
+    touched = fresh.select("id").distinct()
+
+    seeds = open_versions.join(touched, "id", "left_semi").select(
+        "id", *ATTRIBUTES, F.col("valid_from").alias("drop_date"), F.lit("").alias("file_path"),
+        F.lit(0).alias("record_no"), F.lit(0).alias("_grp"))
+    stream = seeds.unionByName(fresh.withColumn("_grp", F.lit(1)))
+    timeline = version_timeline(stream, order=["_grp", *RECORD_ORDER])
+    offsets = marks.select("id", (F.col("_open_no") - 1).alias("_offset"))
+    renumbered = timeline.join(offsets, "id", "left").withColumn(
+        "version_no", (F.col("version_no") + F.coalesce(F.col("_offset"), F.lit(0))).cast("int")).drop("_offset")
+    updated = _with_last_seen(renumbered, stream.filter(F.col("_grp") == 1))
+
+    untouched_open = open_versions.join(touched, "id", "left_anti")
+    closed = current.filter(F.col("valid_to").isNotNull())
+    return closed.unionByName(untouched_open).unionByName(updated.select(*current.columns))
+
+
+def customer_versions_timeline(spark, root: str, warehouse: str | None = None,
+                               run_date=None) -> DataFrame:
     """Version history of each customer from the drops (valid_from, valid_to, version_no).
 
-    On a writable lake the result is merged into ``customer_versions``: open
-    versions that a newer version closes get their ``valid_to``, new versions
-    are added, and the table is replaced as a whole.
+    Read-only, the whole history is built from every delivered record.  On a
+    writable lake the delivered records (those of ``run_date`` when given) are
+    merged into the ``customer_versions`` table with :func:`merge_versions`,
+    which closes the open versions they change and adds the new ones; a first
+    run builds the table.  The table is replaced whole, never left partial.
     """
     lake = Lake(spark, root, warehouse)
-    timeline = version_timeline(lake.landing(CUSTOMER_LANDING))
-    if lake.writable:
-        lake.replace("customer_versions", timeline)
-        return lake.table("customer_versions")
-    return timeline
+    records = lake.landing(CUSTOMER_LANDING)
+    if not lake.writable:
+        return version_timeline(records)
+    if run_date is not None:
+        records = on_day(records, run_date)
+    try:
+        current = lake.table(VERSIONS)
+    except AnalysisException:
+        current = None
+    if current is None:
+        merged = _with_last_seen(version_timeline(records), records)
+    else:
+        merged = merge_versions(current, records)
+    lake.replace(VERSIONS, merged)
+    return lake.table(VERSIONS).select(*VERSION_COLUMNS)
 
 
 def customer_version_conflicts(spark, root: str) -> DataFrame:

@@ -112,3 +112,33 @@ def test_validation_quarantine(spark, scratch):
     bad = {(r.file_path, r.record_no) for r in failures.collect()}
     assert all((r.file_path, r.record_no) not in bad for r in clean.collect())
     assert clean.count() + len(bad) == records.count()
+
+
+def test_versions_merge_in_chunks_equals_full_build(spark):
+    from landfall.plans import customers
+
+    records = spark.read.parquet(f"{LANDING}/customer_landing.parquet")
+    full = _bag(customers.version_timeline(records))
+    days = [r[0] for r in records.select("drop_date").distinct().orderBy("drop_date").collect()]
+    cuts = [days[0], days[len(days) // 3], days[2 * len(days) // 3], days[-1] + dt.timedelta(days=1)]
+    chunk = records.filter((F.col("drop_date") >= cuts[0]) & (F.col("drop_date") < cuts[1]))
+    table = customers._with_last_seen(customers.version_timeline(chunk), chunk)
+    for lo, hi in zip(cuts[1:], cuts[2:]):
+        chunk = records.filter((F.col("drop_date") >= lo) & (F.col("drop_date") < hi))
+        table = spark.createDataFrame(customers.merge_versions(table, chunk).collect(), table.schema)
+    assert _bag(table.select(*customers.VERSION_COLUMNS)) == full
+    # Applying the last chunk again changes nothing.
+    again = customers.merge_versions(table, chunk)
+    assert _bag(again.select(*customers.VERSION_COLUMNS)) == full
+
+
+def test_versions_job_merges_days(spark, scratch):
+    from landfall.plans import customers
+
+    days = [r[0] for r in spark.read.parquet(f"{LANDING}/customer_landing.parquet")
+            .select("drop_date").distinct().orderBy("drop_date").limit(3).collect()]
+    for day in days:
+        customers.customer_versions_timeline(spark, LANDING, warehouse=scratch, run_date=day)
+    got = customers.customer_versions_timeline(spark, LANDING, warehouse=scratch, run_date=days[-1])
+    records = spark.read.parquet(f"{LANDING}/customer_landing.parquet").filter(F.col("drop_date") <= days[-1])
+    assert _bag(got) == _bag(customers.version_timeline(records))
