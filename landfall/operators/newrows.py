@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.operators.rows import ROW, holds_null, pack, unpack
-from landfall.operators.sizing import fits_broadcast
-from landfall.sources.scratch import materialize
+from landfall.operators.sizing import broadcast_limit, fits_broadcast
+from landfall.sources.scratch import materialize, materialize_measured
 
 _NULLS = "_holds_null"
 
@@ -52,8 +52,12 @@ def rows_not_in(batch: DataFrame, history: DataFrame, *, null_safe: bool = True,
     rows = pack(batch, columns, keep=list(keep) + ([] if null_safe else [holds_null(columns).alias(_NULLS)]))
     rows = rows.distinct()
     if small_batch is None:
-        rows = materialize(rows)
-        small_batch = fits_broadcast(rows)
+        rows, size = materialize_measured(rows)
+        if size is None:
+            small_batch = fits_broadcast(rows)
+        else:
+            limit = broadcast_limit(rows.sparkSession)
+            small_batch = limit is not None and size <= limit
     matches = stored_matches(rows, history.select(*columns), columns, small_batch)
     if null_safe:
         return materialize(unpack(rows.join(matches, ROW, "left_anti"), batch.schema, *keep))

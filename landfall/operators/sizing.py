@@ -35,8 +35,8 @@ def _fixed_width(data_type: T.DataType) -> int:
     return 0
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """In-memory size of ``df``'s rows: one aggregation over the rows themselves.
+def row_bytes(df: DataFrame):
+    """Column with the estimated in-memory bytes of each row of ``df``.
 
     Text and binary columns count their actual bytes; other columns their
     fixed width; each row adds a 16-byte header.
@@ -51,10 +51,15 @@ def estimated_bytes(df: DataFrame) -> int:
             variable.append(F.coalesce(F.octet_length(F.col(f"`{field.name}`")), F.lit(0)))
         else:
             variable.append(F.coalesce(F.octet_length(F.to_json(F.struct(F.col(f"`{field.name}`")))), F.lit(0)))
-    row_bytes = F.lit(widths)
+    size = F.lit(widths)
     for v in variable:
-        row_bytes = row_bytes + v
-    total = df.agg(F.coalesce(F.sum(row_bytes.cast("long")), F.lit(0)).alias("b")).first()
+        size = size + v
+    return size.cast("long")
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """In-memory size of ``df``'s rows: one aggregation over the rows themselves."""
+    total = df.agg(F.coalesce(F.sum(row_bytes(df)), F.lit(0)).alias("b")).first()
     return int(total["b"])
 
 

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
@@ -35,10 +36,35 @@ def scratch_root(spark: SparkSession) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Evaluate ``df`` once and cut its lineage.
 
-    With a checkpoint folder the rows are written there (reliable, survives
-    executor loss).  Without one the DataFrame is returned as it is and is
-    recomputed from its sources when read again, which is still correct.
+    With a checkpoint folder the rows are written there as a Parquet table
+    and read back: one pass over the plan (an eager ``checkpoint()`` of an
+    unpersisted DataFrame computes it twice), reliable storage that survives
+    executor loss, and file statistics the planner can size joins with.
+    Without one the DataFrame is returned as it is and is recomputed from its
+    sources when read again, which is still correct.
     """
-    if checkpoint_dir(df.sparkSession) is None:
+    spark = df.sparkSession
+    base = checkpoint_dir(spark)
+    if base is None:
         return df
-    return df.checkpoint(eager=True)
+    path = f"{base.rstrip('/')}/landfall-frozen/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def materialize_measured(df: DataFrame) -> tuple[DataFrame, int | None]:
+    """:func:`materialize` that also returns the rows' estimated in-memory bytes.
+
+    The size is observed while the rows are written, so measuring costs no
+    extra pass.  Without a checkpoint folder the size is None.
+    """
+    from landfall.operators.sizing import row_bytes
+
+    spark = df.sparkSession
+    base = checkpoint_dir(spark)
+    if base is None:
+        return df, None
+    observation = Observation(f"size-{uuid.uuid4().hex[:8]}")
+    path = f"{base.rstrip('/')}/landfall-frozen/{uuid.uuid4().hex}"
+    df.observe(observation, F.coalesce(F.sum(row_bytes(df)), F.lit(0)).alias("bytes")).write.parquet(path)
+    return spark.read.parquet(path), int(observation.get["bytes"])

@@ -63,10 +63,10 @@ class Lake:
         rows.  Uses the session's checkpoint folder, else a folder of its own
         under the warehouse root.
         """
-        from landfall.sources.scratch import checkpoint_dir
+        from landfall.sources.scratch import checkpoint_dir, materialize
 
         if checkpoint_dir(self.spark) is not None:
-            return df.checkpoint(eager=True)
+            return materialize(df)
         self._require_writable()
         path = f"{self.warehouse_root}/_frozen/{uuid.uuid4().hex}"
         df.write.format(self.fmt).save(path)
