@@ -104,29 +104,36 @@ def passing(records: DataFrame, checks: dict) -> DataFrame:
     return records.filter(~failed)
 
 
-def _validate(lake: Lake, landing: str, checks: dict, run_date, quarantine: str) -> DataFrame:
+def _validate(lake: Lake, landing: str, checks: dict, run_date, quarantine: str, accepted: str) -> DataFrame:
     records = on_day(lake.landing(landing), resolve_run_date(lake, run_date))
     failures = _reasons(records, checks)
     if lake.writable:
         failures = lake.freeze(failures)
         if not failures.isEmpty():
             lake.append(quarantine, failures)
+        lake.replace(accepted, passing(records, checks))
     return failures
 
 
 def validate_sales_drop(spark, root: str, run_date=None, warehouse: str | None = None) -> DataFrame:
     """One row per (record, reason) for a day's sales records that fail a check.
 
-    On a writable lake the failures are appended to ``sales_quarantine``;
-    :func:`passing` with :func:`sales_checks` gives the records to load.
+    On a writable lake the failures are appended to ``sales_quarantine`` and
+    the day's records without a reason replace ``sales_accepted``, the batch
+    passed on to loading (:func:`passing` with :func:`sales_checks`).
     """
-    return _validate(Lake(spark, root, warehouse), SALES_LANDING, sales_checks(), run_date, "sales_quarantine")
+    return _validate(Lake(spark, root, warehouse), SALES_LANDING, sales_checks(), run_date, "sales_quarantine",
+                     "sales_accepted")
 
 
 def validate_customer_drop(spark, root: str, run_date=None, warehouse: str | None = None) -> DataFrame:
-    """One row per (record, reason) for a day's customer records without usable id, name or age."""
+    """One row per (record, reason) for a day's customer records without usable id, name or age.
+
+    On a writable lake failures go to ``customer_quarantine`` and the passing
+    records replace ``customers_accepted``.
+    """
     return _validate(Lake(spark, root, warehouse), CUSTOMER_LANDING, customer_checks(), run_date,
-                     "customer_quarantine")
+                     "customer_quarantine", "customers_accepted")
 
 
 # Reference SQL (DuckDB) for the quality jobs.

@@ -109,6 +109,7 @@ def test_validation_quarantine(spark, scratch):
     records = spark.read.parquet(f"{LANDING}/sales_landing.parquet").filter(
         F.col("drop_date") == F.lit(dt.date(2024, 6, 30)))
     clean = quality.passing(records, quality.sales_checks())
+    assert _bag(spark.read.parquet(f"{scratch}/sales_accepted.parquet")) == _bag(clean)
     bad = {(r.file_path, r.record_no) for r in failures.collect()}
     assert all((r.file_path, r.record_no) not in bad for r in clean.collect())
     assert clean.count() + len(bad) == records.count()
@@ -142,3 +143,18 @@ def test_versions_job_merges_days(spark, scratch):
     got = customers.customer_versions_timeline(spark, LANDING, warehouse=scratch, run_date=days[-1])
     records = spark.read.parquet(f"{LANDING}/customer_landing.parquet").filter(F.col("drop_date") <= days[-1])
     assert _bag(got) == _bag(customers.version_timeline(records))
+
+
+def test_csv_sink_refuses_its_own_input(spark, scratch):
+    from landfall.sources.csvfiles import write_csv
+
+    target = f"{scratch}/out"
+    df = spark.read.parquet(f"{LANDING}/{SALES_HISTORY}.parquet")
+    write_csv(df, target)
+    back = spark.read.option("header", True).csv(target)
+    with pytest.raises(ValueError):
+        write_csv(back, target)
+    # Writing again replaces the earlier output instead of adding to it.
+    write_csv(df, target)
+    assert spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(target).count() \
+        == df.count()
