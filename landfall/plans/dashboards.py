@@ -10,8 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from landfall.functions.keys import city_key
+from landfall.operators.joins import enrich
 from landfall.operators.rows import distinct_rows
 from landfall.operators.views import preview
+from landfall.plans.customers import latest_records
 from landfall.plans.mart import join_mart
 from landfall.plans.staging import CUSTOMER_HISTORY, SALES_COLUMNS, SALES_HISTORY
 from landfall.sources.tables import Lake
@@ -278,3 +281,54 @@ WITH c AS (SELECT id, count(*) AS n FROM sales_landing WHERE id IS NOT NULL GROU
 SELECT id, CAST(n AS DOUBLE) AS records_est,
        n / (SELECT count(*) FROM sales_landing WHERE id IS NOT NULL) AS share_est
 FROM c WHERE n >= 0.01 * (SELECT count(*) FROM sales_landing WHERE id IS NOT NULL)"""
+
+
+def monthly_sales_by_shop(spark, root: str) -> DataFrame:
+    """Per calendar month and shop: sales, amount, buyers, and the change against the previous month.
+
+    Counts distinct stored rows (repeated loads count once); rows without a
+    sale date are left out.  The previous month is found by an equi-join on
+    (shop, month), so a shop without sales in the month before gets NULL.
+    """
+    sales = distinct_sales(Lake(spark, root)).filter(F.col("createtime").isNotNull())
+    monthly = sales.groupBy(F.trunc("createtime", "month").alias("month"), "shop").agg(
+        F.count(F.lit(1)).cast("long").alias("n_sales"),
+        F.coalesce(money_sum("amount"), F.lit(0.0)).alias("total_amount"),
+        F.countDistinct("id").cast("long").alias("buyers"))
+    previous = monthly.select(F.add_months("month", 1).alias("month"), "shop",
+                              F.col("total_amount").alias("prev_amount"))
+    joined = monthly.join(previous, ["month", "shop"], "left")
+    return joined.select("month", "shop", "n_sales", "total_amount", "buyers", "prev_amount",
+                         (F.col("total_amount") - F.col("prev_amount")).alias("change"))
+
+
+def sales_by_city(spark, root: str) -> DataFrame:
+    """Stored sales per buyer city, taking each buyer's current (latest delivered) record.
+
+    The city is compared trimmed and case-folded; sales whose buyer has no
+    current record are absent.  Each sale counts once (one current record per id).
+    """
+    lake = Lake(spark, root)
+    current = latest_records(lake).select("id", city_key("city").alias("city"))
+    joined = enrich(lake.table(SALES_HISTORY).select(*SALES_COLUMNS), current, "id", ["city"], "inner")
+    return joined.groupBy("city").agg(
+        F.count(F.lit(1)).cast("long").alias("n_sales"),
+        F.coalesce(money_sum("amount"), F.lit(0.0)).alias("total_amount"),
+        F.countDistinct("id").cast("long").alias("buyers"))
+
+
+MONTHLY_SALES_BY_SHOP_SQL = f"""
+WITH m AS (SELECT CAST(date_trunc('month', createtime) AS DATE) AS month, shop, count(*) AS n_sales,
+                  coalesce(CAST(sum(CAST(amount AS DECIMAL(38, 10))) AS DOUBLE), 0.0) AS total_amount,
+                  count(DISTINCT id) AS buyers
+           FROM {_DISTINCT} WHERE createtime IS NOT NULL GROUP BY 1, 2)
+SELECT m.month, m.shop, m.n_sales, m.total_amount, m.buyers, p.total_amount AS prev_amount,
+       m.total_amount - p.total_amount AS change
+FROM m LEFT JOIN m p ON p.shop = m.shop AND CAST(p.month + INTERVAL 1 MONTH AS DATE) = m.month"""
+
+SALES_BY_CITY_SQL = """
+WITH c AS (SELECT id, lower(trim(city)) AS city FROM customer_landing WHERE id IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY id ORDER BY drop_date DESC, file_path DESC, record_no DESC) = 1)
+SELECT c.city, count(*) AS n_sales, coalesce(CAST(sum(CAST(s.amount AS DECIMAL(38, 10))) AS DOUBLE), 0.0) AS total_amount,
+       count(DISTINCT s.id) AS buyers
+FROM sales_history s JOIN c ON s.id = c.id GROUP BY c.city"""
