@@ -38,7 +38,7 @@ def current_customers(spark, root: str, warehouse: str | None = None) -> DataFra
     lake = Lake(spark, root, warehouse)
     current = latest_records(lake)
     if lake.writable:
-        lake.replace("current_customers", current)
+        lake.overwrite("current_customers", current)
         return lake.table("current_customers")
     return current
 
@@ -204,7 +204,8 @@ def near_duplicate_customers(spark, root: str) -> DataFrame:
     rows = lake.table(CUSTOMER_HISTORY).select(*cols).unionByName(
         lake.landing(CUSTOMER_LANDING).select(*cols))
     rows = rows.filter(F.col("id").isNotNull() & F.col("customername").isNotNull()
-                       & F.col("city").isNotNull())
+                       & F.col("city").isNotNull()).distinct()
+    # Keys are computed once per distinct (id, name, city); the accent step runs in Python.
     keyed = rows.select("id", name_key("customername").alias("name_key"),
                         city_key("city").alias("city_key")).distinct()
     a = keyed.alias("a")

@@ -149,7 +149,7 @@ def publish(lake: Lake) -> DataFrame:
     sales = lake.table(SALES_HISTORY)
     customers = lake.table(CUSTOMER_HISTORY)
     mart = join_mart(sales, customers, "inner")
-    lake.replace(MART, mart)
+    lake.overwrite(MART, mart)
     return lake.table(MART)
 
 

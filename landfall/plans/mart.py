@@ -35,7 +35,7 @@ def join_mart(sales: DataFrame, customers: DataFrame, how: str = "inner",
 
 def _publish(lake: Lake, mart: DataFrame) -> DataFrame:
     if lake.writable:
-        lake.replace(MART, mart)
+        lake.overwrite(MART, mart)
         return lake.table(MART)
     return mart
 
@@ -108,7 +108,7 @@ def publish_mart_incremental(spark, root: str, run_date=None, warehouse: str | N
         try:
             lake.table(MART)
         except Exception:
-            lake.replace(MART, join_mart(old_sales, old_customers))
+            lake.overwrite(MART, join_mart(old_sales, old_customers))
         sales_new = append_new_rows(lake, SALES, day)
         customers_new = append_new_rows(lake, CUSTOMERS, day)
     else:

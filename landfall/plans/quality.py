@@ -111,7 +111,7 @@ def _validate(lake: Lake, landing: str, checks: dict, run_date, quarantine: str,
         failures = lake.freeze(failures)
         if not failures.isEmpty():
             lake.append(quarantine, failures)
-        lake.replace(accepted, passing(records, checks))
+        lake.overwrite(accepted, passing(records, checks))
     return failures
 
 

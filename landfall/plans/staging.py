@@ -108,7 +108,7 @@ def ingest_sales_drop(spark, root: str, run_date=None, warehouse: str | None = N
     lake = Lake(spark, root, warehouse)
     batch = sales_day(lake, resolve_run_date(lake, run_date), parse_dates=False)
     if lake.writable:
-        lake.replace("staged_sales", batch)
+        lake.overwrite("staged_sales", batch)
         return lake.table("staged_sales")
     return batch
 
@@ -118,7 +118,7 @@ def ingest_customer_drop(spark, root: str, run_date=None, warehouse: str | None
     lake = Lake(spark, root, warehouse)
     batch = customers_day(lake, resolve_run_date(lake, run_date))
     if lake.writable:
-        lake.replace("staged_customers", batch)
+        lake.overwrite("staged_customers", batch)
         return lake.table("staged_customers")
     return batch
 

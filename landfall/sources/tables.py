@@ -81,10 +81,22 @@ class Lake:
         self._require_writable()
         df.write.format(self.fmt).mode("append").save(self.table_path(name))
 
+    def overwrite(self, name: str, df: DataFrame) -> None:
+        """Replace a table derived from other tables (a mart, a staged batch).
+
+        Spark's overwrite mode; refused when ``df`` reads the table itself, as
+        such a table must go through :meth:`replace`.  A failed overwrite of a
+        derived table is repaired by running its job again.
+        """
+        self._require_writable()
+        refuse_own_input(df, self.table_path(name))
+        df.write.format(self.fmt).mode("overwrite").save(self.table_path(name))
+
     def replace(self, name: str, df: DataFrame) -> str | None:
-        """Replace a warehouse table's contents without ever exposing a partial table.
+        """Replace a table's contents without ever exposing a partial table.
 
-        The new contents are written to a fresh folder first.  Only when that
+        For tables rebuilt from themselves (a compacted history, a merged
+        version table).  The new contents are written to a fresh folder first.  Only when that
         write has succeeded is the table path switched to it by two renames;
         the previous contents are kept beside it and their location returned
         (None for a new table), so a failure at any point leaves either the old
