@@ -16,17 +16,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landfall.operators.joins import DEFAULT_ROWS_PER_TASK, hot_keys, skew_safe_join
 from landfall.sources.scratch import materialize
 
 
 def connected_components(nodes: DataFrame, memberships: DataFrame, node: str, group: str,
-                         max_rounds: int = 1000, checkpoint_every: int = 1) -> DataFrame:
-    """``node`` and ``component`` (the smallest node value of its component) for every node."""
-    edges = memberships.select(node, group).distinct()
+                         max_rounds: int = 1000, checkpoint_every: int = 1,
+                         rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
+    """``node`` and ``component`` (the smallest node value of its component) for every node.
+
+    A group shared by a very large number of nodes (one phone number on a
+    third of all customers) is salted in the join that hands its label back
+    to its members; its hot-group table is computed once for all rounds.
+    """
+    edges = materialize(memberships.select(node, group).distinct())
+    hot_groups = materialize(hot_keys(edges, group, rows_per_task))
     labels = materialize(nodes.select(node).distinct().select(node, F.col(node).alias("component")))
     for round_no in range(1, max_rounds + 1):
         group_min = edges.join(labels, node).groupBy(group).agg(F.min("component").alias("_g"))
-        node_min = edges.join(group_min, group).groupBy(node).agg(F.min("_g").alias("_n"))
+        node_min = skew_safe_join(edges, group_min, group, "inner", rows_per_task, hot=hot_groups) \
+            .groupBy(node).agg(F.min("_g").alias("_n"))
         updated = labels.join(node_min, node, "left").select(
             node, F.least(F.col("component"), F.coalesce(F.col("_n"), F.col("component"))).alias("component"),
             (F.col("_n") < F.col("component")).alias("_changed"))

@@ -39,16 +39,18 @@ def hot_keys(fact: DataFrame, key: str, rows_per_task: int, fraction: float = DE
 
 def skew_safe_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner",
                    rows_per_task: int = DEFAULT_ROWS_PER_TASK, seed: int = 17,
-                   fraction: float = DEFAULT_SAMPLE) -> DataFrame:
+                   fraction: float = DEFAULT_SAMPLE, hot: DataFrame | None = None) -> DataFrame:
     """``fact`` joined to ``dim`` on ``key`` (``inner`` or ``left``), hot keys salted.
 
     The result has ``fact``'s columns, then ``dim``'s other columns.  Row
     multiplicity is that of the plain join: each fact row meets every dim
-    row of its key exactly once, whatever bucket it lands in.
+    row of its key exactly once, whatever bucket it lands in.  ``hot`` may
+    pass a table from :func:`hot_keys` computed once for repeated joins of
+    the same fact rows.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"unsupported join type {how}")
-    hot = F.broadcast(hot_keys(fact, key, rows_per_task, fraction))
+    hot = F.broadcast(hot if hot is not None else hot_keys(fact, key, rows_per_task, fraction))
     salted_fact = (
         fact.join(hot, key, "left")
         .withColumn(_SALT, F.when(F.col(_BUCKETS).isNull(), F.lit(0))

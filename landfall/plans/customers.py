@@ -188,8 +188,9 @@ def customer_identity_clusters(spark, root: str) -> DataFrame:
     nodes = rows.select("id").distinct()
     labels = connected_components(nodes, memberships, node="id", group="key")
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).cast("long").alias("cluster_size"))
-    return labels.join(sizes, "component").select("id", F.col("component").alias("cluster_id"),
-                                                    "cluster_size")
+    # One cluster may hold a large share of all ids; the salted join spreads it.
+    sized = skew_safe_join(labels, sizes, "component", "inner")
+    return sized.select("id", F.col("component").alias("cluster_id"), "cluster_size")
 
 
 def near_duplicate_customers(spark, root: str) -> DataFrame:

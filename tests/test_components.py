@@ -37,5 +37,10 @@ def test_matches_union_find(spark):
     nodes += list(range(100, 121))
     n_df = spark.createDataFrame([(n,) for n in nodes], "id long")
     m_df = spark.createDataFrame(memberships, "id long, key string")
+    expected = _union_find(nodes, memberships)
     got = {r.id: r.component for r in connected_components(n_df, m_df, "id", "key").collect()}
-    assert got == _union_find(nodes, memberships)
+    assert got == expected
+    # Tiny tasks force the shared keys onto the salted path.
+    salted = {r.id: r.component
+              for r in connected_components(n_df, m_df, "id", "key", rows_per_task=2).collect()}
+    assert salted == expected
