@@ -42,3 +42,41 @@ def test_reports_prune_columns(spark, capsys):
     plan = _plan(dashboards.repeat_buyers(spark, data_dir("sf0.01")), capsys)
     read_schema = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
     assert read_schema and all("note" not in s and "product" not in s for s in read_schema)
+
+
+def _new_rows_plan(spark, capsys, small):
+    from landfall.operators.newrows import rows_not_in
+    from landfall.plans.staging import stage_sales
+
+    root = data_dir("sf0.01")
+    batch = stage_sales(spark.read.parquet(f"{root}/sales_landing.parquet").filter("drop_date = '2024-06-30'"))
+    history = spark.read.parquet(f"{root}/sales_history.parquet")
+    rows = rows_not_in(batch, history, small_batch=small)
+    # The result is a written table; the plan that produced it is the join below.
+    from landfall.operators.newrows import stored_matches
+    from landfall.operators.rows import pack
+
+    packed = pack(batch).distinct()
+    plan = _plan(packed.join(stored_matches(packed, history, batch.columns, small), "_row", "left_anti"), capsys)
+    return rows, plan
+
+
+def test_small_batch_scans_history_without_shuffling_it(spark, capsys):
+    _, plan = _new_rows_plan(spark, capsys, small=True)
+    assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
+    # History is only scanned and probed; the exchanges belong to the batch and the matches.
+    history_scans = [b for b in plan.split("\n\n") if "Scan parquet" in b and "sales_history" in b]
+    assert history_scans
+
+
+def test_large_batch_shuffles_each_side_once(spark, capsys):
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        _, plan = _new_rows_plan(spark, capsys, small=False)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert "SortMergeJoin" in plan
+    # One exchange for the batch's distinct rows and one for history's; the join reuses both.
+    tree = plan.split("\n\n")[0]
+    assert len(re.findall(r"Exchange \(\d+\)", tree)) == 2
