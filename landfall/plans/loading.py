@@ -5,7 +5,7 @@ distinct staged row, drop the rows the history already holds, append the
 rest.  Both steps compare whole rows with NULL equal to NULL by default, so a
 load is idempotent: running a day again appends nothing, and a restart after a
 partial run finishes the work without repeating an append.  Plain SQL
-equality (``null_safe=False``) is available to reproduce the original load,
+equality (``null_safe=False``) is available too: a SQL ``=`` anti join,
 which appends rows holding a NULL again each time they arrive.
 
 Jobs take ``(spark, root)``: ``root`` holds the landing tables and the given
@@ -114,7 +114,7 @@ def new_sales_rows_null_safe(spark, root: str, run_date=None) -> DataFrame:
 
 
 def new_sales_rows_equality(spark, root: str, run_date=None) -> DataFrame:
-    """As the original load: plain ``=`` on all columns, so rows holding NULL always pass."""
+    """Plain SQL ``=`` on all columns, so rows holding NULL always pass as new."""
     lake = Lake(spark, root)
     return new_rows(lake, SALES, resolve_run_date(lake, run_date), null_safe=False)
 

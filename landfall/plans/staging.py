@@ -46,7 +46,7 @@ def stage_sales(records: DataFrame, parse_dates: bool = True, keep: Sequence[str
 
     Columns other than shop and createtime pass through unchanged, including
     any a file carries beyond the known ones.  With ``parse_dates=False`` the
-    raw createtime text is kept (the staged file of the original job).
+    raw createtime text is kept, as in the staged file.
     """
     columns = [c for c in file_columns(records) if c not in set(keep)]
     out = []

@@ -7,6 +7,7 @@ import pytest
 from landfall.operators.joins import skew_safe_join, without_match
 
 
+# Made-up facts and customers: key 7 is hot, some keys are NULL or unknown.
 def _fact(spark):
     rows = [(i, 7 if i % 3 else (i % 5 if i % 2 else None), float(i)) for i in range(300)]
     return spark.createDataFrame(rows, "order_id int, id int, amount double")

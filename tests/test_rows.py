@@ -11,6 +11,9 @@ from landfall.operators.rows import cast_like, copies, distinct_rows, union_by_n
 from landfall.plans.staging import stage_sales
 
 SCHEMA = "order_id bigint, id bigint, shop string, createtime string, amount double"
+# Made-up sales rows for the test, one case per row: a stored order, a copy, an unpadded
+# date, two raw codes recoding alike, a NULL shop with an impossible date, an unknown
+# customer and a NULL id.
 BATCH = [
     (1, 1, "AAA", "19/08/2024", 10.0),
     (2, 1, "BBB", "19/08/2024", 20.0),
