@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from landfall.operators.audit import duplicate_audit, finish_audit
 from landfall.operators.newrows import rows_not_in
-from landfall.operators.rows import ROW, cast_like, distinct_rows, holds_null, pack
+from landfall.operators.rows import ROW, cast_like, distinct_rows, holds_null, pack, unpack
 from landfall.plans.mart import join_mart
 from landfall.plans.staging import (
     RUN_DATE_SQL,
@@ -41,6 +41,7 @@ from landfall.plans.staging import (
     stage_customers,
     stage_sales,
 )
+from landfall.sources.scratch import materialize_by
 from landfall.sources.tables import Lake
 
 
@@ -177,41 +178,69 @@ def daily_load(spark, root: str, run_date=None, warehouse: str | None = None,
     return join_mart(sales_all, customers_all, "inner")
 
 
-def load_days(lake: Lake, dataset: Dataset, days) -> None:
-    for day in days:
-        append_new_rows(lake, dataset, day)
-
-
-def drop_dates(lake: Lake, dataset: Dataset, from_date=None, to_date=None) -> list[dt.date]:
-    """Distinct drop dates of a landing table within a range, ascending (one per day)."""
+def _records_in_range(lake: Lake, dataset: Dataset, from_date=None, to_date=None) -> DataFrame:
     records = lake.landing(dataset.landing)
     if from_date is not None:
         records = records.filter(F.col("drop_date") >= F.lit(as_date(from_date)))
     if to_date is not None:
         records = records.filter(F.col("drop_date") <= F.lit(as_date(to_date)))
+    return records
+
+
+def new_rows_by_first_day(lake: Lake, dataset: Dataset, from_date=None, to_date=None) -> DataFrame:
+    """Distinct staged rows of a range of drops that the history lacks, with ``first_day``.
+
+    ``first_day`` is the earliest drop date that delivered the row: the day whose
+    load appends it when the days are loaded one by one in date order.  One
+    aggregation and one anti join against history serve the whole range.
+    """
+    staged = dataset.stage(_records_in_range(lake, dataset, from_date, to_date), keep=["drop_date"])
+    columns = [c for c in staged.columns if c != "drop_date"]
+    history = lake.table(dataset.history, like=staged.select(*columns))
+    staged = cast_like(staged, history, keep=["drop_date"])
+    packed = pack(staged, columns, keep=["drop_date"])
+    first = packed.groupBy(ROW).agg(F.min("drop_date").alias("first_day"))
+    rows = unpack(first, staged.select(*columns).schema, "first_day")
+    return rows_not_in(rows, history, keep=["first_day"], small_batch=False)
+
+
+def load_days(lake: Lake, dataset: Dataset, from_date=None, to_date=None) -> list[dt.date]:
+    """Load every drop day of a range in date order; returns the days that appended rows.
+
+    Each day appends exactly the rows its own daily load would (its distinct
+    rows that neither the history nor an earlier day of the range holds), but
+    the history is read once for the whole range instead of once per day.  A
+    restart after a failed day recomputes from the history as it then is, so
+    days already appended add nothing again.
+    """
+    rows = materialize_by(new_rows_by_first_day(lake, dataset, from_date, to_date), "first_day")
+    days = [r["first_day"] for r in rows.select("first_day").distinct().orderBy("first_day").collect()]
+    for day in days:
+        lake.append(dataset.history, rows.filter(F.col("first_day") == F.lit(day)).drop("first_day"))
+    return days
+
+
+def drop_dates(lake: Lake, dataset: Dataset, from_date=None, to_date=None) -> list[dt.date]:
+    """Distinct drop dates of a landing table within a range, ascending (one per day)."""
+    records = _records_in_range(lake, dataset, from_date, to_date)
     return [r["drop_date"] for r in records.select("drop_date").distinct().orderBy("drop_date").collect()]
 
 
 def backfill_drops(spark, root: str, from_date=None, to_date=None, warehouse: str | None = None) -> DataFrame:
     """Load a range of past days of sales (default: every drop) and return the final history.
 
-    On a writable lake each day with files is loaded in date order, as the
-    daily runs would have, and the mart is rebuilt after the last day.
-    Read-only, the same final table is computed in one pass: the given rows
-    plus the distinct staged rows of the range that the given history lacks
-    (loading day by day gives exactly that, in any order).
+    On a writable lake the days of the range are appended in date order, each
+    with the rows its daily load would append (:func:`load_days`), and the mart
+    is rebuilt after the last day.  Read-only, the same final table is
+    returned: the given rows plus the distinct staged rows of the range that
+    the given history lacks; the order of the days does not change it.
     """
     lake = Lake(spark, root, warehouse)
     if lake.writable:
-        load_days(lake, SALES, drop_dates(lake, SALES, from_date, to_date))
+        load_days(lake, SALES, from_date, to_date)
         publish(lake)
         return lake.table(SALES_HISTORY)
-    records = lake.landing(SALES_LANDING)
-    if from_date is not None:
-        records = records.filter(F.col("drop_date") >= F.lit(as_date(from_date)))
-    if to_date is not None:
-        records = records.filter(F.col("drop_date") <= F.lit(as_date(to_date)))
-    staged = stage_sales(records)
+    staged = stage_sales(_records_in_range(lake, SALES, from_date, to_date))
     history = lake.table(SALES_HISTORY, like=staged)
     staged = cast_like(staged, history)
     return history.unionByName(rows_not_in(staged, history, small_batch=False))

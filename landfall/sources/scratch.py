@@ -68,3 +68,18 @@ def materialize_measured(df: DataFrame) -> tuple[DataFrame, int | None]:
     path = f"{base.rstrip('/')}/landfall-frozen/{uuid.uuid4().hex}"
     df.observe(observation, F.coalesce(F.sum(row_bytes(df)), F.lit(0)).alias("bytes")).write.parquet(path)
     return spark.read.parquet(path), int(observation.get["bytes"])
+
+
+def materialize_by(df: DataFrame, column: str) -> DataFrame:
+    """:func:`materialize`, laid out in folders by ``column`` so filters on it prune.
+
+    Without a checkpoint folder the DataFrame is returned as it is.
+    """
+    spark = df.sparkSession
+    base = checkpoint_dir(spark)
+    if base is None:
+        return df
+    path = f"{base.rstrip('/')}/landfall-frozen/{uuid.uuid4().hex}"
+    df.repartition(column).write.partitionBy(column).parquet(path)
+    # With the schema given, an empty result (no part files at all) reads back empty.
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)

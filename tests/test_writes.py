@@ -158,3 +158,19 @@ def test_csv_sink_refuses_its_own_input(spark, scratch):
     write_csv(df, target)
     assert spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(target).count() \
         == df.count()
+
+
+def test_backfill_equals_daily_loads_in_any_order(spark, scratch):
+    lo, hi = dt.date(2024, 4, 18), dt.date(2024, 4, 23)
+    days = loading.drop_dates(Lake(spark, LANDING), loading.SALES, lo, hi)
+    results = []
+    for name, order in (("forward", days), ("reverse", list(reversed(days)))):
+        wh = _seed(spark, f"{scratch}/{name}", tables=(SALES_HISTORY,))
+        for day in order:
+            loading.load_sales_increment(spark, LANDING, day, warehouse=wh)
+        results.append(_bag(spark.read.parquet(f"{wh}/{SALES_HISTORY}.parquet")))
+    wh = _seed(spark, f"{scratch}/range", tables=(SALES_HISTORY,))
+    appended_days = loading.load_days(Lake(spark, LANDING, wh), loading.SALES, lo, hi)
+    assert set(appended_days) <= set(days)
+    results.append(_bag(spark.read.parquet(f"{wh}/{SALES_HISTORY}.parquet")))
+    assert results[0] == results[1] == results[2]
