@@ -15,6 +15,11 @@ boundary are then patched in:
   partition there).
 
 ``order`` must make the order total within a key.
+
+The partition each row landed in is stored with the row (written once to the
+checkpoint folder) before the patches are computed: three branches read it, and
+a range exchange executed again could place rows differently.  Without a
+checkpoint folder the operator falls back to a window per key.
 """
 
 from __future__ import annotations
@@ -24,6 +29,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from landfall.sources.scratch import checkpoint_dir, materialize
+
 _PID = "_pid"
 
 
@@ -31,13 +38,17 @@ def ordered_sequence(df: DataFrame, key: str, order: Sequence[str], value: str,
                      previous: str = "previous", position: str = "position",
                      partitions: int | None = None) -> DataFrame:
     """``df`` plus ``previous`` (``value`` of the key's previous row) and ``position`` (from 1)."""
+    order = list(order)
+    if checkpoint_dir(df.sparkSession) is None:
+        by_key = Window.partitionBy(key).orderBy(*order)
+        return df.select(*df.columns, F.lag(value).over(by_key).alias(previous),
+                         F.row_number().over(by_key).cast("long").alias(position))
     if partitions is None:
         partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    order = list(order)
     ranged = df.repartitionByRange(partitions, key, *order).withColumn(_PID, F.spark_partition_id())
     local = Window.partitionBy(_PID, key).orderBy(*order)
-    ranged = (ranged.withColumn("_local_prev", F.lag(value).over(local))
-              .withColumn("_local_pos", F.row_number().over(local)))
+    ranged = materialize(ranged.withColumn("_local_prev", F.lag(value).over(local))
+                         .withColumn("_local_pos", F.row_number().over(local)))
 
     # Last row of every partition, and for each partition the last row of the
     # nearest earlier non-empty one: as many rows as partitions.
