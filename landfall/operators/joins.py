@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landfall.sources.scratch import materialize
+
 _BUCKETS = "_buckets"
 _SALT = "_salt"
 
@@ -50,7 +52,12 @@ def skew_safe_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner"
     """
     if how not in ("inner", "left"):
         raise ValueError(f"unsupported join type {how}")
-    hot = F.broadcast(hot if hot is not None else hot_keys(fact, key, rows_per_task, fraction))
+    if hot is None:
+        # Both sides must see the same hot keys: a key salted on the fact side but
+        # not replicated on the dimension side would lose its matches.  The table
+        # is fixed once rather than recomputed per side.
+        hot = materialize(hot_keys(fact, key, rows_per_task, fraction))
+    hot = F.broadcast(hot)
     salted_fact = (
         fact.join(hot, key, "left")
         .withColumn(_SALT, F.when(F.col(_BUCKETS).isNull(), F.lit(0))
