@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.operators.joins import DEFAULT_ROWS_PER_TASK, hot_keys, skew_safe_join
+from landfall.operators.joins import DEFAULT_ROWS_PER_TASK, fixed_hot_keys, skew_safe_join
 from landfall.sources.scratch import materialize
 
 
@@ -30,7 +30,7 @@ def connected_components(nodes: DataFrame, memberships: DataFrame, node: str, gr
     to its members; its hot-group table is computed once for all rounds.
     """
     edges = materialize(memberships.select(node, group).distinct())
-    hot_groups = materialize(hot_keys(edges, group, rows_per_task))
+    hot_groups = fixed_hot_keys(edges, group, rows_per_task)
     labels = materialize(nodes.select(node).distinct().select(node, F.col(node).alias("component")))
     for round_no in range(1, max_rounds + 1):
         group_min = edges.join(labels, node).groupBy(group).agg(F.min("component").alias("_g"))

@@ -17,8 +17,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.sources.scratch import materialize
-
 _BUCKETS = "_buckets"
 _SALT = "_salt"
 
@@ -39,6 +37,18 @@ def hot_keys(fact: DataFrame, key: str, rows_per_task: int, fraction: float = DE
     )
 
 
+def fixed_hot_keys(fact: DataFrame, key: str, rows_per_task: int = DEFAULT_ROWS_PER_TASK,
+                   fraction: float = DEFAULT_SAMPLE) -> DataFrame:
+    """:func:`hot_keys` evaluated once, as a small local table.
+
+    Both sides of a salted join must see the same hot keys: a key salted on
+    the fact side but not replicated on the dimension side would lose its
+    matches.  The list holds at most about ``fact rows / rows_per_task`` keys.
+    """
+    table = hot_keys(fact, key, rows_per_task, fraction)
+    return fact.sparkSession.createDataFrame(table.collect(), table.schema)
+
+
 def skew_safe_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner",
                    rows_per_task: int = DEFAULT_ROWS_PER_TASK, seed: int = 17,
                    fraction: float = DEFAULT_SAMPLE, hot: DataFrame | None = None) -> DataFrame:
@@ -53,10 +63,7 @@ def skew_safe_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner"
     if how not in ("inner", "left"):
         raise ValueError(f"unsupported join type {how}")
     if hot is None:
-        # Both sides must see the same hot keys: a key salted on the fact side but
-        # not replicated on the dimension side would lose its matches.  The table
-        # is fixed once rather than recomputed per side.
-        hot = materialize(hot_keys(fact, key, rows_per_task, fraction))
+        hot = fixed_hot_keys(fact, key, rows_per_task, fraction)
     hot = F.broadcast(hot)
     salted_fact = (
         fact.join(hot, key, "left")
