@@ -41,7 +41,7 @@ from landfall.plans.staging import (
     stage_customers,
     stage_sales,
 )
-from landfall.sources.scratch import materialize_by
+from landfall.sources.scratch import checkpoint_dir, materialize_by
 from landfall.sources.tables import Lake
 
 
@@ -92,7 +92,9 @@ def append_new_rows(lake: Lake, dataset: Dataset, run_date, null_safe: bool = Tr
     rows = new_rows(lake, dataset, run_date, null_safe)
     if not lake.writable:
         return rows
-    rows = lake.freeze(rows)
+    if checkpoint_dir(lake.spark) is None:
+        # With a checkpoint folder the new rows come back already written there.
+        rows = lake.freeze(rows)
     if not rows.isEmpty():
         lake.append(dataset.history, rows)
     return rows
