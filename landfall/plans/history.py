@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from landfall.operators.newrows import flag_stored
 from landfall.operators.rows import ROW, copies, distinct_rows, pack, row_fields
 from landfall.plans.staging import (
-    STAGED_SALES_SQL,
     CUSTOMER_COLUMNS,
     CUSTOMER_HISTORY,
     SALES_COLUMNS,
     SALES_FILE_COLUMNS,
     SALES_HISTORY,
     SALES_LANDING,
+    STAGED_SALES_SQL,
     stage_sales,
 )
 from landfall.sources.tables import Lake

@@ -27,13 +27,13 @@ from landfall.operators.newrows import rows_not_in
 from landfall.operators.rows import ROW, cast_like, distinct_rows, holds_null, pack, unpack
 from landfall.plans.mart import join_mart
 from landfall.plans.staging import (
-    RUN_DATE_SQL,
-    STAGED_SALES_SQL,
     CUSTOMER_HISTORY,
     CUSTOMER_LANDING,
     MART,
+    RUN_DATE_SQL,
     SALES_HISTORY,
     SALES_LANDING,
+    STAGED_SALES_SQL,
     as_date,
     customers_day,
     resolve_run_date,

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from landfall.functions.dates import lenient_day_first_date, strict_day_first_date, strict_day_first_timestamp
 from landfall.plans.staging import (
+    CUSTOMER_LANDING,
     LENIENT_DATE_SQL,
     RUN_DATE_SQL,
-    CUSTOMER_LANDING,
     SALES_LANDING,
     SHOP_CODES,
     on_day,
