@@ -152,33 +152,34 @@ SELECT id, customername, gender, age, email, phone, city
 FROM customer_landing WHERE drop_date = {RUN_DATE_SQL}"""
 
 
-def ingest_sales_files(spark, files_root: str, run_date, warehouse: str | None = None) -> DataFrame:
+def ingest_sales_files(spark, root: str, run_date, warehouse: str | None = None) -> DataFrame:
     """Stage one day's sales CSV files of every feed, read from the dated folder layout.
 
-    The files are read with the declared column types (each file's header is
-    checked against them) from ``<files_root>/<feed>/<yyyy-MM-dd>/data_sales_<d>.csv``
+    ``root`` is the folder of CSV drops.  The files are read with the declared
+    column types (each file's header is checked against them) from
+    ``<root>/<feed>/<yyyy-MM-dd>/data_sales_<d>.csv``
     only; the shop is recoded and moved last and createtime stays raw text.
     With a writable ``warehouse`` the staged batch replaces ``staged_sales``.
     """
     from landfall.sources.csvfiles import SALES_FILE_SCHEMA, SALES_STEM, read_day
 
-    records = read_day(spark, files_root, SALES_STEM, as_date(run_date), SALES_FILE_SCHEMA)
+    records = read_day(spark, root, SALES_STEM, as_date(run_date), SALES_FILE_SCHEMA)
     batch = stage_sales(records.drop("file_path"), parse_dates=False)
     if warehouse is not None:
-        lake = Lake(spark, files_root, warehouse)
+        lake = Lake(spark, root, warehouse)
         lake.overwrite("staged_sales", batch)
         return lake.table("staged_sales")
     return batch
 
 
-def ingest_customer_files(spark, files_root: str, run_date, warehouse: str | None = None) -> DataFrame:
-    """Stage one day's customer CSV files of every feed, unchanged, from the dated layout."""
+def ingest_customer_files(spark, root: str, run_date, warehouse: str | None = None) -> DataFrame:
+    """Stage one day's customer CSV files of every feed, unchanged, from the dated layout under ``root``."""
     from landfall.sources.csvfiles import CUSTOMER_FILE_SCHEMA, CUSTOMER_STEM, read_day
 
-    records = read_day(spark, files_root, CUSTOMER_STEM, as_date(run_date), CUSTOMER_FILE_SCHEMA)
+    records = read_day(spark, root, CUSTOMER_STEM, as_date(run_date), CUSTOMER_FILE_SCHEMA)
     batch = stage_customers(records.drop("file_path"))
     if warehouse is not None:
-        lake = Lake(spark, files_root, warehouse)
+        lake = Lake(spark, root, warehouse)
         lake.overwrite("staged_customers", batch)
         return lake.table("staged_customers")
     return batch

@@ -13,7 +13,8 @@ for module in [staging, loading, mart, customers, history, drops, quality, dashb
         if (callable(fn) and hasattr(fn, "__code__") and getattr(fn, "__module__", "") == module.__name__
                 and not name.startswith("_")):
             code = fn.__code__
-            if code.co_argcount >= 2 and code.co_varnames[:2] == ("spark", "root"):
+            required = code.co_argcount - len(fn.__defaults__ or ())
+            if code.co_varnames[:2] == ("spark", "root") and required <= 2:
                 JOBS.append((name, fn))
 
 PYTHON_ALLOWED = {"near_duplicate_customers"}
