@@ -25,6 +25,29 @@ from landfall.operators.sizing import broadcast_limit, fits_broadcast
 from landfall.sources.scratch import materialize, materialize_measured
 
 _NULLS = "_holds_null"
+# Most distinct values of the pruning column listed into the history filter.
+MAX_PRUNE_VALUES = 10_000
+
+
+def prune_to_batch(history: DataFrame, rows: DataFrame, column: str) -> DataFrame:
+    """History rows whose ``column`` value occurs in the packed batch ``rows``.
+
+    Equal rows have equal values in every column, so dropping history rows
+    with other values cannot change which batch rows are new.  The batch's
+    distinct values (NULL included) become a literal filter, which Spark turns
+    into partition pruning on a table partitioned by ``column`` and into
+    row-group skipping otherwise.  With more than ``MAX_PRUNE_VALUES``
+    distinct values the history is left whole.
+    """
+    values = rows.select(F.col(f"{ROW}.`{column}`").alias("v")).distinct()
+    if values.count() > MAX_PRUNE_VALUES:
+        return history
+    listed = [r["v"] for r in values.collect()]
+    present = [v for v in listed if v is not None]
+    cond = F.col(f"`{column}`").isin(present) if present else F.lit(False)
+    if len(present) < len(listed):
+        cond = cond | F.col(f"`{column}`").isNull()
+    return history.filter(cond)
 
 
 def stored_matches(batch_rows: DataFrame, history: DataFrame, columns: Sequence[str],
@@ -37,12 +60,15 @@ def stored_matches(batch_rows: DataFrame, history: DataFrame, columns: Sequence[
 
 
 def rows_not_in(batch: DataFrame, history: DataFrame, *, null_safe: bool = True,
-                keep: Sequence[str] = (), small_batch: bool | None = None) -> DataFrame:
+                keep: Sequence[str] = (), small_batch: bool | None = None,
+                prune_on: str | None = None) -> DataFrame:
     """Distinct rows of ``batch`` (ignoring ``keep`` columns) that equal no ``history`` row.
 
     ``keep`` columns (for example a drop date) travel with each row and are
     part of its distinctness, not of the comparison.  ``small_batch`` skips the
     run-time size check when the caller already knows the answer.
+    ``prune_on`` names a column (a sale date) by which history is first cut
+    down to the batch's values, see :func:`prune_to_batch`.
 
     The distinct batch is checkpointed before it is measured and the result is
     checkpointed too, so neither the batch nor the history is read twice by
@@ -58,7 +84,10 @@ def rows_not_in(batch: DataFrame, history: DataFrame, *, null_safe: bool = True,
         else:
             limit = broadcast_limit(rows.sparkSession)
             small_batch = limit is not None and size <= limit
-    matches = stored_matches(rows, history.select(*columns), columns, small_batch)
+    history = history.select(*columns)
+    if prune_on is not None and small_batch:
+        history = prune_to_batch(history, rows, prune_on)
+    matches = stored_matches(rows, history, columns, small_batch)
     if null_safe:
         return materialize(unpack(rows.join(matches, ROW, "left_anti"), batch.schema, *keep))
     comparable = rows.filter(~F.col(_NULLS))

@@ -52,6 +52,7 @@ class Dataset:
     name: str
     landing: str
     history: str
+    date_column: str | None = None
 
     def stage(self, records: DataFrame, keep=()) -> DataFrame:
         if self.name == "sales":
@@ -62,7 +63,7 @@ class Dataset:
         return sales_day(lake, run_date) if self.name == "sales" else customers_day(lake, run_date)
 
 
-SALES = Dataset("sales", SALES_LANDING, SALES_HISTORY)
+SALES = Dataset("sales", SALES_LANDING, SALES_HISTORY, date_column="createtime")
 CUSTOMERS = Dataset("customers", CUSTOMER_LANDING, CUSTOMER_HISTORY)
 
 
@@ -79,8 +80,10 @@ def new_rows(lake: Lake, dataset: Dataset, run_date, null_safe: bool = True) ->
     """
     batch = dataset.day(lake, run_date)
     history = history_of(lake, dataset, batch)
+    order = batch.columns
     batch = cast_like(batch, history)
-    return rows_not_in(batch, history, null_safe=null_safe)
+    rows = rows_not_in(batch, history, null_safe=null_safe, prune_on=dataset.date_column)
+    return rows.select(*order)
 
 
 def append_new_rows(lake: Lake, dataset: Dataset, run_date, null_safe: bool = True) -> DataFrame:

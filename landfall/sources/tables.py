@@ -23,8 +23,12 @@ class ReadOnlyWarehouse(RuntimeError):
 
 class Lake:
     def __init__(self, spark: SparkSession, landing: str, warehouse: str | None = None,
-                 fmt: str = "parquet", suffix: str = ".parquet") -> None:
+                 fmt: str = "parquet", suffix: str = ".parquet",
+                 partitioning: dict[str, list[str]] | None = None) -> None:
         self.spark = spark
+        # Columns each written table is partitioned by, e.g. {"sales_history": ["createtime"]};
+        # loads then prune a history partitioned by sale date to the batch's dates.
+        self.partitioning = dict(partitioning or {})
         self.landing_root = landing.rstrip("/")
         self.warehouse_root = (warehouse or landing).rstrip("/")
         self.writable = warehouse is not None
@@ -76,10 +80,18 @@ class Lake:
         if not self.writable:
             raise ReadOnlyWarehouse("this lake has no writable warehouse root")
 
+    def _writer(self, name: str, df: DataFrame):
+        """A writer keeping the table's layout: configured partitioning, else the one on disk."""
+        writer = df.write.format(self.fmt)
+        columns = self.partitioning.get(name)
+        if columns is None:
+            columns = HadoopFiles(self.spark).partition_columns(self.table_path(name))
+        return writer.partitionBy(*columns) if columns else writer
+
     def append(self, name: str, df: DataFrame) -> None:
         """Append ``df`` to a warehouse table, creating it when missing."""
         self._require_writable()
-        df.write.format(self.fmt).mode("append").save(self.table_path(name))
+        self._writer(name, df).mode("append").save(self.table_path(name))
 
     def overwrite(self, name: str, df: DataFrame) -> None:
         """Replace a table derived from other tables (a mart, a staged batch).
@@ -90,7 +102,7 @@ class Lake:
         """
         self._require_writable()
         refuse_own_input(df, self.table_path(name))
-        df.write.format(self.fmt).mode("overwrite").save(self.table_path(name))
+        self._writer(name, df).mode("overwrite").save(self.table_path(name))
 
     def replace(self, name: str, df: DataFrame) -> str | None:
         """Replace a table's contents without ever exposing a partial table.
@@ -106,7 +118,7 @@ class Lake:
         target = self.table_path(name)
         token = uuid.uuid4().hex[:12]
         staging = f"{target}.new-{token}"
-        df.write.format(self.fmt).mode("errorifexists").save(staging)
+        self._writer(name, df).mode("errorifexists").save(staging)
         fs = HadoopFiles(self.spark)
         previous = None
         if fs.exists(target):
@@ -151,6 +163,21 @@ class HadoopFiles:
         p, fs = self._fs(path)
         return bool(fs.exists(p))
 
+    def partition_columns(self, path: str) -> list[str]:
+        """Partition columns of a folder laid out as ``col=value/`` directories (none if flat)."""
+        columns: list[str] = []
+        p, fs = self._fs(path)
+        if not fs.exists(p) or not fs.getFileStatus(p).isDirectory():
+            return columns
+        current = p
+        while True:
+            children = [c for c in fs.listStatus(current) if c.isDirectory()
+                        and "=" in c.getPath().getName() and not c.getPath().getName().startswith(("_", "."))]
+            if not children:
+                return columns
+            columns.append(children[0].getPath().getName().split("=", 1)[0])
+            current = children[0].getPath()
+
     def rename(self, src: str, dst: str) -> None:
         s, fs = self._fs(src)
         d, _ = self._fs(dst)

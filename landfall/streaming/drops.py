@@ -61,7 +61,7 @@ def load_batch_into_history(lake: Lake, dataset: Dataset, records: DataFrame) ->
     """Append the batch's distinct staged rows the history lacks; returns how many."""
     staged = dataset.stage(records)
     history = lake.table(dataset.history, like=staged)
-    new = rows_not_in(cast_like(staged, history), history)
+    new = rows_not_in(cast_like(staged, history), history, prune_on=dataset.date_column).select(*staged.columns)
     if checkpoint_dir(lake.spark) is None:
         # With a checkpoint folder the new rows come back already written there.
         new = lake.freeze(new)

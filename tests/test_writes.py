@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from landfall.plans import history, loading, mart
-from landfall.plans.staging import CUSTOMER_HISTORY, MART, SALES_HISTORY
+from landfall.plans.staging import CUSTOMER_HISTORY, MART, SALES_COLUMNS, SALES_HISTORY
 from landfall.sources.tables import Lake, ReadOnlyWarehouse
 from reference import data_dir
 
@@ -174,3 +174,26 @@ def test_backfill_equals_daily_loads_in_any_order(spark, scratch):
     assert set(appended_days) <= set(days)
     results.append(_bag(spark.read.parquet(f"{wh}/{SALES_HISTORY}.parquet")))
     assert results[0] == results[1] == results[2]
+
+
+def test_history_partitioned_by_sale_date(spark, scratch, capsys):
+    expected = _bag(loading.load_sales_increment(spark, LANDING))
+    wh = f"{scratch}/wh"
+    spark.read.parquet(f"{LANDING}/{SALES_HISTORY}.parquet").write.partitionBy("createtime") \
+        .parquet(f"{wh}/{SALES_HISTORY}.parquet")
+    before = spark.read.parquet(f"{wh}/{SALES_HISTORY}.parquet").count()
+    got = loading.load_sales_increment(spark, LANDING, warehouse=wh)
+    assert got.columns == SALES_COLUMNS and _bag(got) == expected
+    after = spark.read.parquet(f"{wh}/{SALES_HISTORY}.parquet")
+    assert after.count() == before + len(list(expected.elements()))
+    assert loading.load_sales_increment(spark, LANDING, warehouse=wh).count() == 0
+    # The day's dates reach the history scan as partition filters.
+    from landfall.operators.newrows import prune_to_batch
+    from landfall.operators.rows import pack
+
+    batch = loading.SALES.day(Lake(spark, LANDING), dt.date(2024, 6, 30))
+    pruned = prune_to_batch(after, pack(batch).distinct(), "createtime")
+    pruned.explain(mode="formatted")
+    import re
+
+    assert re.search(r"PartitionFilters: \[[^\]]*createtime", capsys.readouterr().out)
