@@ -40,9 +40,10 @@ def prune_to_batch(history: DataFrame, rows: DataFrame, column: str) -> DataFram
     distinct values the history is left whole.
     """
     values = rows.select(F.col(f"{ROW}.`{column}`").alias("v")).distinct()
-    if values.count() > MAX_PRUNE_VALUES:
+    # One job lists the values; reading one past the bound tells whether there are too many.
+    listed = [r["v"] for r in values.limit(MAX_PRUNE_VALUES + 1).collect()]
+    if len(listed) > MAX_PRUNE_VALUES:
         return history
-    listed = [r["v"] for r in values.collect()]
     present = [v for v in listed if v is not None]
     cond = F.col(f"`{column}`").isin(present) if present else F.lit(False)
     if len(present) < len(listed):
