@@ -16,10 +16,9 @@ boundary are then patched in:
 
 ``order`` must make the order total within a key.
 
-The partition each row landed in is stored with the row (written once to the
-checkpoint folder) before the patches are computed: three branches read it, and
-a range exchange executed again could place rows differently.  Without a
-checkpoint folder the operator falls back to a window per key.
+The partition each row landed in is stored with the row (written once to shared
+scratch space) before the patches are computed: three branches read it, and a
+range exchange executed again could place rows differently.
 """
 
 from __future__ import annotations
@@ -29,7 +28,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from landfall.sources.scratch import checkpoint_dir, materialize
+from landfall.sources.scratch import materialize
 
 _PID = "_pid"
 
@@ -39,10 +38,6 @@ def ordered_sequence(df: DataFrame, key: str, order: Sequence[str], value: str,
                      partitions: int | None = None) -> DataFrame:
     """``df`` plus ``previous`` (``value`` of the key's previous row) and ``position`` (from 1)."""
     order = list(order)
-    if checkpoint_dir(df.sparkSession) is None:
-        by_key = Window.partitionBy(key).orderBy(*order)
-        return df.select(*df.columns, F.lag(value).over(by_key).alias(previous),
-                         F.row_number().over(by_key).cast("long").alias(position))
     if partitions is None:
         partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(partitions, key, *order).withColumn(_PID, F.spark_partition_id())

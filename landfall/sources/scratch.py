@@ -1,9 +1,10 @@
 """Shared scratch space and lineage cuts.
 
 Intermediate results that several steps read, or that must not change while
-a job writes its outputs, are checkpointed into the folder the cluster names
-in ``spark.checkpoint.dir``.  That folder is shared storage on a cluster, so a
-lost executor does not lose the data.  Nothing here changes session settings.
+a job writes its outputs, are written once as Parquet tables into the folder the
+cluster names in ``spark.checkpoint.dir``.  That folder is shared storage on a
+cluster, so a lost executor does not lose the data.  A session without one uses
+its warehouse folder.  Nothing here changes session settings.
 """
 
 from __future__ import annotations
@@ -24,11 +25,7 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def scratch_root(spark: SparkSession) -> str:
-    """A shared folder for files a job writes for itself.
-
-    The checkpoint folder when set, else the session's warehouse folder; on a
-    cluster both name shared storage.
-    """
+    """A new name in shared storage for files that a job writes for itself."""
     base = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
     return f"{base.rstrip('/')}/landfall-scratch/{uuid.uuid4().hex}"
 
@@ -36,50 +33,35 @@ def scratch_root(spark: SparkSession) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Evaluate ``df`` once and cut its lineage.
 
-    With a checkpoint folder the rows are written there as a Parquet table
-    and read back: one pass over the plan (an eager ``checkpoint()`` of an
-    unpersisted DataFrame computes it twice), reliable storage that survives
-    executor loss, and file statistics the planner can size joins with.
-    Without one the DataFrame is returned as it is and is recomputed from its
-    sources when read again, which is still correct.
+    The rows are written as a Parquet table and read back: one pass over the
+    plan (an eager ``checkpoint()`` of an unpersisted DataFrame computes it
+    twice), storage that survives executor loss, and file statistics the
+    planner can size joins with.
     """
-    spark = df.sparkSession
-    base = checkpoint_dir(spark)
-    if base is None:
-        return df
-    path = f"{base.rstrip('/')}/landfall-frozen/{uuid.uuid4().hex}"
+    path = scratch_root(df.sparkSession)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def materialize_measured(df: DataFrame) -> tuple[DataFrame, int | None]:
+def materialize_measured(df: DataFrame) -> tuple[DataFrame, int]:
     """:func:`materialize` that also returns the rows' estimated in-memory bytes.
 
     The size is observed while the rows are written, so measuring costs no
-    extra pass.  Without a checkpoint folder the size is None.
+    extra pass.
     """
     from landfall.operators.sizing import row_bytes
 
-    spark = df.sparkSession
-    base = checkpoint_dir(spark)
-    if base is None:
-        return df, None
     observation = Observation(f"size-{uuid.uuid4().hex[:8]}")
-    path = f"{base.rstrip('/')}/landfall-frozen/{uuid.uuid4().hex}"
-    df.observe(observation, F.coalesce(F.sum(row_bytes(df)), F.lit(0)).alias("bytes")).write.parquet(path)
-    return spark.read.parquet(path), int(observation.get["bytes"])
+    written = materialize(df.observe(observation, F.coalesce(F.sum(row_bytes(df)), F.lit(0)).alias("bytes")))
+    return written, int(observation.get["bytes"])
 
 
 def materialize_by(df: DataFrame, column: str) -> DataFrame:
     """:func:`materialize`, laid out in folders by ``column`` so filters on it prune.
 
-    Without a checkpoint folder the DataFrame is returned as it is.
+    Rows of one value are gathered before they are written, and a value with
+    very many rows is split over several tasks.
     """
-    spark = df.sparkSession
-    base = checkpoint_dir(spark)
-    if base is None:
-        return df
-    path = f"{base.rstrip('/')}/landfall-frozen/{uuid.uuid4().hex}"
-    df.repartition(column).write.partitionBy(column).parquet(path)
-    # With the schema given, an empty result (no part files at all) reads back empty.
-    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+    path = scratch_root(df.sparkSession)
+    df.hint("rebalance", column).write.partitionBy(column).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)

@@ -59,23 +59,6 @@ class Lake:
             return self.spark.createDataFrame([], like.schema)
 
     # writes ----------------------------------------------------------------
-    def freeze(self, df: DataFrame) -> DataFrame:
-        """Evaluate ``df`` once so later writes cannot change what it holds.
-
-        Rows computed from a table must be fixed before that table is
-        appended to; otherwise a lazy re-evaluation would see the appended
-        rows.  Uses the session's checkpoint folder, else a folder of its own
-        under the warehouse root.
-        """
-        from landfall.sources.scratch import checkpoint_dir, materialize
-
-        if checkpoint_dir(self.spark) is not None:
-            return materialize(df)
-        self._require_writable()
-        path = f"{self.warehouse_root}/_frozen/{uuid.uuid4().hex}"
-        df.write.format(self.fmt).save(path)
-        return self.spark.read.format(self.fmt).load(path)
-
     def _require_writable(self) -> None:
         if not self.writable:
             raise ReadOnlyWarehouse("this lake has no writable warehouse root")

@@ -27,7 +27,6 @@ from landfall.operators.rows import cast_like
 from landfall.plans.loading import CUSTOMERS, SALES, Dataset
 from landfall.plans.staging import stage_sales
 from landfall.sources.csvfiles import CUSTOMER_FILE_SCHEMA, SALES_FILE_SCHEMA
-from landfall.sources.scratch import checkpoint_dir
 from landfall.sources.tables import Lake
 
 _BOOKKEEPING = [
@@ -62,9 +61,6 @@ def load_batch_into_history(lake: Lake, dataset: Dataset, records: DataFrame) ->
     staged = dataset.stage(records)
     history = lake.table(dataset.history, like=staged)
     new = rows_not_in(cast_like(staged, history), history, prune_on=dataset.date_column).select(*staged.columns)
-    if checkpoint_dir(lake.spark) is None:
-        # With a checkpoint folder the new rows come back already written there.
-        new = lake.freeze(new)
     n = new.count()
     if n:
         lake.append(dataset.history, new)

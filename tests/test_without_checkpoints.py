@@ -1,4 +1,4 @@
-"""Jobs stay correct in a session without a checkpoint folder (results are recomputed)."""
+"""Jobs stay correct in a session without a checkpoint folder (its warehouse folder holds intermediate results)."""
 
 import pytest
 
@@ -17,11 +17,9 @@ JOBS = [
 
 @pytest.fixture()
 def no_checkpoints(monkeypatch):
-    import landfall.operators.sequences as sequences
     import landfall.sources.scratch as scratch
 
     monkeypatch.setattr(scratch, "checkpoint_dir", lambda spark: None)
-    monkeypatch.setattr(sequences, "checkpoint_dir", lambda spark: None)
 
 
 @pytest.mark.parametrize("name,fn,sql", JOBS, ids=[j[0] for j in JOBS])
