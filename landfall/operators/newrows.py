@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.operators.rows import ROW, holds_null, pack, unpack
-from landfall.operators.sizing import broadcast_limit, fits_broadcast
+from landfall.operators.sizing import broadcast_limit
 from landfall.sources.scratch import materialize, materialize_measured
 
 _NULLS = "_holds_null"
@@ -80,11 +80,8 @@ def rows_not_in(batch: DataFrame, history: DataFrame, *, null_safe: bool = True,
     rows = rows.distinct()
     if small_batch is None:
         rows, size = materialize_measured(rows)
-        if size is None:
-            small_batch = fits_broadcast(rows)
-        else:
-            limit = broadcast_limit(rows.sparkSession)
-            small_batch = limit is not None and size <= limit
+        limit = broadcast_limit(rows.sparkSession)
+        small_batch = limit is not None and size <= limit
     history = history.select(*columns)
     if prune_on is not None and small_batch:
         history = prune_to_batch(history, rows, prune_on)

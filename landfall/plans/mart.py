@@ -24,6 +24,7 @@ from landfall.plans.staging import (
     SALES_COLUMNS,
     SALES_HISTORY,
 )
+from landfall.sources.scratch import materialize
 from landfall.sources.tables import Lake
 
 
@@ -104,8 +105,8 @@ def publish_mart_incremental(spark, root: str, run_date=None, warehouse: str | N
     lake = Lake(spark, root, warehouse)
     day = resolve_run_date(lake, run_date)
     if lake.writable:
-        old_sales = lake.freeze(lake.table(SALES_HISTORY))
-        old_customers = lake.freeze(lake.table(CUSTOMER_HISTORY))
+        old_sales = materialize(lake.table(SALES_HISTORY))
+        old_customers = materialize(lake.table(CUSTOMER_HISTORY))
         try:
             lake.table(MART)
         except AnalysisException:
@@ -120,7 +121,7 @@ def publish_mart_incremental(spark, root: str, run_date=None, warehouse: str | N
     all_customers = old_customers.select(*CUSTOMER_COLUMNS).unionByName(customers_new)
     added = join_mart(sales_new, all_customers).unionByName(join_mart(old_sales, customers_new))
     if lake.writable:
-        added = lake.freeze(added)
+        added = materialize(added)
         if not added.isEmpty():
             lake.append(MART, added)
         return lake.table(MART)

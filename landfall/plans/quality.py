@@ -16,6 +16,7 @@ from landfall.plans.staging import (
     resolve_run_date,
 )
 from landfall.functions.codes import SHOP_DEFAULT, SHOP_LABELS
+from landfall.sources.scratch import materialize
 from landfall.sources.tables import Lake
 
 
@@ -108,7 +109,7 @@ def _validate(lake: Lake, landing: str, checks: dict, run_date, quarantine: str,
     records = on_day(lake.landing(landing), resolve_run_date(lake, run_date))
     failures = _reasons(records, checks)
     if lake.writable:
-        failures = lake.freeze(failures)
+        failures = materialize(failures)
         if not failures.isEmpty():
             lake.append(quarantine, failures)
         lake.overwrite(accepted, passing(records, checks))
