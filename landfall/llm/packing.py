@@ -113,7 +113,11 @@ def pack_documents(documents: DataFrame, tokenizer: str, max_tokens: int = 2048,
         pack, "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long")
 
 
+def vocabulary_path(folder: str | None = None) -> str:
+    """The vocabulary that sequences are packed for; its folder defaults to the variable TOKENIZER_DIR."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def packed_documents(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """All documents in sequences of at most 2048 tokens; the folder of vocabularies defaults to TOKENIZER_DIR."""
-    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    return pack_documents(spark.read.parquet(f"{root}/documents.parquet"), os.path.join(folder, "word_bpe_49k.json"))
+    """All documents in sequences of at most 2048 tokens."""
+    return pack_documents(spark.read.parquet(f"{root}/documents.parquet"), vocabulary_path(tokenizer_dir))
