@@ -1,14 +1,16 @@
-"""Connected components of a membership graph, as repeated Spark aggregations.
+"""Connected components by repeatedly re-hanging links onto smaller nodes.
 
 Nodes belong to groups (a customer id to the email and phone keys it used);
-two nodes sharing a group are linked.  Every node starts labelled with its
-own value; each round a group takes the smallest label of its members and a
-node the smallest label of its groups.  Labels only decrease, so the loop stops
-when a round changes none, with every node labelled by the smallest node of
-its component.  Each round is two aggregations with partial aggregation and
-two joins, so a group with very many members (a shared phone) is cheap.  The
-driver only counts changed labels; labels are checkpointed every round when
-the session has a checkpoint folder, which keeps lineage short.
+nodes sharing a group are linked.  A group becomes one link from each member to
+its smallest member, so a group of k nodes gives k links, not k squared.
+
+Each round has two steps.  The first hangs every larger neighbour of a node onto
+the node's smallest neighbour, the second does the same with the node itself and
+its smaller neighbours.  Both keep the components as they are and at least halve
+long chains, so the number of rounds grows with the logarithm of the longest
+chain.  The loop ends when a round changes no link; every node then hangs on the
+smallest node of its component.  Links are written to shared storage every
+round, which keeps lineage short and survives lost executors.
 """
 
 from __future__ import annotations
@@ -16,32 +18,47 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.operators.joins import DEFAULT_ROWS_PER_TASK, fixed_hot_keys, skew_safe_join
 from landfall.sources.scratch import materialize
 
 
-def connected_components(nodes: DataFrame, memberships: DataFrame, node: str, group: str,
-                         max_rounds: int = 1000, checkpoint_every: int = 1,
-                         rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
-    """``node`` and ``component`` (the smallest node value of its component) for every node.
+def _fingerprint(links: DataFrame) -> tuple:
+    """Changes whenever the set of links does."""
+    h = F.xxhash64("a", "b")
+    return tuple(links.agg(F.count(F.lit(1)), F.bit_xor(h), F.sum(F.pmod(h, F.lit(1 << 31)))).first())
+
+
+def _hang_larger(links: DataFrame) -> DataFrame:
+    """Every larger neighbour of a node, linked to the node's smallest neighbour (or the node itself)."""
+    both = links.unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m"))
+    return both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+
+
+def _hang_smaller(links: DataFrame) -> DataFrame:
+    """Every node and its smaller neighbours, linked to the smallest of them.  ``links`` have ``a > b``."""
+    least = links.groupBy("a").agg(F.min("b").alias("m"))
+    joined = links.join(least, "a").where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    return joined.unionAll(least.select("a", F.col("m").alias("b"))).distinct()
 
-    A group shared by a very large number of nodes (one phone number on a
-    third of all customers) is salted in the join that hands its label back
-    to its members; its hot-group table is computed once for all rounds.
+
+def hang_on_smallest(links: DataFrame) -> DataFrame:
+    """``a`` and ``b`` for every linked node but the smallest of its component, which is ``b``.
+
+    ``links`` has columns ``a`` and ``b`` in any order.
     """
-    edges = materialize(memberships.select(node, group).distinct())
-    hot_groups = fixed_hot_keys(edges, group, rows_per_task)
-    labels = materialize(nodes.select(node).distinct().select(node, F.col(node).alias("component")))
-    for round_no in range(1, max_rounds + 1):
-        group_min = edges.join(labels, node).groupBy(group).agg(F.min("component").alias("_g"))
-        node_min = skew_safe_join(edges, group_min, group, "inner", rows_per_task, hot=hot_groups) \
-            .groupBy(node).agg(F.min("_g").alias("_n"))
-        updated = labels.join(node_min, node, "left").select(
-            node, F.least(F.col("component"), F.coalesce(F.col("_n"), F.col("component"))).alias("component"),
-            (F.col("_n") < F.col("component")).alias("_changed"))
-        if round_no % max(checkpoint_every, 1) == 0:
-            updated = materialize(updated)
-        if updated.filter(F.col("_changed")).isEmpty():
-            return updated.drop("_changed")
-        labels = updated.drop("_changed")
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    links = materialize(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+                        .distinct())
+    before, after = None, _fingerprint(links)
+    while before != after:
+        links = materialize(_hang_smaller(_hang_larger(links)))
+        before, after = after, _fingerprint(links)
+    return links
+
+
+def connected_components(nodes: DataFrame, memberships: DataFrame, node: str, group: str) -> DataFrame:
+    """``node`` and ``component`` (the smallest node value of its component) for every node."""
+    members = memberships.select(F.col(node).alias("a"), F.col(group).alias("g"))
+    least = members.groupBy("g").agg(F.min("a").alias("b"))
+    hung = hang_on_smallest(members.join(least, "g").select("a", "b"))
+    return nodes.select(node).distinct().join(hung.withColumnRenamed("a", node), node, "left") \
+        .select(node, F.coalesce("b", node).alias("component"))

@@ -40,7 +40,14 @@ def test_matches_union_find(spark):
     expected = _union_find(nodes, memberships)
     got = {r.id: r.component for r in connected_components(n_df, m_df, "id", "key").collect()}
     assert got == expected
-    # Tiny tasks force the shared keys onto the salted path.
-    salted = {r.id: r.component
-              for r in connected_components(n_df, m_df, "id", "key", rows_per_task=2).collect()}
-    assert salted == expected
+
+
+def test_long_chain_becomes_one_component(spark, monkeypatch):
+    import landfall.operators.components as components
+
+    written = []
+    monkeypatch.setattr(components, "materialize", lambda df, own=components.materialize: written.append(1) or own(df))
+    links = spark.range(1100).selectExpr("id", "explode(array(id, id + 1)) AS key")
+    got = connected_components(spark.range(1100), links, "id", "key")
+    assert got.where("component != 0").count() == 0 and got.count() == 1100
+    assert len(written) < 25  # one per round: far fewer than the chain has links
