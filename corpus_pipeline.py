@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.llm import content_sort, decontamination, near_duplicates, packing, quality
+from landfall.llm.rows import select_ids
 from landfall.sources.scratch import materialize
 
 MIN_QUALITY = 0.3
@@ -27,12 +28,11 @@ def _without(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     Identical rows with one identifier become one row.
     """
     by_id = materialize(decisions.groupBy("doc_id").agg(F.max("stays").alias("stays"), F.count(F.lit(1)).alias("rows")))
-    left = docs.join(by_id.where("NOT stays").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    left = select_ids(docs, by_id.where("NOT stays").select("doc_id"), "doc_id", keep=False)
     repeated = by_id.where("stays AND rows > 1").select("doc_id")
     if repeated.isEmpty():
         return left
-    return left.join(repeated, "doc_id", "left_anti").select(*docs.columns) \
-        .unionAll(left.join(repeated, "doc_id", "left_semi").select(*docs.columns).distinct())
+    return select_ids(left, repeated, "doc_id", keep=False).unionAll(select_ids(left, repeated, "doc_id").distinct())
 
 
 def one_of_each_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

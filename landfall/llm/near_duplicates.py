@@ -28,7 +28,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.llm.count_tree import GROUPS, count_vector, least_overlap, may_match, tree_join
+from landfall.llm.count_tree import GROUPS, count_vector, least_overlap, tree_join
+from landfall.llm.rows import select_ids
 from landfall.llm.words import NOT_SPACE, mix, shingle_hashes, slices, word_hashes
 from landfall.operators.components import hang_on_smallest
 from landfall.sources.scratch import materialize
@@ -40,6 +41,8 @@ COUNTERS = 1 << 16
 COUNTER_ROWS = 64  # rows in which a task hands on its counters
 #: Members of a list joined in one task; longer lists are joined in pairs of blocks.
 LIST_BLOCK = 8192
+#: Sets of one family compared in one task, and of one tile on average.
+TILE_SETS = 1000
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -127,25 +130,47 @@ def _bounded(percent: int) -> Callable[[pd.Series, pd.Series, pd.Series, pd.Seri
     return F.pandas_udf(bound, "double")
 
 
+def _compare(percent: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
+    """The similar ones of the pairs of a tile, given the tile's sets."""
+    def compare(pairs: pd.DataFrame, sets: pd.DataFrame) -> pd.DataFrame:
+        tokens = {i: np.frombuffer(t, np.uint64) for i, t in zip(sets["id"], sets["tokens"])}
+
+        def similar(a: int, b: int) -> bool:
+            x, y = tokens[a], tokens[b]
+            both = len(x) + len(y) - len(np.union1d(x, y))
+            return 100 * both >= percent * (len(x) + len(y) - both)
+
+        return pairs.loc[[similar(a, b) for a, b in zip(pairs["a"], pairs["b"])], ["a", "b"]]
+
+    return compare
+
+
 def _verified(pairs: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a, b`` whose whole sets are similar."""
+    """The pairs ``a, b`` whose whole sets are similar.
+
+    Pairs are compared in tiles, to which each set they need is sent once.  The
+    pairs of a family (documents connected by pairs) share one tile; a large
+    family is divided into chunks, with a tile for every two chunks.
+    """
     pairs = materialize(pairs)
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = materialize(documents.join(wanted, "doc_id", "left_semi").select("doc_id", "text")
-                       .mapInArrow(_only_sets, "id long, tokens binary")).dropDuplicates(["id"])
-
-    @F.pandas_udf("boolean")
-    def similar(left: pd.Series, right: pd.Series) -> pd.Series:
-        found = []
-        for x, y in zip(left, right):
-            x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-            both = len(x) + len(y) - len(np.union1d(x, y))
-            found.append(100 * both >= percent * (len(x) + len(y) - both))
-        return pd.Series(found, dtype=bool)
-
-    return pairs.join(sets.select(F.col("id").alias("a"), F.col("tokens").alias("left")), "a") \
-        .join(sets.select(F.col("id").alias("b"), F.col("tokens").alias("right")), "b") \
-        .where(similar("left", "right")).select("a", "b")
+    hung = hang_on_smallest(pairs)
+    family = wanted.join(hung.withColumnRenamed("a", "doc_id"), "doc_id", "left") \
+        .select("doc_id", F.coalesce("b", "doc_id").alias("family"))
+    size = family.groupBy("family").agg(F.count(F.lit(1)).alias("n"))
+    chunks = F.ceil(F.col("n") / TILE_SETS)
+    member = materialize(family.join(size, "family").select(
+        "doc_id", "family", F.pmod(F.xxhash64("doc_id"), chunks).alias("chunk")))
+    tiles = 1 + member.count() // TILE_SETS
+    placed = materialize(
+        pairs.join(member.select(F.col("doc_id").alias("a"), "family", F.col("chunk").alias("p")), "a")
+        .join(member.select(F.col("doc_id").alias("b"), F.col("chunk").alias("q")), "b")
+        .select("a", "b", F.pmod(F.xxhash64("family", F.least("p", "q"), F.greatest("p", "q")), F.lit(tiles)).alias("tile")))
+    sets = select_ids(documents, member.select("doc_id"), "doc_id").select("doc_id", "text") \
+        .mapInArrow(_only_sets, "id long, tokens binary")
+    needed = placed.select(F.explode(F.array("a", "b")).alias("id"), F.col("tile").alias("to")).distinct()
+    return placed.groupBy("tile").cogroup(needed.join(sets, "id").groupBy("to")) \
+        .applyInPandas(_compare(percent), "a long, b long")
 
 
 def _across(percent: int) -> Callable[[Batches], Batches]:
