@@ -6,7 +6,8 @@ a pair whose sum is too small cannot be similar.  A node of the tree holds the
 largest count of every group among its points, which gives the same bound for
 all pairs of two nodes at once.
 
-The join is vectorised: it works on arrays of node pairs, level by level.
+The join is vectorised: it works on arrays of node pairs, descending with a
+limited number of them at a time.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ import numpy as np
 GROUPS = 128
 #: Children of a node.
 FANOUT = 16
+#: Pairs of nodes whose children are paired at once: this bounds the memory of a search.
+NODE_PAIRS = 1 << 10
 #: Pairs bounded at once.
 BLOCK = 1 << 14
 
@@ -63,19 +66,25 @@ def tree_join(points: np.ndarray, sizes: np.ndarray, labels: np.ndarray, percent
         level = tuple(_upper(v, starts, f) for v, f in
                       zip(level, (np.maximum, np.minimum, np.maximum, np.minimum, np.maximum)))
         levels.append(level)
-    top = np.arange(len(level[1]))
-    a, b = (x.ravel() for x in np.meshgrid(top, top, indexing="ij"))
-    for depth in range(len(levels) - 1, -1, -1):
+    found = [np.zeros((2, 0), np.int64)]
+
+    def descend(depth: int, a: np.ndarray, b: np.ndarray) -> None:
         high_points, low, high, first, last = levels[depth]
         open_pair = (a <= b) & ~((first[a] == last[a]) & (first[b] == last[b]) & (first[a] == first[b]))
         a, b = a[open_pair], b[open_pair]
         fits = may_match(high_points, low, high, a, b, percent)
         a, b = a[fits], b[fits]
-        if depth:
-            below = len(levels[depth - 1][1])
-            step = np.arange(FANOUT)
-            a = (a[:, None, None] * FANOUT + step[:, None] + 0 * step).ravel()
-            b = np.broadcast_to(b[:, None, None] * FANOUT + step, (len(b), FANOUT, FANOUT)).ravel()
-            inside = (a < below) & (b < below)
-            a, b = a[inside], b[inside]
-    return order[a], order[b]
+        if depth == 0:
+            found.append(np.stack([order[a], order[b]]))
+            return
+        below, step = len(levels[depth - 1][1]), np.arange(FANOUT)
+        for i in range(0, len(a), NODE_PAIRS):
+            left = a[i:i + NODE_PAIRS, None, None] * FANOUT + step[:, None]
+            right = b[i:i + NODE_PAIRS, None, None] * FANOUT + step
+            left, right = (x.ravel() for x in np.broadcast_arrays(left, right))
+            inside = (left < below) & (right < below)
+            descend(depth - 1, left[inside], right[inside])
+
+    top = np.arange(len(level[1]))
+    descend(len(levels) - 1, *(x.ravel() for x in np.meshgrid(top, top, indexing="ij")))
+    return tuple(np.concatenate(found, axis=1))

@@ -42,7 +42,7 @@ COUNTER_ROWS = 64  # rows in which a task hands on its counters
 #: Members of a list joined in one task; longer lists are joined in pairs of blocks.
 LIST_BLOCK = 8192
 #: Sets of one family compared in one task, and of one tile on average.
-TILE_SETS = 1000
+TILE_SETS = 300
 
 Batches = Iterator[pa.RecordBatch]
 
