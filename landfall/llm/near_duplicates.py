@@ -14,7 +14,8 @@ similarity of 0.8 or more, and linked documents form a component.
    by an R-tree of count vectors (:mod:`landfall.llm.count_tree`) joined with
    itself, which skips pairs within a component, and pairs whose counts rule
    out the similarity.
-5. Every pair of steps 3 and 4 is verified on the whole sets.
+5. Every pair of steps 3 and 4 is verified on the whole sets; those of step 4
+   pass a much finer count vector first.
 """
 
 from __future__ import annotations
@@ -106,13 +107,26 @@ def _describe(counts: Broadcast, percent: int) -> Callable[[Batches], Batches]:
     return describe
 
 
-def _only_sets(batches: Batches) -> Batches:
-    for batch in batches:
-        row = 0
-        for sets in _sets(batch.column(1)):
-            yield pa.record_batch({"id": batch.column(0).slice(row, len(sets)),
-                                   "tokens": pa.array([s.tobytes() for s in sets], pa.binary())})
-            row += len(sets)
+def _only_sets(groups: bool) -> Callable[[Batches], Batches]:
+    """Every document's set: whole hashes, or only the groups that their first 16 bits name."""
+    def only_sets(batches: Batches) -> Batches:
+        for batch in batches:
+            row = 0
+            for sets in _sets(batch.column(1)):
+                sent = [(s >> np.uint64(48)).astype(np.uint16) for s in sets] if groups else sets
+                yield pa.record_batch({"id": batch.column(0).slice(row, len(sets)),
+                                       "tokens": pa.array([s.tobytes() for s in sent], pa.binary())})
+                row += len(sets)
+
+    return only_sets
+
+
+def _members(sent: bytes, groups: bool) -> np.ndarray:
+    """Distinct members of a set as sent; equal groups are numbered, so that their common members are the smaller counts."""
+    if not groups:
+        return np.frombuffer(sent, np.uint64)
+    found = np.frombuffer(sent, np.uint16).astype(np.int64)
+    return (found << 32) + np.arange(len(found)) - np.searchsorted(found, found)
 
 
 def _points(column: pa.Array) -> np.ndarray:
@@ -130,10 +144,10 @@ def _bounded(percent: int) -> Callable[[pd.Series, pd.Series, pd.Series, pd.Seri
     return F.pandas_udf(bound, "double")
 
 
-def _compare(percent: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
+def _compare(percent: int, groups: bool) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
     """The similar ones of the pairs of a tile, given the tile's sets."""
     def compare(pairs: pd.DataFrame, sets: pd.DataFrame) -> pd.DataFrame:
-        tokens = {i: np.frombuffer(t, np.uint64) for i, t in zip(sets["id"], sets["tokens"])}
+        tokens = {i: _members(t, groups) for i, t in zip(sets["id"], sets["tokens"])}
 
         def similar(a: int, b: int) -> bool:
             x, y = tokens[a], tokens[b]
@@ -145,9 +159,12 @@ def _compare(percent: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFram
     return compare
 
 
-def _verified(pairs: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, documents: DataFrame, percent: int, groups: bool = False) -> DataFrame:
     """The pairs ``a, b`` whose whole sets are similar.
 
+    With ``groups`` the count vectors of 65,536 groups are compared instead: a
+    quarter of the bytes, and no similar pair is lost.
+
     Pairs are compared in tiles, to which each set they need is sent once.  The
     pairs of a family (documents connected by pairs) share one tile; a large
     family is divided into chunks, with a tile for every two chunks.
@@ -158,19 +175,20 @@ def _verified(pairs: DataFrame, documents: DataFrame, percent: int) -> DataFrame
     family = wanted.join(hung.withColumnRenamed("a", "doc_id"), "doc_id", "left") \
         .select("doc_id", F.coalesce("b", "doc_id").alias("family"))
     size = family.groupBy("family").agg(F.count(F.lit(1)).alias("n"))
-    chunks = F.ceil(F.col("n") / TILE_SETS)
+    tile_sets = 4 * TILE_SETS if groups else TILE_SETS
+    chunks = F.ceil(F.col("n") / tile_sets)
     member = materialize(family.join(size, "family").select(
         "doc_id", "family", F.pmod(F.xxhash64("doc_id"), chunks).alias("chunk")))
-    tiles = 1 + member.count() // TILE_SETS
+    tiles = 1 + member.count() // tile_sets
     placed = materialize(
         pairs.join(member.select(F.col("doc_id").alias("a"), "family", F.col("chunk").alias("p")), "a")
         .join(member.select(F.col("doc_id").alias("b"), F.col("chunk").alias("q")), "b")
         .select("a", "b", F.pmod(F.xxhash64("family", F.least("p", "q"), F.greatest("p", "q")), F.lit(tiles)).alias("tile")))
     sets = select_ids(documents, member.select("doc_id"), "doc_id").select("doc_id", "text") \
-        .mapInArrow(_only_sets, "id long, tokens binary")
+        .mapInArrow(_only_sets(groups), "id long, tokens binary")
     needed = placed.select(F.explode(F.array("a", "b")).alias("id"), F.col("tile").alias("to")).distinct()
     return placed.groupBy("tile").cogroup(needed.join(sets, "id").groupBy("to")) \
-        .applyInPandas(_compare(percent), "a long, b long")
+        .applyInPandas(_compare(percent, groups), "a long, b long")
 
 
 def _across(percent: int) -> Callable[[Batches], Batches]:
@@ -266,7 +284,8 @@ def near_duplicates(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     across = placed.repartition("list", "low", "high").sortWithinPartitions("list", "low", "high") \
         .select("list", "low", "high", "id", "size", "component", "block", "point") \
         .mapInArrow(_across(percent), "a long, b long").distinct()
-    hung = hang_on_smallest(hung.unionAll(_verified(across, documents, percent)))
+    close = _verified(across, documents, percent, groups=True)
+    hung = hang_on_smallest(hung.unionAll(_verified(close, documents, percent)))
 
     members = classes.select("same", "size", "id").join(hung.withColumnRenamed("a", "id"), "id", "left") \
         .select("same", "size", F.coalesce("b", "id").alias("component_id"))
