@@ -42,7 +42,8 @@ strip_accents.__doc__ = "Canonical decomposition with combining marks dropped; N
 
 
 def _fold(c: Column) -> Column:
-    return F.lower(c)
+    """Case-folded: through upper case, so that a sharp s and a double s are equal."""
+    return F.lower(F.upper(c))
 
 
 def name_key(c: Column | str) -> Column:

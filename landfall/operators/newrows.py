@@ -36,14 +36,15 @@ def prune_to_batch(history: DataFrame, rows: DataFrame, column: str) -> DataFram
     with other values cannot change which batch rows are new.  The batch's
     distinct values (NULL included) become a literal filter, which Spark turns
     into partition pruning on a table partitioned by ``column`` and into
-    row-group skipping otherwise.  With more than ``MAX_PRUNE_VALUES``
-    distinct values the history is left whole.
+    row-group skipping otherwise.  More than ``MAX_PRUNE_VALUES`` distinct
+    values become the range that they span.
     """
     values = rows.select(F.col(f"{ROW}.`{column}`").alias("v")).distinct()
     # One job lists the values; reading one past the bound tells whether there are too many.
     listed = [r["v"] for r in values.limit(MAX_PRUNE_VALUES + 1).collect()]
     if len(listed) > MAX_PRUNE_VALUES:
-        return history
+        low, high = values.agg(F.min("v"), F.max("v")).first()
+        return history.filter(F.col(f"`{column}`").between(low, high) | F.col(f"`{column}`").isNull())
     present = [v for v in listed if v is not None]
     cond = F.col(f"`{column}`").isin(present) if present else F.lit(False)
     if len(present) < len(listed):

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,6 +45,7 @@ def current_customers(spark, root: str, warehouse: str | None = None) -> DataFra
 RECORD_ORDER = ["drop_date", "file_path", "record_no"]
 VERSION_COLUMNS = CUSTOMER_COLUMNS + ["valid_from", "valid_to", "version_no"]
 VERSIONS = "customer_versions"
+VERSION_DAYS = "customer_version_days"
 
 
 def version_timeline(records: DataFrame, order=RECORD_ORDER) -> DataFrame:
@@ -74,49 +74,17 @@ def version_timeline(records: DataFrame, order=RECORD_ORDER) -> DataFrame:
                            F.col("version_no").cast("int").alias("version_no"))
 
 
-def _position():
-    return F.struct(*RECORD_ORDER)
+def merge_versions(current: DataFrame, records: DataFrame, applied: DataFrame) -> DataFrame:
+    """The versioned customer table after applying delivered ``records`` to it.
 
-
-def _with_last_seen(versions: DataFrame, records: DataFrame) -> DataFrame:
-    """Mark each id's open version with the position of the id's last record applied."""
-    seen = records.filter(F.col("id").isNotNull()).groupBy("id").agg(F.max(_position()).alias("last_seen"))
-    marked = versions.join(seen, "id", "left")
-    return marked.withColumn("last_seen", F.when(F.col("valid_to").isNull(), F.col("last_seen")))
-
-
-def merge_versions(current: DataFrame, records: DataFrame) -> DataFrame:
-    """The versioned customer table after applying delivered records to it.
-
-    Records at or before an id's last applied position are skipped, so
-    applying the same records twice changes nothing.  For every id with newer
-    records its open version is put in front of them; if the first newer record
-    differs, the open version is closed at that record's drop date, and each
-    further change adds a version numbered after the existing ones.  Closed
-    versions and ids without newer records are kept as they are.
+    ``applied`` has the records of every delivery applied so far, these ones
+    included.  The timeline of each id that receives a record is rebuilt from
+    all of its applied records, so deliveries may come in any order and more
+    than once; the versions of other ids are kept as they are.
     """
-    open_versions = current.filter(F.col("valid_to").isNull())
-    marks = open_versions.select("id", "last_seen", F.col("version_no").alias("_open_no"),
-                                 F.col("valid_from").alias("_open_from"))
-    fresh = records.filter(F.col("id").isNotNull())
-    fresh = skew_safe_join(fresh, marks, "id", "left")
-    fresh = fresh.filter(F.col("last_seen").isNull() | (_position() > F.col("last_seen")))
-    fresh = materialize(fresh.select("id", *ATTRIBUTES, *RECORD_ORDER))
-    touched = fresh.select("id").distinct()
-
-    seeds = open_versions.join(touched, "id", "left_semi").select(
-        "id", *ATTRIBUTES, F.col("valid_from").alias("drop_date"), F.lit("").alias("file_path"),
-        F.lit(0).alias("record_no"), F.lit(0).alias("_grp"))
-    stream = seeds.unionByName(fresh.withColumn("_grp", F.lit(1)))
-    timeline = version_timeline(stream, order=["_grp", *RECORD_ORDER])
-    offsets = marks.select("id", (F.col("_open_no") - 1).alias("_offset"))
-    renumbered = timeline.join(offsets, "id", "left").withColumn(
-        "version_no", (F.col("version_no") + F.coalesce(F.col("_offset"), F.lit(0))).cast("int")).drop("_offset")
-    updated = _with_last_seen(renumbered, stream.filter(F.col("_grp") == 1))
-
-    untouched_open = open_versions.join(touched, "id", "left_anti")
-    closed = current.filter(F.col("valid_to").isNotNull())
-    return closed.unionByName(untouched_open).unionByName(updated.select(*current.columns))
+    touched = materialize(records.filter(F.col("id").isNotNull()).select("id").distinct())
+    rebuilt = version_timeline(applied.join(touched, "id", "left_semi"))
+    return current.join(touched, "id", "left_anti").select(*VERSION_COLUMNS).unionByName(rebuilt)
 
 
 def customer_versions_timeline(spark, root: str, warehouse: str | None = None,
@@ -125,25 +93,25 @@ def customer_versions_timeline(spark, root: str, warehouse: str | None = None,
 
     Read-only, the whole history is built from every delivered record.  On a
     writable lake the delivered records (those of ``run_date`` when given) are
-    merged into the ``customer_versions`` table with :func:`merge_versions`,
-    which closes the open versions they change and adds the new ones; a first
-    run builds the table.  The table is replaced whole, never left partial.
+    merged into the ``customer_versions`` table with :func:`merge_versions`; a
+    first run builds the table.  ``customer_version_days`` lists the days
+    applied.  A day is listed after the table holds it, so a run that stopped in
+    between is repaired by running it again.  The table is replaced whole, never
+    left partial.
     """
     lake = Lake(spark, root, warehouse)
-    records = lake.landing(CUSTOMER_LANDING)
+    landed = lake.landing(CUSTOMER_LANDING)
     if not lake.writable:
-        return version_timeline(records)
-    if run_date is not None:
-        records = on_day(records, run_date)
-    try:
-        current = lake.table(VERSIONS)
-    except AnalysisException:
-        current = None
-    if current is None:
-        merged = _with_last_seen(version_timeline(records), records)
-    else:
-        merged = merge_versions(current, records)
-    lake.replace(VERSIONS, merged)
+        return version_timeline(landed)
+    records = landed if run_date is None else on_day(landed, run_date)
+    days = records.select("drop_date").distinct()
+    listed = lake.table(VERSION_DAYS, like=days)
+    applied = landed.join(F.broadcast(listed.union(days).distinct()), "drop_date", "left_semi")
+    empty = version_timeline(landed.limit(0))
+    lake.replace(VERSIONS, merge_versions(lake.table(VERSIONS, like=empty), records, applied))
+    new_days = materialize(days.join(listed, "drop_date", "left_anti"))
+    if not new_days.isEmpty():
+        lake.append(VERSION_DAYS, new_days)
     return lake.table(VERSIONS).select(*VERSION_COLUMNS)
 
 

@@ -165,16 +165,17 @@ def payment_mix_by_shop(spark, root: str) -> DataFrame:
 # approximate reports ---------------------------------------------------------
 
 
-def approx_distinct_buyers_by_shop_day(spark, root: str, relative_error: float = 0.01) -> DataFrame:
-    """Estimated distinct buyers per sale date and shop (HyperLogLog++ sketches).
+def approx_distinct_buyers_by_shop_day(spark, root: str, precision: int = 14) -> DataFrame:
+    """Estimated distinct buyers per sale date and shop (HyperLogLog sketches).
 
     Each map task merges a fixed-size sketch per group, so the cost does not
-    grow with the number of buyers.  The default relative standard error of 1%
-    keeps estimates well within 5% of the exact count.
+    grow with the number of buyers.  ``precision`` is the base-2 logarithm of a
+    sketch's size; 14 gives a relative standard error under 1%, and small counts
+    are exact.  A group without known buyers has 0.
     """
     sales = Lake(spark, root).table(SALES_HISTORY)
     return sales.groupBy("createtime", "shop").agg(
-        F.approx_count_distinct("id", rsd=relative_error).cast("double").alias("buyers_est"))
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("id", precision)), F.lit(0)).cast("double").alias("buyers_est"))
 
 
 def approx_amount_quantiles_by_shop(spark, root: str, accuracy: int = 10000) -> DataFrame:

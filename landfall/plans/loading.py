@@ -241,7 +241,7 @@ def backfill_drops(spark, root: str, from_date=None, to_date=None, warehouse: st
     if lake.writable:
         load_days(lake, SALES, from_date, to_date)
         publish(lake)
-        return lake.table(SALES_HISTORY)
+        return lake.table(SALES_HISTORY).select(*SALES_COLUMNS)
     staged = stage_sales(_records_in_range(lake, SALES, from_date, to_date))
     history = lake.table(SALES_HISTORY, like=staged)
     staged = cast_like(staged, history)

@@ -10,7 +10,6 @@ several tasks.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -91,41 +90,42 @@ def orphan_sales(spark, root: str) -> DataFrame:
     return missing.withColumn("reason", reason)
 
 
+def _mart_is_current(lake: Lake) -> bool:
+    """Whether the stored mart has as many rows as the stored histories join to."""
+    sales = lake.table(SALES_HISTORY).groupBy("id").agg(F.count(F.lit(1)).alias("s"))
+    customers = lake.table(CUSTOMER_HISTORY).groupBy("id").agg(F.count(F.lit(1)).alias("c"))
+    pairs = sales.join(customers, "id").agg(F.coalesce(F.sum(F.col("s") * F.col("c")), F.lit(0))).first()[0]
+    return lake.table(MART, like=join_mart(lake.table(SALES_HISTORY), lake.table(CUSTOMER_HISTORY))).count() == pairs
+
+
 def publish_mart_incremental(spark, root: str, run_date=None, warehouse: str | None = None) -> DataFrame:
     """Bring the mart up to date after a day's load by adding only the new pairs.
 
     The new pairs are: new sales with every customer row of their id (old and
     new), and old sales with the new customer rows of their id.  On a
-    writable lake the new rows are appended to both histories and the new
-    pairs to the existing mart; unchanged mart rows are not rewritten.
+    writable lake the pairs are stored first, then the new rows are appended to
+    both histories and the pairs to the mart; unchanged mart rows are not
+    rewritten.  A mart that lacks pairs of rows already stored (another job
+    loaded them, or a run stopped before its last append) is first rebuilt.
     """
-    from landfall.plans.loading import CUSTOMERS, SALES, append_new_rows, new_rows
+    from landfall.plans.loading import CUSTOMERS, SALES, new_rows
     from landfall.plans.staging import resolve_run_date
 
     lake = Lake(spark, root, warehouse)
     day = resolve_run_date(lake, run_date)
-    if lake.writable:
-        old_sales = materialize(lake.table(SALES_HISTORY))
-        old_customers = materialize(lake.table(CUSTOMER_HISTORY))
-        try:
-            lake.table(MART)
-        except AnalysisException:
-            lake.overwrite(MART, join_mart(old_sales, old_customers))
-        sales_new = append_new_rows(lake, SALES, day)
-        customers_new = append_new_rows(lake, CUSTOMERS, day)
-    else:
-        old_sales = lake.table(SALES_HISTORY)
-        old_customers = lake.table(CUSTOMER_HISTORY)
-        sales_new = new_rows(lake, SALES, day)
-        customers_new = new_rows(lake, CUSTOMERS, day)
+    old_sales, old_customers = lake.table(SALES_HISTORY), lake.table(CUSTOMER_HISTORY)
+    if lake.writable and not _mart_is_current(lake):
+        lake.overwrite(MART, join_mart(old_sales, old_customers))
+    sales_new, customers_new = new_rows(lake, SALES, day), new_rows(lake, CUSTOMERS, day)
     all_customers = old_customers.select(*CUSTOMER_COLUMNS).unionByName(customers_new)
     added = join_mart(sales_new, all_customers).unionByName(join_mart(old_sales, customers_new))
-    if lake.writable:
-        added = materialize(added)
-        if not added.isEmpty():
-            lake.append(MART, added)
-        return lake.table(MART)
-    return join_mart(old_sales, old_customers).unionByName(added)
+    if not lake.writable:
+        return join_mart(old_sales, old_customers).unionByName(added)
+    added = materialize(added)
+    for table, rows in ((SALES_HISTORY, sales_new), (CUSTOMER_HISTORY, customers_new), (MART, added)):
+        if not rows.isEmpty():
+            lake.append(table, rows)
+    return lake.table(MART)
 
 
 # Reference SQL (DuckDB) for the mart jobs.

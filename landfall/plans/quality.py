@@ -105,13 +105,19 @@ def passing(records: DataFrame, checks: dict) -> DataFrame:
     return records.filter(~failed)
 
 
+# A record's place in its file and the reason: a repeated validation finds the same ones.
+FAILURE_KEY = ["file_path", "record_no", "reason"]
+
+
 def _validate(lake: Lake, landing: str, checks: dict, run_date, quarantine: str, accepted: str) -> DataFrame:
     records = on_day(lake.landing(landing), resolve_run_date(lake, run_date))
     failures = _reasons(records, checks)
     if lake.writable:
         failures = materialize(failures)
-        if not failures.isEmpty():
-            lake.append(quarantine, failures)
+        known = lake.table(quarantine, like=failures).select(*FAILURE_KEY)
+        unknown = materialize(failures.join(known, FAILURE_KEY, "left_anti").select(*failures.columns))
+        if not unknown.isEmpty():
+            lake.append(quarantine, unknown)
         lake.overwrite(accepted, passing(records, checks))
     return failures
 

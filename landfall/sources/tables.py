@@ -49,8 +49,10 @@ class Lake:
     def table(self, name: str, like: DataFrame | None = None) -> DataFrame:
         """A warehouse table; a missing one is empty with ``like``'s schema.
 
-        Any read error other than a missing path is raised.
+        Any read error other than a missing path is raised.  A replacement that
+        was stopped between its two renames is finished first.
         """
+        self._finish_replacement(name)
         try:
             return self.spark.read.format(self.fmt).load(self.table_path(name))
         except AnalysisException as err:
@@ -63,6 +65,17 @@ class Lake:
         if not self.writable:
             raise ReadOnlyWarehouse("this lake has no writable warehouse root")
 
+    def _finish_replacement(self, name: str) -> None:
+        """Put the new contents in place where a stopped :meth:`replace` had moved the old ones away."""
+        target, files = self.table_path(name), HadoopFiles(self.spark)
+        if not self.writable or files.exists(target):
+            return
+        for moved in files.siblings(target, ".previous-"):
+            staged = moved.replace(".previous-", ".new-")
+            if files.exists(staged):
+                files.rename(staged, target)
+                return
+
     def _writer(self, name: str, df: DataFrame):
         """A writer keeping the table's layout: configured partitioning, else the one on disk."""
         writer = df.write.format(self.fmt)
@@ -74,6 +87,7 @@ class Lake:
     def append(self, name: str, df: DataFrame) -> None:
         """Append ``df`` to a warehouse table, creating it when missing."""
         self._require_writable()
+        self._finish_replacement(name)
         self._writer(name, df).mode("append").save(self.table_path(name))
 
     def overwrite(self, name: str, df: DataFrame) -> None:
@@ -94,10 +108,12 @@ class Lake:
         version table).  The new contents are written to a fresh folder first.  Only when that
         write has succeeded is the table path switched to it by two renames;
         the previous contents are kept beside it and their location returned
-        (None for a new table), so a failure at any point leaves either the old
-        or the new table whole.
+        (None for a new table).  A failure at any point leaves either the old or
+        the new table whole; stopped between the renames, the next read or write
+        of the table finishes the switch.
         """
         self._require_writable()
+        self._finish_replacement(name)
         target = self.table_path(name)
         token = uuid.uuid4().hex[:12]
         staging = f"{target}.new-{token}"
@@ -124,10 +140,10 @@ def _is_missing_path(err: AnalysisException) -> bool:
 
 def refuse_own_input(df: DataFrame, target: str) -> None:
     """Refuse to overwrite or append into a folder ``df`` itself reads."""
-    norm = target.rstrip("/")
-    for path in df.inputFiles():
-        stripped = path.split("://", 1)[-1]
-        if path.startswith(norm + "/") or path == norm or stripped.startswith(norm.split("://", 1)[-1] + "/"):
+    files = HadoopFiles(df.sparkSession)
+    own = files.qualified(target)
+    for path in map(files.qualified, df.inputFiles()):
+        if path == own or path.startswith(own + "/"):
             raise ValueError(f"refusing to write to {target}: it is one of the job's own inputs")
 
 
@@ -142,6 +158,20 @@ class HadoopFiles:
         p = self._jvm.org.apache.hadoop.fs.Path(path)
         return p, p.getFileSystem(self._conf)
 
+    def qualified(self, path: str) -> str:
+        """The one full name of a path: with scheme, without ``..`` or a trailing slash."""
+        p, fs = self._fs(path)
+        full = fs.makeQualified(p).toUri()
+        return self._jvm.org.apache.hadoop.fs.Path(full.normalize()).toString()
+
+    def siblings(self, path: str, suffix: str) -> list[str]:
+        """Names beside ``path`` that continue it with ``suffix``."""
+        p, fs = self._fs(path)
+        if not fs.exists(p.getParent()):
+            return []
+        return sorted(s.getPath().toString() for s in fs.listStatus(p.getParent())
+                      if s.getPath().getName().startswith(p.getName() + suffix))
+
     def exists(self, path: str) -> bool:
         p, fs = self._fs(path)
         return bool(fs.exists(p))

@@ -35,12 +35,16 @@ def test_full_build_starts_a_version_on_every_change(spark):
     assert _summary(customers.version_timeline(records)) == EXPECTED
 
 
-def test_merge_continues_closes_and_adds(spark):
-    first = spark.createDataFrame(FIRST, SCHEMA)
-    second = spark.createDataFrame(SECOND, SCHEMA)
-    table = customers._with_last_seen(customers.version_timeline(first), first)
-    table = spark.createDataFrame(table.collect(), table.schema)
-    merged = customers.merge_versions(table, second)
+def test_merge_rebuilds_ids_with_new_records(spark):
+    first, second = spark.createDataFrame(FIRST, SCHEMA), spark.createDataFrame(SECOND, SCHEMA)
+    merged = customers.merge_versions(customers.version_timeline(first), second, first.union(second))
     assert _summary(merged) == EXPECTED
-    merged = spark.createDataFrame(merged.collect(), merged.schema)
-    assert _summary(customers.merge_versions(merged, second)) == EXPECTED
+    assert _summary(customers.merge_versions(merged, second, first.union(second))) == EXPECTED
+
+
+def test_days_loaded_in_any_order_give_the_whole_timeline(spark, scratch):
+    landing, warehouse = f"{scratch}/landing", f"{scratch}/warehouse"
+    spark.createDataFrame(FIRST + SECOND, SCHEMA).write.parquet(f"{landing}/customer_landing.parquet")
+    for day in (D(2024, 1, 1), D(2024, 1, 3), D(2024, 1, 2), D(2024, 1, 2)):
+        found = customers.customer_versions_timeline(spark, landing, warehouse, run_date=day)
+    assert _summary(found) == EXPECTED

@@ -1,6 +1,7 @@
 """Loads, replacements and restarts against a writable warehouse built from small tables."""
 
 import datetime as dt
+import os
 from collections import Counter
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from landfall.plans import history, loading, mart
 from landfall.plans.staging import CUSTOMER_HISTORY, MART, SALES_COLUMNS, SALES_HISTORY
-from landfall.sources.tables import Lake, ReadOnlyWarehouse
+from landfall.sources.tables import Lake, ReadOnlyWarehouse, refuse_own_input
 from reference import data_dir
 
 LANDING = data_dir("sf0.001")
@@ -115,24 +116,6 @@ def test_validation_quarantine(spark, scratch):
     assert clean.count() + len(bad) == records.count()
 
 
-def test_versions_merge_in_chunks_equals_full_build(spark):
-    from landfall.plans import customers
-
-    records = spark.read.parquet(f"{LANDING}/customer_landing.parquet")
-    full = _bag(customers.version_timeline(records))
-    days = [r[0] for r in records.select("drop_date").distinct().orderBy("drop_date").collect()]
-    cuts = [days[0], days[len(days) // 3], days[2 * len(days) // 3], days[-1] + dt.timedelta(days=1)]
-    chunk = records.filter((F.col("drop_date") >= cuts[0]) & (F.col("drop_date") < cuts[1]))
-    table = customers._with_last_seen(customers.version_timeline(chunk), chunk)
-    for lo, hi in zip(cuts[1:], cuts[2:]):
-        chunk = records.filter((F.col("drop_date") >= lo) & (F.col("drop_date") < hi))
-        table = spark.createDataFrame(customers.merge_versions(table, chunk).collect(), table.schema)
-    assert _bag(table.select(*customers.VERSION_COLUMNS)) == full
-    # Applying the last chunk again changes nothing.
-    again = customers.merge_versions(table, chunk)
-    assert _bag(again.select(*customers.VERSION_COLUMNS)) == full
-
-
 def test_versions_job_merges_days(spark, scratch):
     from landfall.plans import customers
 
@@ -197,3 +180,33 @@ def test_history_partitioned_by_sale_date(spark, scratch, capsys):
     import re
 
     assert re.search(r"PartitionFilters: \[[^\]]*createtime", capsys.readouterr().out)
+
+
+def test_stopped_replacement_is_finished(spark, scratch):
+    rows = lambda *v: spark.createDataFrame([(x,) for x in v], "id long")
+    lake = Lake(spark, scratch, scratch)
+    lake.replace("t", rows(1, 2))
+    rows(1, 2, 3).write.parquet(f"{scratch}/t.parquet.new-x")
+    assert lake.table("t").count() == 2  # stopped before the first rename
+    os.rename(f"{scratch}/t.parquet", f"{scratch}/t.parquet.previous-x")
+    lake.append("t", rows(4))  # stopped between the renames
+    assert sorted(r.id for r in lake.table("t").collect()) == [1, 2, 3, 4]
+
+
+@pytest.mark.parametrize("spelling", ["{0}/t.parquet", "file:{0}/t.parquet", "file://{0}/a/../t.parquet/"])
+def test_own_input_is_refused_in_any_spelling(spark, scratch, spelling):
+    spark.range(3).write.parquet(f"{scratch}/t.parquet")
+    with pytest.raises(ValueError):
+        refuse_own_input(spark.read.parquet(f"{scratch}/t.parquet"), spelling.format(scratch))
+
+
+def test_incremental_mart_repairs_a_stopped_run(spark, scratch):
+    from landfall.plans import loading, mart
+
+    for name in (SALES_HISTORY, CUSTOMER_HISTORY):
+        spark.read.parquet(f"{LANDING}/{name}.parquet").write.parquet(f"{scratch}/{name}.parquet")
+    loading.load_sales_increment(spark, LANDING, warehouse=scratch)  # loaded, but not in the mart
+    for _ in range(2):
+        found = mart.publish_mart_incremental(spark, LANDING, warehouse=scratch)
+        whole = mart.join_mart(Lake(spark, scratch).table(SALES_HISTORY), Lake(spark, scratch).table(CUSTOMER_HISTORY))
+        assert found.count() == whole.count() and found.exceptAll(whole).isEmpty()
