@@ -23,6 +23,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landfall.llm.memory import batch_by_batch
 from landfall.llm.words import LETTERS_AND_DIGITS, shingle_hashes, slices, word_hashes
 
 WINDOW = 10  # words
@@ -88,7 +89,7 @@ def _counter(shared: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys = shared.value
         totals = {size: np.zeros(len(k), np.int64) for size, k in keys.items()}
-        for batch in batches:
+        for batch in batch_by_batch(batches):
             for _, _, data, offsets in slices(batch.column(0)):
                 words, _ = word_hashes(data, offsets, LETTERS_AND_DIGITS)
                 for size, k in keys.items():
@@ -130,7 +131,7 @@ def find_windows(windows: Windows, words: np.ndarray, bounds: np.ndarray) -> tup
 def _finder(shared: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         windows = shared.value
-        for batch in batches:
+        for batch in batch_by_batch(batches):
             for row, end, data, offsets in slices(batch.column(1)):
                 words, bounds = word_hashes(data, offsets, LETTERS_AND_DIGITS)
                 which, start = find_windows(windows, words, bounds)

@@ -16,6 +16,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landfall.llm.memory import batch_by_batch
 from landfall.llm.samples import fold, labelled_texts
 
 #: Sample texts of each language, and the bytes of them that its dictionary takes, at most.
@@ -80,7 +81,7 @@ def detect_language(contents: dict[str, bytes], text: Column) -> Column:
     @F.pandas_udf("lang_pred string, score double, certain boolean")
     def detect(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         classifier = CompressionClassifier(contents)
-        for texts in batches:
+        for texts in batch_by_batch(batches):
             yield pd.DataFrame([classifier.classify(t) for t in texts], columns=["lang_pred", "score", "certain"]) \
                 .astype({"lang_pred": object, "score": float, "certain": bool})
 

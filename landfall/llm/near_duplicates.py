@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.llm.count_tree import GROUPS, count_vector, least_overlap, tree_join
+from landfall.llm.memory import batch_by_batch
 from landfall.llm.rows import select_ids
 from landfall.llm.words import NOT_SPACE, mix, shingle_hashes, slices, word_hashes
 from landfall.operators.components import hang_on_smallest
@@ -64,7 +65,7 @@ def _counter_of(shingles: np.ndarray) -> np.ndarray:
 
 def _count(batches: Batches) -> Batches:
     total = np.zeros(COUNTERS, np.int64)
-    for batch in batches:
+    for batch in batch_by_batch(batches):
         for sets in _sets(batch.column(0)):
             total += np.bincount(_counter_of(np.concatenate(sets)), minlength=COUNTERS)
     if total.any():
@@ -89,7 +90,7 @@ def _describe(counts: Broadcast, percent: int) -> Callable[[Batches], Batches]:
     """Size, identity, count vector and rarest shingles of every document's set."""
     def describe(batches: Batches) -> Batches:
         table = counts.value
-        for batch in batches:
+        for batch in batch_by_batch(batches):
             row = 0
             for sets in _sets(batch.column(1)):
                 rare = []
@@ -110,7 +111,7 @@ def _describe(counts: Broadcast, percent: int) -> Callable[[Batches], Batches]:
 def _only_sets(groups: bool) -> Callable[[Batches], Batches]:
     """Every document's set: whole hashes, or only the groups that their first 16 bits name."""
     def only_sets(batches: Batches) -> Batches:
-        for batch in batches:
+        for batch in batch_by_batch(batches):
             row = 0
             for sets in _sets(batch.column(1)):
                 sent = [(s >> np.uint64(48)).astype(np.uint16) for s in sets] if groups else sets
@@ -211,7 +212,7 @@ def _across(percent: int) -> Callable[[Batches], Batches]:
 
     def across(batches: Batches) -> Batches:
         waiting: list[pa.RecordBatch] = []
-        for batch in batches:
+        for batch in batch_by_batch(batches):
             if not len(batch):
                 continue
             waiting.append(batch)

@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landfall.llm.memory import batch_by_batch
 from landfall.llm.tokens import word_tokenizer
 from landfall.sources.scratch import materialize
 
@@ -73,7 +74,7 @@ def _cut(path: str, max_tokens: int) -> Callable[[Iterator[pa.RecordBatch]], Ite
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = word_tokenizer(path).encode
-        for batch in batches:
+        for batch in batch_by_batch(batches):
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 ids = encode(text.as_py() or "") + end

@@ -21,6 +21,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landfall.llm.memory import batch_by_batch
 from landfall.llm.samples import fold, labelled_texts
 
 CHUNK = 512  # bytes
@@ -139,7 +140,7 @@ def quality_score(network: ByteNetwork, text: Column) -> Column:
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
+        for texts in batch_by_batch(batches):
             yield pd.Series(np.concatenate([network.score(texts.iloc[i:i + 64]) for i in range(0, len(texts), 64)]
                                            or [np.zeros(0)]))
 
