@@ -31,6 +31,7 @@ from landfall.plans.staging import (
     CUSTOMER_LANDING,
     MART,
     RUN_DATE_SQL,
+    SALES_COLUMNS,
     SALES_HISTORY,
     SALES_LANDING,
     STAGED_SALES_SQL,
