@@ -1,15 +1,39 @@
-"""Memory of Python workers."""
+"""Memory that rows take on their way to Python workers and in them."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
+from pyspark.sql import SparkSession
+
+#: Rows in a batch of texts.  Spark's own 10,000 can be tens of megabytes, which executors keep outside the heap.
+BATCH_ROWS = 1000
+_BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 Batch = TypeVar("Batch")
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Jobs that are planned and run inside send Python workers at most ``BATCH_ROWS`` rows at once.
+
+    The session's own setting holds again afterwards; a smaller one is kept.
+    """
+    before = spark.conf.get(_BATCH_SETTING, None)
+    given = int(before or 0)
+    spark.conf.set(_BATCH_SETTING, str(min(given, BATCH_ROWS) if given > 0 else BATCH_ROWS))
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(_BATCH_SETTING)
+        else:
+            spark.conf.set(_BATCH_SETTING, before)
+
+
 def batch_by_batch(batches: Iterable[Batch]) -> Iterator[Batch]:
     """The batches as they come, giving the memory of each back to the system before the next.
 

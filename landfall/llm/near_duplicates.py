@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.llm.count_tree import GROUPS, count_vector, least_overlap, tree_join
-from landfall.llm.memory import batch_by_batch
+from landfall.llm.memory import batch_by_batch, small_batches
 from landfall.llm.rows import select_ids
 from landfall.llm.words import NOT_SPACE, mix, shingle_hashes, slices, word_hashes
 from landfall.operators.components import hang_on_smallest
@@ -249,6 +249,12 @@ def near_duplicates(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     rows each have a row.  Other columns are not read; an empty table gives an
     empty result.
     """
+    with small_batches(documents.sparkSession):
+        return _components(documents, percent)
+
+
+def _components(documents: DataFrame, percent: int) -> DataFrame:
+    """:func:`near_duplicates`; every step that needs Python is stored before this returns."""
     spark = documents.sparkSession
     documents = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     counts = spark.sparkContext.broadcast(rarity(documents.select("text")))

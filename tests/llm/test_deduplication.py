@@ -9,6 +9,7 @@ import numpy as np
 
 from landfall.llm.content_sort import exact_duplicates
 from landfall.llm.count_tree import count_vector, tree_join
+from landfall.llm.memory import small_batches
 from landfall.llm.near_duplicates import near_duplicates
 
 DOCUMENT = "doc_id long, text string, range int, id string"  # the last two clash with internal names
@@ -83,3 +84,11 @@ def test_exact_duplicates_keep_one_of_repeated_rows(spark):
     found = exact_duplicates(_rows(spark, [(5, "a b"), (5, "a b"), (None, "a b")])).collect()
     assert [r.kept for r in found].count(True) == 1 and {r.keep_id for r in found} == {5}
     assert exact_duplicates(_rows(spark, [])).count() == 0
+
+
+def test_near_duplicates_leave_the_batch_setting_as_it_was(spark):
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    with small_batches(spark):
+        assert int(spark.conf.get(key)) <= 1000
+    assert spark.conf.get(key) == before
