@@ -50,13 +50,15 @@ def fixed_hot_keys(fact: DataFrame, key: str, rows_per_task: int = DEFAULT_ROWS_
 
 
 def skew_safe_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner",
-                   rows_per_task: int = DEFAULT_ROWS_PER_TASK, seed: int = 17,
+                   rows_per_task: int = DEFAULT_ROWS_PER_TASK,
                    fraction: float = DEFAULT_SAMPLE, hot: DataFrame | None = None) -> DataFrame:
     """``fact`` joined to ``dim`` on ``key`` (``inner`` or ``left``), hot keys salted.
 
     The result has ``fact``'s columns, then ``dim``'s other columns.  Row
     multiplicity is that of the plain join: each fact row meets every dim
-    row of its key exactly once, whatever bucket it lands in.  ``hot`` may
+    row of its key exactly once, whatever bucket it lands in.  The bucket
+    comes from the row's contents, so a task that is run again, with its input
+    in another order, deals its rows out as before.  ``hot`` may
     pass a table from :func:`hot_keys` computed once for repeated joins of
     the same fact rows.
     """
@@ -68,7 +70,7 @@ def skew_safe_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner"
     salted_fact = (
         fact.join(hot, key, "left")
         .withColumn(_SALT, F.when(F.col(_BUCKETS).isNull(), F.lit(0))
-                    .otherwise(F.floor(F.rand(seed) * F.col(_BUCKETS)).cast("int")))
+                    .otherwise(F.pmod(F.xxhash64(*fact.columns), F.col(_BUCKETS)).cast("int")))
         .drop(_BUCKETS)
     )
     salted_dim = (
