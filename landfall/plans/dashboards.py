@@ -11,11 +11,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.functions.keys import city_key
-from landfall.operators.joins import enrich
 from landfall.operators.rows import distinct_rows
 from landfall.operators.views import preview
 from landfall.plans.customers import latest_records
-from landfall.plans.mart import join_mart
 from landfall.plans.staging import CUSTOMER_HISTORY, SALES_COLUMNS, SALES_HISTORY
 from landfall.sources.tables import Lake
 
@@ -44,15 +42,24 @@ def sales_daily_by_shop(spark, root: str) -> DataFrame:
     )
 
 
+def sales_per_id(lake: Lake) -> DataFrame:
+    """``id``, ``n_sales`` and ``amount`` (an exact decimal) of all stored sales with a customer id.
+
+    Summed before customers are joined: an id with very many sales is one row then.
+    """
+    return lake.table(SALES_HISTORY).where("id IS NOT NULL").groupBy("id").agg(
+        F.count(F.lit(1)).alias("n_sales"), F.sum(F.col("amount").cast("decimal(38,10)")).alias("amount"))
+
+
 def sales_by_gender_age_band(spark, root: str) -> DataFrame:
     """Mart rows and amount by normalised gender and ten-year age band."""
     lake = Lake(spark, root)
-    mart = join_mart(lake.table(SALES_HISTORY), lake.table(CUSTOMER_HISTORY), "inner")
+    mart = sales_per_id(lake).join(lake.table(CUSTOMER_HISTORY).select("id", "gender", "age"), "id")
     g = F.upper(F.trim(F.col("gender")))
     gender = F.when(g == "FEMALE", F.lit("F")).when(g == "MALE", F.lit("M")).otherwise(g)
     band = (F.floor(F.col("age") / F.lit(10)) * 10).cast("int")
     return mart.groupBy(gender.alias("gender_group"), band.alias("age_band")).agg(
-        F.count(F.lit(1)).cast("long").alias("n_rows"), F.sum("amount").alias("total_amount"))
+        F.sum("n_sales").alias("n_rows"), F.sum("amount").cast("double").alias("total_amount"))
 
 
 def buyer_totals(lake: Lake) -> DataFrame:
@@ -311,11 +318,10 @@ def sales_by_city(spark, root: str) -> DataFrame:
     """
     lake = Lake(spark, root)
     current = latest_records(lake).select("id", city_key("city").alias("city"))
-    joined = enrich(lake.table(SALES_HISTORY).select(*SALES_COLUMNS), current, "id", ["city"], "inner")
-    return joined.groupBy("city").agg(
-        F.count(F.lit(1)).cast("long").alias("n_sales"),
-        F.coalesce(money_sum("amount"), F.lit(0.0)).alias("total_amount"),
-        F.countDistinct("id").cast("long").alias("buyers"))
+    return sales_per_id(lake).join(current, "id").groupBy("city").agg(
+        F.sum("n_sales").alias("n_sales"),
+        F.coalesce(F.sum("amount").cast("double"), F.lit(0.0)).alias("total_amount"),
+        F.count(F.lit(1)).alias("buyers"))
 
 
 MONTHLY_SALES_BY_SHOP_SQL = f"""
