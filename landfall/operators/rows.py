@@ -129,16 +129,6 @@ def cast_like(df: DataFrame, like: DataFrame, keep: Sequence[str] = ()) -> DataF
     return df.select(*keep, *out)
 
 
-def null_safe_equal(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> Column:
-    """Column-wise ``<=>`` over ``columns``."""
-    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in columns])
-
-
-def plain_equal(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> Column:
-    """Column-wise ``=`` over ``columns``; a NULL on either side never matches."""
-    return reduce(lambda a, b: a & b, [left[c] == right[c] for c in columns])
-
-
 def holds_null(columns: Sequence[str]) -> Column:
     """True when any of ``columns`` is NULL."""
     return reduce(lambda a, b: a | b, [F.col(f"`{c}`").isNull() for c in columns])
