@@ -109,14 +109,19 @@ class ByteNetwork:
 
 
 def train(rows: list[tuple[str, int]], steps: int = 600, batch: int = 24, rate: float = 0.01,
-          seed: int = 5) -> ByteNetwork:
-    """Fit the network to (text, label 0 or 1) rows with Adam; without both labels it is left untrained."""
+          seed: int = 5, share: float | None = None) -> ByteNetwork:
+    """Fit the network to (text, label 0 or 1) rows with Adam; without both labels it is left untrained.
+
+    ``share`` is how much of the population has label 1, where ``rows`` are a
+    sample with other shares; by default it is that of ``rows``.
+    """
     rng = np.random.default_rng(seed)
     network = ByteNetwork.start(rng)
     by_label = [[chunks(t) for t, y in rows if y == label] for label in (0, 1)]
     if not all(by_label):
         return network
-    share = len(by_label[1]) / len(rows)
+    if share is None:
+        share = len(by_label[1]) / len(rows)
     first, second = ([np.zeros_like(getattr(network, f.name)) for f in fields(network)] for _ in range(2))
     for step in range(1, steps + 1):
         labels = np.arange(batch) % 2
@@ -150,11 +155,15 @@ def quality_score(network: ByteNetwork, text: Column) -> Column:
 def train_on(documents: DataFrame, labels: DataFrame, held_out_folds: int = 5) -> ByteNetwork:
     """A network trained on the labelled documents outside the held-out fold (fold 0).
 
-    At most :data:`TRAINING_ROWS` rows of each label are used.
+    At most :data:`TRAINING_ROWS` rows of each label are used to fit it.  How
+    common each label is comes from all of them, so that a score means the same
+    for a table of any size.
     """
     training = labels.where(fold(F.col("doc_id"), held_out_folds) != 0) \
         .select("doc_id", F.col("quality").cast("int").alias("label"))
-    return train(labelled_texts(documents, training, "doc_id", TRAINING_ROWS))
+    rows = dict(training.dropna().groupBy("label").count().collect())
+    share = rows[1] / (rows[0] + rows[1]) if rows.get(0) and rows.get(1) else None
+    return train(labelled_texts(documents, training, "doc_id", TRAINING_ROWS), share=share)
 
 
 def document_quality(spark: SparkSession, root: str, threshold: float = 0.3) -> DataFrame:

@@ -6,10 +6,10 @@ import re
 import numpy as np
 import pytest
 
-from landfall.llm import decontamination
+from landfall.llm import decontamination, quality
 from landfall.llm.decontamination import contamination
 from landfall.llm.language import CompressionClassifier, dictionaries
-from landfall.llm.quality import chunks, train
+from landfall.llm.quality import chunks, train, train_on
 from landfall.llm.url_rules import CRAWL_RULES, judge_urls, rule_table
 
 
@@ -77,6 +77,18 @@ def test_quality_network_learns_held_out_texts():
     assert ((odd >= 0) & (odd <= 1)).all() and len(network.score([])) == 0
 
 
+def test_quality_counts_labels_beyond_the_training_sample(spark, monkeypatch):
+    monkeypatch.setattr(quality, "TRAINING_ROWS", 10)
+    texts = spark.range(400).selectExpr("id AS doc_id", "concat('text ', id) AS text")
+    labels = texts.selectExpr("doc_id", "int(doc_id % 8 != 0) AS quality")
+    ones, zeros = (labels.where(f"crc32(string(doc_id)) % 5 != 0 AND quality = {q}").count() for q in (1, 0))
+    sampled = quality.labelled_texts(texts, labels.where("crc32(string(doc_id)) % 5 != 0")
+                                     .withColumnRenamed("quality", "label"), "doc_id", 10)
+    assert len(sampled) == 20
+    correction = train_on(texts, labels).intercept - train(sampled).intercept  # the sample alone has both labels equally
+    assert correction == pytest.approx(np.log(ones / zeros), abs=1e-4)
+
+
 def test_chunks_cover_the_whole_text():
     text = "".join(chr(97 + i * 7 % 26) for i in range(5000))
     cut = chunks(text)
