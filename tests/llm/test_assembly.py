@@ -89,7 +89,28 @@ def test_replies_are_linked_by_their_quotes(spark):
         (1, 6, None, None), (None, 1, "x", "y"),
     ]
     found = link_replies(spark.createDataFrame(messages, "thread long, place long, role string, text string")).collect()
+    assert len(found) == len(messages)
     assert {(r.thread, r.place): (r.parent, r.root, r.depth, r.text) for r in found} == {
         (1, 0): (None, 0, 0, "Shall we meet?\nMonday?"), (1, 1): (0, 0, 1, "Yes."), (1, 2): (1, 0, 2, "Fine."),
         (1, 3): (1, 0, 2, "Hello?"), (1, 4): (None, 4, 0, "No."), (1, 5): (None, 5, 0, "Later text"),
-        (1, 6): (None, 6, 0, ""), (2, 0): (None, 0, 0, "")}
+        (1, 6): (None, 6, 0, ""), (2, 0): (None, 0, 0, ""), (None, 1): (None, 1, 0, "y")}
+
+
+def test_messages_that_share_a_place_or_have_none_all_stay(spark):
+    # Made-up mail; two people write at the same place, and some rows have lost their thread or place.
+    messages = [
+        (1, 0, "ann", "Tea?"), (1, 0, "bob", "Coffee?"), (1, 1, "cat", "> Tea?\nYes."), (1, 1, "dan", "> Coffee?\nNo."),
+        (1, 1, "dan", "> Coffee?\nNo."), (1, 2, "ann", "> Yes.\nGood."), (1, None, "eve", "> Tea?\nLate."),
+        (1, None, "eve", "Tea?"), (None, 3, "eve", "> Tea?\nLost."), (None, 3, "eve", "> Tea?\nLost."),
+    ]
+    found = link_replies(spark.createDataFrame(messages, "thread long, place long, role string, text string")).collect()
+    placed = [r for r in found if r.thread is not None and r.place is not None]
+    assert sorted((r.place, r.number, r.text, r.parent, r.parent_number, r.root, r.root_number, r.depth) for r in placed
+                  if r.place) == [
+        (1, 0, "No.", 0, 0, 0, 0, 1), (1, 1, "No.", 0, 0, 0, 0, 1), (1, 2, "Yes.", 0, 1, 0, 1, 1), (2, 0, "Good.", 1, 2, 0, 1, 2)]
+    assert sorted((r.number, r.text, r.parent, r.root_number) for r in placed if not r.place) == [
+        (0, "Coffee?", None, 0), (1, "Tea?", None, 1)]
+    alone = [r for r in found if r not in placed]
+    assert sorted(r.text for r in alone) == ["Late.", "Lost.", "Lost.", "Tea?"]
+    assert all((r.parent, r.root, r.root_number, r.depth) == (None, r.place, r.number, 0) for r in alone)
+    assert len({r.number for r in alone}) == 4
