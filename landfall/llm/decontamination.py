@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from landfall.llm.memory import batch_by_batch
 from landfall.llm.words import LETTERS_AND_DIGITS, shingle_hashes, slices, word_hashes
+from landfall.sources.scratch import materialize
 
 WINDOW = 10  # words
 SHINGLE = 3  # words
@@ -146,6 +147,7 @@ def _finder(shared: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
                     items[text].update(windows.items[window])
                 local = hit - bounds[np.searchsorted(bounds, hit, "right") - 1]
                 yield pa.record_batch({
+                    "row": batch.column(2).slice(row, end - row),
                     "doc_id": batch.column(0).slice(row, end - row), "n_words": pa.array(np.diff(bounds)),
                     "hit": pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(local, pa.int64())),
                     "items": pa.array([sorted(i) for i in items], pa.list_(pa.string()))})
@@ -153,10 +155,8 @@ def _finder(shared: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
     return find
 
 
-def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[str | None, str | None]]]:
-    """Items in blocks of about :data:`BLOCK_BYTES` of text."""
-    size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = 1 + size // BLOCK_BYTES
+def _blocks(benchmark: DataFrame, blocks: int) -> Iterator[list[tuple[str | None, str | None]]]:
+    """Items in that many blocks of similar size."""
     dealt = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string")).distinct()
     for i in range(blocks):
         yield [tuple(r) for r in dealt.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == i).collect()]
@@ -168,14 +168,17 @@ def contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``hit`` has the positions of the words inside any occurrence of a benchmark
     window, ``items`` the sorted identifiers, as strings, of the items with such
     a window.  Null and empty texts have no words, as documents and as items.
-    Repeated items count once.  Repeated documents each have a row where the
-    benchmark fits one block, and one common row where it does not.  Other
+    Repeated items count once.  Repeated documents each have a row.  Other
     columns are not read; empty tables on either side give no hits.
     """
     spark = documents.sparkSession
-    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    blocks = 1 + (benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES
+    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"),
+                             F.monotonically_increasing_id().alias("row"))
+    if blocks > 1:  # the findings of all passes are brought together by row, so its number must not change
+        texts = materialize(texts)
     found = []
-    for items in _blocks(benchmark):
+    for items in _blocks(benchmark, blocks):
         windows = item_windows(items)
         keys = spark.sparkContext.broadcast(windows.keys)
         counts = {size: np.zeros(len(k), np.int64) for size, k in windows.keys.items()}
@@ -184,14 +187,14 @@ def contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
             for size, at, n in counted.groupBy("size", "at").agg(F.sum("n")).collect():
                 counts[size][at] = n
         ready = spark.sparkContext.broadcast(choose_rarest(windows, counts))
-        found.append(texts.mapInArrow(_finder(ready), "doc_id long, n_words long, hit array<long>, items array<string>"))
+        found.append(texts.mapInArrow(_finder(ready), "row long, doc_id long, n_words long, hit array<long>, items array<string>"))
     if len(found) == 1:
-        return found[0]
+        return found[0].drop("row")
     every = found[0]
     for more in found[1:]:
         every = every.unionAll(more)
     merged = lambda c: F.array_sort(F.array_distinct(F.flatten(F.collect_list(c)))).alias(c)
-    return every.groupBy("doc_id", "n_words").agg(merged("hit"), merged("items"))
+    return every.groupBy("row", "doc_id", "n_words").agg(merged("hit"), merged("items")).drop("row")
 
 
 def document_contamination(spark: SparkSession, root: str) -> DataFrame:

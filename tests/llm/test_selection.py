@@ -40,6 +40,16 @@ def test_contamination_equals_brute_force(spark, monkeypatch, block):
     assert {r[0]: tuple(r)[1:] for r in found} == {i: _hits(t, items) for i, t in documents}
 
 
+@pytest.mark.parametrize("block", [1 << 24, 4])
+def test_contamination_has_a_row_for_every_document(spark, monkeypatch, block):
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", block)
+    documents = [(1, "red x"), (1, "y blue"), (1, "y blue"), (None, "red z"), (None, "z z")]
+    found = contamination(spark.createDataFrame(documents, "doc_id long, text string"),
+                          spark.createDataFrame([(1, "red"), (2, "blue")], "item_id long, text string")).collect()
+    assert sorted(map(str, map(tuple, found))) == sorted(map(str, [
+        (1, 2, [0], ["1"]), (1, 2, [1], ["2"]), (1, 2, [1], ["2"]), (None, 2, [0], ["1"]), (None, 2, [], [])]))
+
+
 def test_contamination_without_items(spark):
     documents = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     empty = spark.createDataFrame([], "item_id long, text string")
