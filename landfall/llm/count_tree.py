@@ -15,6 +15,8 @@ from __future__ import annotations
 import numpy as np
 
 GROUPS = 128
+#: Largest count that is stored; it stands for any count from there on.
+FULL = 65535
 #: Children of a node.
 FANOUT = 16
 #: Pairs of nodes whose children are paired at once: this bounds the memory of a search.
@@ -25,7 +27,13 @@ BLOCK = 1 << 14
 
 def count_vector(tokens: np.ndarray) -> np.ndarray:
     """Group counts of distinct 64-bit token hashes."""
-    return np.minimum(np.bincount((tokens >> np.uint64(57)).astype(np.int64), minlength=GROUPS), 65535).astype(np.uint16)
+    return np.minimum(np.bincount((tokens >> np.uint64(57)).astype(np.int64), minlength=GROUPS), FULL).astype(np.uint16)
+
+
+def most_common(p: np.ndarray, q: np.ndarray) -> np.ndarray:
+    """Most tokens that the sets of each two count vectors can share; without limit where both are full in a group."""
+    least = np.minimum(p, q)
+    return np.where((least == FULL).any(axis=1), np.iinfo(np.int64).max, least.sum(axis=1, dtype=np.int64))
 
 
 def least_overlap(a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
@@ -43,7 +51,7 @@ def may_match(points: np.ndarray, low: np.ndarray, high: np.ndarray, a: np.ndarr
     fits = (100 * high[a] >= percent * low[b]) & (100 * high[b] >= percent * low[a])
     for i in range(0, len(a), BLOCK):
         part = slice(i, i + BLOCK)
-        bound = np.minimum(points[a[part]], points[b[part]]).sum(axis=1, dtype=np.int64)
+        bound = most_common(points[a[part]], points[b[part]])
         fits[part] &= bound >= least_overlap(low[a[part]], low[b[part]], percent)
     return fits
 

@@ -29,7 +29,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.llm.count_tree import GROUPS, count_vector, least_overlap, tree_join
+from landfall.llm.count_tree import GROUPS, count_vector, least_overlap, most_common, tree_join
 from landfall.llm.memory import batch_by_batch, small_batches
 from landfall.llm.rows import select_ids
 from landfall.llm.words import NOT_SPACE, mix, shingle_hashes, slices, word_hashes
@@ -139,7 +139,7 @@ def _bounded(percent: int) -> Callable[[pd.Series, pd.Series, pd.Series, pd.Seri
     def bound(p: pd.Series, q: pd.Series, m: pd.Series, n: pd.Series) -> pd.Series:
         if not len(p):
             return pd.Series(dtype=float)
-        most = np.minimum(_points(pa.array(p)), _points(pa.array(q))).sum(axis=1, dtype=np.int64)
+        most = most_common(_points(pa.array(p)), _points(pa.array(q)))
         return pd.Series(most / least_overlap(m.to_numpy(), n.to_numpy(), percent))
 
     return F.pandas_udf(bound, "double")

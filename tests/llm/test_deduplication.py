@@ -8,7 +8,7 @@ from itertools import combinations
 import numpy as np
 
 from landfall.llm.content_sort import exact_duplicates
-from landfall.llm.count_tree import count_vector, tree_join
+from landfall.llm.count_tree import GROUPS, count_vector, tree_join
 from landfall.llm.memory import small_batches
 from landfall.llm.near_duplicates import near_duplicates
 
@@ -70,6 +70,11 @@ def test_tree_finds_every_similar_pair():
     assert similar and similar <= found
 
 
+def test_tree_keeps_pairs_of_sets_too_large_to_count():
+    points, sizes = np.full((2, GROUPS), 65535, np.uint16), np.array([20_000_000, 20_000_000])
+    assert len(tree_join(points, sizes, np.array([0, 1]), 80)[0])
+
+
 def test_exact_duplicates_across_ranges(spark):
     texts = _texts() + [(i, "one  text\tfor a third") for i in range(1000, 1080)]
     groups = {}
