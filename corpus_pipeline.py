@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences.
 
-Each stage takes the documents that the stage before it kept.  All stages but
-the last return documents with the columns they came with.
+Each stage takes the documents that the stage before it kept.  The first one
+gives every row a key, ``row_key``, that is stored with it; the next ones decide
+by that key, since identifiers can be missing or repeated.  All stages but the
+last return documents with the columns they came with.
 """
 
 from __future__ import annotations
@@ -19,37 +21,44 @@ MIN_QUALITY = 0.3
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the classifier, trained on the labelled ones among them, does not reject."""
     network = quality.train_on(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return docs.where(quality.quality_score(network, F.col("text")) >= MIN_QUALITY)
+    good = docs.where(quality.quality_score(network, F.col("text")) >= MIN_QUALITY)
+    return good.withColumn("row_key", F.monotonically_increasing_id())
 
 
-def _without(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    """``docs`` without the identifiers that ``decisions`` (``doc_id, stays``) keeps no row of.
+def _keyed(docs: DataFrame) -> DataFrame:
+    """The texts with their rows' keys as identifiers."""
+    return docs.select(F.col("row_key").alias("doc_id"), "text")
 
-    Identical rows with one identifier become one row.
-    """
-    by_id = materialize(decisions.groupBy("doc_id").agg(F.max("stays").alias("stays"), F.count(F.lit(1)).alias("rows")))
-    left = select_ids(docs, by_id.where("NOT stays").select("doc_id"), "doc_id", keep=False)
-    repeated = by_id.where("stays AND rows > 1").select("doc_id")
-    if repeated.isEmpty():
-        return left
-    return select_ids(left, repeated, "doc_id", keep=False).unionAll(select_ids(left, repeated, "doc_id").distinct())
+
+def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose keys are in ``rejected``."""
+    return select_ids(docs, materialize(rejected), "row_key", keep=False)
+
+
+def _one_of_each(docs: DataFrame, groups: DataFrame) -> DataFrame:
+    """Of each group of rows (``row_key, group``) the one with the smallest identifier; one without only if none has any."""
+    named = materialize(groups.join(docs.select("row_key", "doc_id"), "row_key"))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("first")
+    kept = named.groupBy("group").agg(first).select("first.row_key")
+    return _without(docs, named.select("row_key").join(kept, "row_key", "left_anti"))
 
 
 def one_of_each_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents with equal texts, the one with the smallest identifier."""
-    return _without(docs, content_sort.exact_duplicates(docs).select("doc_id", F.col("kept").alias("stays")))
+    found = content_sort.exact_duplicates(_keyed(docs))
+    return _one_of_each(docs, found.where("group_size > 1").select(F.col("doc_id").alias("row_key"), F.col("keep_id").alias("group")))
 
 
 def one_of_each_component(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents linked as near duplicates, the one with the smallest identifier."""
-    found = near_duplicates.near_duplicates(docs)
-    return _without(docs, found.select("doc_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("stays")))
+    found = near_duplicates.near_duplicates(_keyed(docs))
+    return _one_of_each(docs, found.select(F.col("doc_id").alias("row_key"), F.col("component_id").alias("group")))
 
 
 def free_of_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no window of a benchmark item."""
-    found = decontamination.contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return _without(docs, found.select("doc_id", (F.size("hit") == 0).alias("stays")))
+    found = decontamination.contamination(_keyed(docs), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return _without(docs, found.where(F.size("hit") > 0).select(F.col("doc_id").alias("row_key")))
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
