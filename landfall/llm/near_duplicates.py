@@ -7,9 +7,12 @@ similarity of 0.8 or more, and linked documents form a component.
 2. Similar sets share one of their rarest shingles.  Every set takes part in the
    lists of its rarest fifth of shingles; rarity comes from counts over all
    documents.  Shingles whose lists are equal give one list.
-3. Each set is compared with one other set of its lists, the first one of the
-   list that suits it best, and classes so linked form preliminary components.
-   A large family of copies falls into place here with one comparison each.
+3. Each set is compared with one other set, the leader of the list that suits it
+   best.  A list is led by the member that shares its rare shingles most: copies
+   are close to their original, but not always to each other, and an original
+   shares nearly all it has.  Sets that stay alone get new leaders from among
+   themselves until nothing more is linked.  A large family of copies so falls
+   into place with few comparisons each, whatever its identifiers.
 4. What is left are pairs of different components in one list.  They are found
    by an R-tree of count vectors (:mod:`landfall.llm.count_tree`) joined with
    itself, which skips pairs within a component, and pairs whose counts rule
@@ -21,6 +24,7 @@ similarity of 0.8 or more, and linked documents form a component.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -43,8 +47,8 @@ COUNTERS = 1 << 16
 COUNTER_ROWS = 64  # rows in which a task hands on its counters
 #: Members of a list joined in one task; longer lists are joined in pairs of blocks.
 LIST_BLOCK = 8192
-#: Sets of one family compared in one task, and of one tile on average.
-TILE_SETS = 300
+#: Bytes of sets compared in one tile, on average.
+TILE_BYTES = 4 << 20
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -160,8 +164,8 @@ def _compare(percent: int, groups: bool) -> Callable[[pd.DataFrame, pd.DataFrame
     return compare
 
 
-def _verified(pairs: DataFrame, documents: DataFrame, percent: int, groups: bool = False) -> DataFrame:
-    """The pairs ``a, b`` whose whole sets are similar.
+def _verified(pairs: DataFrame, documents: DataFrame, sizes: DataFrame, percent: int, groups: bool = False) -> DataFrame:
+    """The pairs ``a, b`` whose whole sets are similar; ``sizes`` has the ``size`` of each set ``id``.
 
     With ``groups`` the count vectors of 65,536 groups are compared instead: a
     quarter of the bytes, and no similar pair is lost.
@@ -173,14 +177,15 @@ def _verified(pairs: DataFrame, documents: DataFrame, percent: int, groups: bool
     pairs = materialize(pairs)
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     hung = hang_on_smallest(pairs)
+    token_bytes = 2 if groups else 8
     family = wanted.join(hung.withColumnRenamed("a", "doc_id"), "doc_id", "left") \
-        .select("doc_id", F.coalesce("b", "doc_id").alias("family"))
-    size = family.groupBy("family").agg(F.count(F.lit(1)).alias("n"))
-    tile_sets = 4 * TILE_SETS if groups else TILE_SETS
-    chunks = F.ceil(F.col("n") / tile_sets)
-    member = materialize(family.join(size, "family").select(
-        "doc_id", "family", F.pmod(F.xxhash64("doc_id"), chunks).alias("chunk")))
-    tiles = 1 + member.count() // tile_sets
+        .join(sizes.select(F.col("id").alias("doc_id"), (F.col("size") * token_bytes).alias("bytes")), "doc_id") \
+        .select("doc_id", "bytes", F.coalesce("b", "doc_id").alias("family"))
+    whole = family.groupBy("family").agg(F.sum("bytes").alias("whole"))
+    chunks = F.ceil(F.col("whole") / TILE_BYTES)
+    member = materialize(family.join(whole, "family").select(
+        "doc_id", "bytes", "family", F.pmod(F.xxhash64("doc_id"), chunks).alias("chunk")))
+    tiles = 1 + (member.agg(F.sum("bytes")).first()[0] or 0) // TILE_BYTES
     placed = materialize(
         pairs.join(member.select(F.col("doc_id").alias("a"), "family", F.col("chunk").alias("p")), "a")
         .join(member.select(F.col("doc_id").alias("b"), F.col("chunk").alias("q")), "b")
@@ -240,6 +245,27 @@ def _lists(classes: DataFrame) -> DataFrame:
     return materialize(postings.join(once, "token").select(F.col("token").alias("list"), "id", "members"))
 
 
+def _led_links(lists: DataFrame, points: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
+    """Links ``a, b`` of similar sets, found by comparing every set with one leader at a time."""
+    shared = lists.groupBy("id").agg(F.sum("members").alias("shared"))
+    alone = materialize(lists.join(shared, "id").select("list", "id", "shared"))
+    links, bound = [], _bounded(percent)
+    while not links or not links[-1].isEmpty():
+        leader = alone.groupBy("list").agg(F.max(F.struct("shared", -F.col("id"))).alias("most"))
+        led = alone.join(leader.select("list", (-F.col("most.col2")).alias("b")), "list").where("id != b") \
+            .select(F.col("id").alias("a"), "b").distinct() \
+            .join(points.select(F.col("id").alias("a"), F.col("size").alias("m"), F.col("point").alias("p")), "a") \
+            .join(points.select(F.col("id").alias("b"), F.col("size").alias("n"), F.col("point").alias("q")), "b") \
+            .where(F.least("m", "n") * 100 >= F.greatest("m", "n") * percent) \
+            .select("a", "b", bound("p", "q", "m", "n").alias("share")).where("share >= 1")
+        chosen = led.groupBy("a").agg(F.max(F.struct("share", -F.col("b"))).alias("best")) \
+            .select("a", (-F.col("best.col2")).alias("b"))
+        links.append(materialize(_verified(chosen, documents, points, percent)))
+        linked = links[-1].select(F.explode(F.array("a", "b")).alias("id")).distinct()
+        alone = materialize(alone.join(linked, "id", "left_anti"))
+    return reduce(DataFrame.unionAll, links)
+
+
 def near_duplicates(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles`` and ``component_id``.
 
@@ -266,17 +292,7 @@ def _components(documents: DataFrame, percent: int) -> DataFrame:
     lists = _lists(classes)
     points = classes.select("id", "size", "point")
 
-    # One comparison for each set: with the first member of the list that suits it best.
-    first = lists.groupBy("list").agg(F.min("id").alias("b"))
-    led = lists.join(first, "list").where("id != b").select(F.col("id").alias("a"), "b").distinct()
-    bound = _bounded(percent)
-    led = led.join(points.select(F.col("id").alias("a"), F.col("size").alias("m"), F.col("point").alias("p")), "a") \
-        .join(points.select(F.col("id").alias("b"), F.col("size").alias("n"), F.col("point").alias("q")), "b") \
-        .where(F.least("m", "n") * 100 >= F.greatest("m", "n") * percent) \
-        .select("a", "b", bound("p", "q", "m", "n").alias("share")).where("share >= 1")
-    chosen = led.groupBy("a").agg(F.max(F.struct("share", -F.col("b"))).alias("best")) \
-        .select("a", (-F.col("best.col2")).alias("b"))
-    links = materialize(_verified(chosen, documents, percent))
+    links = materialize(_led_links(lists, points, documents, percent))
     hung = hang_on_smallest(links)
 
     # All pairs of different components that share a list.
@@ -291,8 +307,8 @@ def _components(documents: DataFrame, percent: int) -> DataFrame:
     across = placed.repartition("list", "low", "high").sortWithinPartitions("list", "low", "high") \
         .select("list", "low", "high", "id", "size", "component", "block", "point") \
         .mapInArrow(_across(percent), "a long, b long").distinct()
-    close = _verified(across, documents, percent, groups=True)
-    hung = hang_on_smallest(hung.unionAll(_verified(close, documents, percent)))
+    close = _verified(across, documents, points, percent, groups=True)
+    hung = hang_on_smallest(hung.unionAll(_verified(close, documents, points, percent)))
 
     members = classes.select("same", "size", "id").join(hung.withColumnRenamed("a", "id"), "id", "left") \
         .select("same", "size", F.coalesce("b", "id").alias("component_id"))

@@ -7,6 +7,7 @@ from itertools import combinations
 
 import numpy as np
 
+from landfall.llm import near_duplicates as near_duplicates_module
 from landfall.llm.content_sort import exact_duplicates
 from landfall.llm.count_tree import GROUPS, count_vector, tree_join
 from landfall.llm.memory import small_batches
@@ -97,3 +98,24 @@ def test_near_duplicates_leave_the_batch_setting_as_it_was(spark):
     with small_batches(spark):
         assert int(spark.conf.get(key)) <= 1000
     assert spark.conf.get(key) == before
+
+
+def test_families_need_few_pairs_whatever_their_identifiers(spark, monkeypatch):
+    """Copies are close to the original, which comes last, but mostly not to each other."""
+    rng, compared, verified = random.Random(1), [], near_duplicates_module._verified
+
+    def counted(pairs, *others, **settings):
+        compared.append(pairs.count())
+        return verified(pairs, *others, **settings)
+
+    monkeypatch.setattr(near_duplicates_module, "_verified", counted)
+    texts = []
+    for family in range(4):
+        words = [f"f{family}w{i}" for i in range(200)]
+        for copy in range(50):
+            changed = {rng.randrange(200): f"e{copy}" for _ in range(4)}
+            texts.append(" ".join(changed.get(i, w) for i, w in enumerate(words)))
+        texts.append(" ".join(words))
+    found = near_duplicates(_rows(spark, list(enumerate(texts)))).collect()
+    assert {r.component_id for r in found} == {0, 51, 102, 153}
+    assert sum(compared) < 2 * len(texts)
