@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from typing import TypeVar
@@ -15,6 +16,9 @@ _BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 Batch = TypeVar("Batch")
 
+#: Gives what the C library keeps of freed memory back to the system; only some libraries have it.
+_trim = getattr(ctypes.CDLL(None), "malloc_trim", lambda _: None)
+
 
 @contextmanager
 def small_batches(spark: SparkSession) -> Iterator[None]:
@@ -37,10 +41,11 @@ def small_batches(spark: SparkSession) -> Iterator[None]:
 def batch_by_batch(batches: Iterable[Batch]) -> Iterator[Batch]:
     """The batches as they come, giving the memory of each back to the system before the next.
 
-    Workers stay alive between tasks; what Arrow keeps for reuse would count
-    against the executor all that time.
+    Workers stay alive between tasks; what Arrow and the C library keep for reuse
+    would count against the executor all that time.
     """
     for batch in batches:
         yield batch
         del batch
         pa.default_memory_pool().release_unused()
+        _trim(0)
