@@ -7,8 +7,6 @@ Everything else is built-in string functions.
 
 from __future__ import annotations
 
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,11 +14,6 @@ from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 
-def _strip_marks(text: str) -> str:
-    decomposed = unicodedata.normalize("NFD", text)
-    return "".join(ch for ch in decomposed if not unicodedata.combining(ch))
-
-
 def _accent_stripper():
     # Built in a closure so the function ships to executors by value and needs
     # nothing but the standard library there.

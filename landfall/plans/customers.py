@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.functions.keys import city_key, email_key, name_key, phone_key
+from landfall.functions.keys import email_key, name_key, phone_key
 from landfall.operators.components import connected_components
 from landfall.operators.joins import skew_safe_join
 from landfall.operators.rows import ROW, pack, row_fields
@@ -176,7 +176,7 @@ def near_duplicate_customers(spark, root: str) -> DataFrame:
                        & F.col("city").isNotNull()).distinct()
     # Keys are computed once per distinct (id, name, city); the accent step runs in Python.
     keyed = rows.select("id", name_key("customername").alias("name_key"),
-                        city_key("city").alias("city_key")).distinct()
+                        name_key("city").alias("city_key")).distinct()
     a = keyed.alias("a")
     b = keyed.alias("b")
     pairs = a.join(b, (F.col("a.name_key") == F.col("b.name_key"))
@@ -244,7 +244,7 @@ WITH rows AS (
   SELECT id, customername, city FROM customer_history
   UNION ALL SELECT id, customername, city FROM customer_landing),
 k AS (SELECT DISTINCT id, trim(regexp_replace(lower(strip_accents(customername)), '\s+', ' ', 'g')) AS name_key,
-             lower(trim(city)) AS city_key
+             trim(regexp_replace(lower(strip_accents(city)), '\s+', ' ', 'g')) AS city_key
       FROM rows WHERE id IS NOT NULL AND customername IS NOT NULL AND city IS NOT NULL)
 SELECT a.id AS id_a, b.id AS id_b, a.name_key, a.city_key
 FROM k a JOIN k b ON a.name_key = b.name_key AND a.city_key = b.city_key AND a.id < b.id"""

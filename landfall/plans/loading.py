@@ -73,13 +73,12 @@ def history_of(lake: Lake, dataset: Dataset, like: DataFrame) -> DataFrame:
     return lake.table(dataset.history, like=like)
 
 
-def new_rows(lake: Lake, dataset: Dataset, run_date, null_safe: bool = True) -> DataFrame:
-    """Distinct staged rows of ``run_date`` that the history does not hold.
+def unstored_rows(lake: Lake, dataset: Dataset, batch: DataFrame, null_safe: bool = True) -> DataFrame:
+    """Distinct rows of a staged ``batch`` that the dataset's history does not hold.
 
     The batch is aligned to the history's column names and types first;
     missing or extra columns, and casts that would change a value, fail.
     """
-    batch = dataset.day(lake, run_date)
     history = history_of(lake, dataset, batch)
     order = batch.columns
     batch = cast_like(batch, history)
@@ -87,6 +86,11 @@ def new_rows(lake: Lake, dataset: Dataset, run_date, null_safe: bool = True) ->
     return rows.select(*order)
 
 
+def new_rows(lake: Lake, dataset: Dataset, run_date, null_safe: bool = True) -> DataFrame:
+    """Distinct staged rows of ``run_date`` that the history does not hold."""
+    return unstored_rows(lake, dataset, dataset.day(lake, run_date), null_safe)
+
+
 def append_new_rows(lake: Lake, dataset: Dataset, run_date, null_safe: bool = True) -> DataFrame:
     """Compute the day's new rows and, on a writable lake, append them.
 

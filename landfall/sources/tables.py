@@ -56,10 +56,15 @@ class Lake:
         try:
             return self.spark.read.format(self.fmt).load(self.table_path(name))
         except AnalysisException as err:
-            if like is None or not _is_missing_path(err):
+            if like is None or not is_missing_path(err):
                 raise
             return self.spark.createDataFrame([], like.schema)
 
+    def holds(self, name: str) -> bool:
+        """Whether the warehouse has the table, with or without rows."""
+        self._finish_replacement(name)
+        return HadoopFiles(self.spark).exists(self.table_path(name))
+
     # writes ----------------------------------------------------------------
     def _require_writable(self) -> None:
         if not self.writable:
@@ -132,7 +137,7 @@ class Lake:
         return previous
 
 
-def _is_missing_path(err: AnalysisException) -> bool:
+def is_missing_path(err: AnalysisException) -> bool:
     condition = getattr(err, "getCondition", None) or getattr(err, "getErrorClass", None)
     name = condition() if callable(condition) else None
     return name == "PATH_NOT_FOUND" or "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err)

@@ -64,3 +64,13 @@ def test_contact_keys(spark):
     assert got[0][0] == "ann@example.com" and got[0][1] == "5550102030"
     assert got[1][0] is None and got[1][1] is None
     assert got[2][0] is None and got[2][1] is None
+
+
+def test_near_duplicate_customers_ignore_accents_and_spacing_of_cities(spark, scratch):
+    """Made-up customers."""
+    from landfall.plans.customers import near_duplicate_customers
+
+    rows = [(1, "Ana  Reis", "São  Paulo"), (2, " ana reis", "sao paulo "), (3, "Ana Reis", "Porto"), (4, None, "Porto")]
+    for name in ("customer_history", "customer_landing"):
+        spark.createDataFrame(rows, "id long, customername string, city string").write.parquet(f"{scratch}/{name}.parquet")
+    assert [tuple(r) for r in near_duplicate_customers(spark, scratch).collect()] == [(1, 2, "ana reis", "sao paulo")]
