@@ -2,21 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-def run_sql(spark: SparkSession, text: str, **views: DataFrame) -> DataFrame:
-    """Register each DataFrame as a temporary view under its keyword and run ``text``.
+def run_sql(spark: SparkSession, text: str, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The result of a query that uses each of ``tables`` under its name.
 
-    The views live in the session, as with ``createOrReplaceTempView``; the
-    query is planned by Catalyst like any DataFrame.
+    The names are known to this query only: views of the same names in the session
+    stay as they are, and nothing is left behind.  The query may have ``WITH``
+    clauses of its own.
     """
-    for name, df in views.items():
-        df.createOrReplaceTempView(name)
-    return spark.sql(text)
+    views = {name: f"query_{uuid.uuid4().hex}" for name in tables}
+    try:
+        for name, view in views.items():
+            tables[name].createTempView(view)
+        named = ", ".join(f"`{name.replace('`', '``')}` AS (SELECT * FROM {view})" for name, view in views.items())
+        query = text.strip().rstrip(";")
+        return spark.sql(f"WITH {named} (\n{query}\n)" if named else query)
+    finally:
+        for view in views.values():
+            spark.catalog.dropTempView(view)
 
 
 def preview(df: DataFrame, n: int = 20, order_by: Sequence[Column | str] = ()) -> DataFrame:

@@ -12,15 +12,32 @@ publishing them.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from landfall.sources.scratch import materialize
 
 
 class ReadOnlyWarehouse(RuntimeError):
     """A job tried to write while its lake has no writable warehouse."""
 
 
+@dataclass(frozen=True)
+class Source:
+    """A table by format and reader options, wherever they say it is."""
+
+    fmt: str
+    options: Mapping[str, str] = field(default_factory=dict)
+    path: str | None = None
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return spark.read.format(self.fmt).options(**self.options).load(self.path)
+
+
 class Lake:
     def __init__(self, spark: SparkSession, landing: str, warehouse: str | None = None,
                  fmt: str = "parquet", suffix: str = ".parquet",
@@ -60,6 +77,17 @@ class Lake:
                 raise
             return self.spark.createDataFrame([], like.schema)
 
+    def find(self, table: str | Source) -> DataFrame:
+        """A table by warehouse name, by name in the session's catalog, or by format and options.
+
+        The warehouse's own tables come first; other names, with or without catalog
+        and schema, are the catalog's.
+        """
+        if isinstance(table, Source):
+            return table.read(self.spark)
+        own = table.replace("_", "").isalnum() and self.holds(table)
+        return self.table(table) if own else self.spark.table(table)
+
     def holds(self, name: str) -> bool:
         """Whether the warehouse has the table, with or without rows."""
         self._finish_replacement(name)
@@ -73,7 +101,11 @@ class Lake:
     def _finish_replacement(self, name: str) -> None:
         """Put the new contents in place where a stopped :meth:`replace` had moved the old ones away."""
         target, files = self.table_path(name), HadoopFiles(self.spark)
-        if not self.writable or files.exists(target):
+        if not self.writable:
+            return
+        for ready in files.siblings(target, ".ready-"):
+            self._move_partitions(ready, target)
+        if files.exists(target):
             return
         for moved in files.siblings(target, ".previous-"):
             staged = moved.replace(".previous-", ".new-")
@@ -137,6 +169,55 @@ class Lake:
         return previous
 
 
+    def update(self, name: str, df: DataFrame) -> None:
+        """:meth:`replace` that leaves the partitions alone whose rows stay the same.
+
+        For tables partitioned by one column; others are replaced whole.  The new
+        contents of all partitions that change are written first, then each changes
+        places with the old one.  Stopped in between, the next read or write of the
+        table moves the rest, so a partition is always whole.  The old ones are kept
+        beside the table.
+        """
+        self._require_writable()
+        self._finish_replacement(name)
+        target, files = self.table_path(name), HadoopFiles(self.spark)
+        columns = files.partition_columns(target)
+        if len(columns) != 1 or self.partitioning.get(name, columns) != columns:
+            self.replace(name, df)
+            return
+        df, column = materialize(df), columns[0]
+        before, after = _contents(self.table(name).select(*df.columns), column), _contents(df, column)
+        changed = materialize(before.join(after, before[column].eqNullSafe(after[column]), "full").where(
+            ~before["contents"].eqNullSafe(after["contents"])).select(
+            F.coalesce(before[column], after[column]).alias(column), after["contents"].isNull().alias("empty")))
+        if changed.isEmpty():
+            return
+        staging = f"{target}.new-{uuid.uuid4().hex[:12]}"
+        rows = df.join(F.broadcast(changed), df[column].eqNullSafe(changed[column]), "left_semi")
+        rows.write.format(self.fmt).partitionBy(column).save(staging)
+        for value, in changed.where("empty").select(F.col(column).cast("string")).collect():
+            files.make_folder(f"{staging}/{column}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}")
+        files.rename(staging, staging.replace(".new-", ".ready-"))
+        self._finish_replacement(name)
+
+    def _move_partitions(self, ready: str, target: str) -> None:
+        """Put finished partitions in place of the table's own, which move beside it."""
+        files, previous = HadoopFiles(self.spark), ready.replace(".ready-", ".previous-")
+        files.make_folder(previous)
+        for name in files.folders(ready):
+            if files.exists(f"{target}/{name}"):
+                files.rename(f"{target}/{name}", f"{previous}/{name}")
+            files.rename(f"{ready}/{name}", f"{target}/{name}")
+        files.rename(ready, ready.replace(".ready-", ".moved-"))
+
+
+def _contents(df: DataFrame, column: str) -> DataFrame:
+    """Number and digest of the rows in each partition of ``column``."""
+    row = F.xxhash64(*[c for c in df.columns if c != column])
+    digest = F.struct(F.count(F.lit(1)), F.sum(row.cast("decimal(38,0)")), F.sum(F.xxhash64(row).cast("decimal(38,0)")))
+    return df.groupBy(column).agg(digest.alias("contents"))
+
+
 def is_missing_path(err: AnalysisException) -> bool:
     condition = getattr(err, "getCondition", None) or getattr(err, "getErrorClass", None)
     name = condition() if callable(condition) else None
@@ -196,6 +277,15 @@ class HadoopFiles:
             columns.append(children[0].getPath().getName().split("=", 1)[0])
             current = children[0].getPath()
 
+    def folders(self, path: str) -> list[str]:
+        """Names of the partition folders in a folder."""
+        p, fs = self._fs(path)
+        return sorted(c.getPath().getName() for c in fs.listStatus(p) if c.isDirectory() and "=" in c.getPath().getName())
+
+    def make_folder(self, path: str) -> None:
+        p, fs = self._fs(path)
+        fs.mkdirs(p)
+
     def rename(self, src: str, dst: str) -> None:
         s, fs = self._fs(src)
         d, _ = self._fs(dst)
