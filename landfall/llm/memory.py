@@ -38,6 +38,12 @@ def small_batches(spark: SparkSession) -> Iterator[None]:
             spark.conf.set(_BATCH_SETTING, before)
 
 
+def give_back() -> None:
+    """Give memory that Arrow and the C library keep for reuse back to the system."""
+    pa.default_memory_pool().release_unused()
+    _trim(0)
+
+
 def batch_by_batch(batches: Iterable[Batch]) -> Iterator[Batch]:
     """The batches as they come, giving the memory of each back to the system before the next.
 
@@ -47,5 +53,4 @@ def batch_by_batch(batches: Iterable[Batch]) -> Iterator[Batch]:
     for batch in batches:
         yield batch
         del batch
-        pa.default_memory_pool().release_unused()
-        _trim(0)
+        give_back()

@@ -34,7 +34,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.llm.count_tree import GROUPS, count_vector, least_overlap, most_common, tree_join
-from landfall.llm.memory import batch_by_batch, small_batches
+from landfall.llm.memory import batch_by_batch, give_back, small_batches
 from landfall.llm.rows import select_ids
 from landfall.llm.words import NOT_SPACE, mix, shingle_hashes, slices, word_hashes
 from landfall.operators.components import hang_on_smallest
@@ -47,8 +47,8 @@ COUNTERS = 1 << 16
 COUNTER_ROWS = 64  # rows in which a task hands on its counters
 #: Members of a list joined in one task; longer lists are joined in pairs of blocks.
 LIST_BLOCK = 8192
-#: Bytes of sets compared in one tile, on average.
-TILE_BYTES = 4 << 20
+#: Bytes of sets in a tile of small families, and in a chunk of a large one, on average.
+TILE_BYTES = 1 << 20
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -152,6 +152,7 @@ def _bounded(percent: int) -> Callable[[pd.Series, pd.Series, pd.Series, pd.Seri
 def _compare(percent: int, groups: bool) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
     """The similar ones of the pairs of a tile, given the tile's sets."""
     def compare(pairs: pd.DataFrame, sets: pd.DataFrame) -> pd.DataFrame:
+        give_back()  # what the tile before took
         tokens = {i: _members(t, groups) for i, t in zip(sets["id"], sets["tokens"])}
 
         def similar(a: int, b: int) -> bool:
@@ -184,12 +185,15 @@ def _verified(pairs: DataFrame, documents: DataFrame, sizes: DataFrame, percent:
     whole = family.groupBy("family").agg(F.sum("bytes").alias("whole"))
     chunks = F.ceil(F.col("whole") / TILE_BYTES)
     member = materialize(family.join(whole, "family").select(
-        "doc_id", "bytes", "family", F.pmod(F.xxhash64("doc_id"), chunks).alias("chunk")))
+        "doc_id", "bytes", "family", chunks.alias("chunks"), F.pmod(F.xxhash64("doc_id"), chunks).alias("chunk")))
     tiles = 1 + (member.agg(F.sum("bytes")).first()[0] or 0) // TILE_BYTES
+    # Small families share tiles; every two chunks of a large one have a tile to themselves.
+    tile = F.when(F.col("chunks") > 1, F.xxhash64("family", F.least("p", "q"), F.greatest("p", "q"))) \
+        .otherwise(F.pmod(F.xxhash64("family"), F.lit(tiles)))
     placed = materialize(
-        pairs.join(member.select(F.col("doc_id").alias("a"), "family", F.col("chunk").alias("p")), "a")
+        pairs.join(member.select(F.col("doc_id").alias("a"), "family", "chunks", F.col("chunk").alias("p")), "a")
         .join(member.select(F.col("doc_id").alias("b"), F.col("chunk").alias("q")), "b")
-        .select("a", "b", F.pmod(F.xxhash64("family", F.least("p", "q"), F.greatest("p", "q")), F.lit(tiles)).alias("tile")))
+        .select("a", "b", tile.alias("tile")))
     sets = select_ids(documents, member.select("doc_id"), "doc_id").select("doc_id", "text") \
         .mapInArrow(_only_sets(groups), "id long, tokens binary")
     needed = placed.select(F.explode(F.array("a", "b")).alias("id"), F.col("tile").alias("to")).distinct()
