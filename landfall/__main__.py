@@ -15,9 +15,10 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from landfall.plans import customers, dashboards, drops, exports, history, loading, mart, quality, staging
+from landfall.plans import corrections, customers, dashboards, dropfiles, drops, exports, history, loading, mart, quality
+from landfall.plans import reports, runs, staging, star
 
-MODULES = [staging, loading, mart, history, customers, drops, quality, dashboards, exports]
+MODULES = [staging, loading, dropfiles, runs, corrections, mart, star, history, customers, drops, quality, dashboards, reports, exports]
 
 
 def jobs() -> dict:

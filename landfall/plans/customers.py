@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from landfall.functions.keys import email_key, name_key, phone_key
 from landfall.operators.components import connected_components
 from landfall.operators.joins import skew_safe_join
+from landfall.operators.newrows import rows_not_in
 from landfall.operators.rows import ROW, pack, row_fields
 from landfall.operators.sequences import ordered_sequence
 from landfall.sources.scratch import materialize
-from landfall.plans.staging import CUSTOMER_COLUMNS, CUSTOMER_HISTORY, CUSTOMER_LANDING, on_day
+from landfall.plans.staging import CUSTOMER_COLUMNS, CUSTOMER_HISTORY, CUSTOMER_LANDING, as_date, on_day
 from landfall.sources.tables import Lake
 
 ATTRIBUTES = [c for c in CUSTOMER_COLUMNS if c != "id"]
@@ -46,6 +47,8 @@ RECORD_ORDER = ["drop_date", "file_path", "record_no"]
 VERSION_COLUMNS = CUSTOMER_COLUMNS + ["valid_from", "valid_to", "version_no"]
 VERSIONS = "customer_versions"
 VERSION_DAYS = "customer_version_days"
+#: Partitions of the stored version table, by the hash of the customer id.
+VERSION_BUCKETS = 64
 
 
 def version_timeline(records: DataFrame, order=RECORD_ORDER) -> DataFrame:
@@ -87,6 +90,45 @@ def merge_versions(current: DataFrame, records: DataFrame, applied: DataFrame) -
     return current.join(touched, "id", "left_anti").select(*VERSION_COLUMNS).unionByName(rebuilt)
 
 
+def store_versions(lake: Lake, versions: DataFrame, day_records: DataFrame) -> None:
+    """Store the version table, rewriting only buckets that change, then list the days of ``day_records`` as applied."""
+    bucket = F.pmod(F.xxhash64("id"), F.lit(VERSION_BUCKETS)).cast("int").alias("bucket")
+    lake.partitioning.setdefault(VERSIONS, ["bucket"])
+    lake.update(VERSIONS, versions.select(*VERSION_COLUMNS, bucket))
+    days = day_records.select("drop_date").distinct()
+    new_days = materialize(days.join(lake.table(VERSION_DAYS, like=days), "drop_date", "left_anti"))
+    if not new_days.isEmpty():
+        lake.append(VERSION_DAYS, new_days)
+
+
+def customer_versions_merge(spark, root: str, run_date=None, warehouse: str | None = None) -> DataFrame:
+    """Merge one day's customer records (default: the newest day) into the version table; returns the changed versions.
+
+    A changed version is one that the table did not have before in all its columns:
+    a new one, or one that now ends.  Only the timelines of customers with a record
+    that day are built again, from all days applied, so the days may come in any
+    order.  Read-only, the table before holds all other days.  On a writable lake it
+    is the stored ``customer_versions``; merging a day again changes nothing.
+    """
+    lake = Lake(spark, root, warehouse)
+    landed = lake.landing(CUSTOMER_LANDING)
+    day = as_date(run_date) if run_date is not None else landed.agg(F.max("drop_date")).first()[0]
+    records = on_day(landed, day)
+    touched = materialize(records.where("id IS NOT NULL").select("id").distinct())
+    others = landed.where(F.col("drop_date") != F.lit(day))
+    if lake.writable:
+        days = records.select("drop_date").distinct()
+        others = others.join(F.broadcast(lake.table(VERSION_DAYS, like=days)), "drop_date", "left_semi")
+    before = others.join(touched, "id", "left_semi")
+    after = materialize(version_timeline(before.unionByName(records)))
+    stored = lake.table(VERSIONS, like=after).select(*VERSION_COLUMNS) if lake.writable else None
+    earlier = version_timeline(before) if stored is None else stored.join(touched, "id", "left_semi")
+    changed = rows_not_in(after, earlier)
+    if stored is not None:
+        store_versions(lake, stored.join(touched, "id", "left_anti").unionByName(after), records)
+    return changed
+
+
 def customer_versions_timeline(spark, root: str, warehouse: str | None = None,
                                run_date=None) -> DataFrame:
     """Version history of each customer from the drops (valid_from, valid_to, version_no).
@@ -96,8 +138,8 @@ def customer_versions_timeline(spark, root: str, warehouse: str | None = None,
     merged into the ``customer_versions`` table with :func:`merge_versions`; a
     first run builds the table.  ``customer_version_days`` lists the days
     applied.  A day is listed after the table holds it, so a run that stopped in
-    between is repaired by running it again.  The table is replaced whole, never
-    left partial.
+    between is repaired by running it again.  Only buckets that change are
+    rewritten, and none is ever partial.
     """
     lake = Lake(spark, root, warehouse)
     landed = lake.landing(CUSTOMER_LANDING)
@@ -108,10 +150,7 @@ def customer_versions_timeline(spark, root: str, warehouse: str | None = None,
     listed = lake.table(VERSION_DAYS, like=days)
     applied = landed.join(F.broadcast(listed.union(days).distinct()), "drop_date", "left_semi")
     empty = version_timeline(landed.limit(0))
-    lake.replace(VERSIONS, merge_versions(lake.table(VERSIONS, like=empty), records, applied))
-    new_days = materialize(days.join(listed, "drop_date", "left_anti"))
-    if not new_days.isEmpty():
-        lake.append(VERSION_DAYS, new_days)
+    store_versions(lake, merge_versions(lake.table(VERSIONS, like=empty), records, applied), records)
     return lake.table(VERSIONS).select(*VERSION_COLUMNS)
 
 
@@ -205,6 +244,10 @@ SELECT id, customername, gender, age, email, phone, city, drop_date AS valid_fro
        lead(drop_date) OVER v AS valid_to, CAST(row_number() OVER v AS INTEGER) AS version_no
 FROM s WINDOW v AS (PARTITION BY id ORDER BY drop_date, file_path, record_no)"""
 
+CUSTOMER_VERSIONS_MERGE_SQL = f"""
+{CUSTOMER_VERSIONS_TIMELINE_SQL}
+EXCEPT ({CUSTOMER_VERSIONS_TIMELINE_SQL.replace("id IS NOT NULL", "id IS NOT NULL AND drop_date < (SELECT max(drop_date) FROM customer_landing)")})"""
+
 CUSTOMER_VERSION_CONFLICTS_SQL = """
 WITH d AS (SELECT DISTINCT id, customername, gender, age, email, phone, city FROM customer_history
            WHERE id IS NOT NULL),

@@ -185,7 +185,7 @@ def daily_load(spark, root: str, run_date=None, warehouse: str | None = None,
     return join_mart(sales_all, customers_all, "inner")
 
 
-def _records_in_range(lake: Lake, dataset: Dataset, from_date=None, to_date=None) -> DataFrame:
+def records_in_range(lake: Lake, dataset: Dataset, from_date=None, to_date=None) -> DataFrame:
     records = lake.landing(dataset.landing)
     if from_date is not None:
         records = records.filter(F.col("drop_date") >= F.lit(as_date(from_date)))
@@ -201,7 +201,7 @@ def new_rows_by_first_day(lake: Lake, dataset: Dataset, from_date=None, to_date=
     load appends it when the days are loaded one by one in date order.  One
     aggregation and one anti join against history serve the whole range.
     """
-    staged = dataset.stage(_records_in_range(lake, dataset, from_date, to_date), keep=["drop_date"])
+    staged = dataset.stage(records_in_range(lake, dataset, from_date, to_date), keep=["drop_date"])
     columns = [c for c in staged.columns if c != "drop_date"]
     history = lake.table(dataset.history, like=staged.select(*columns))
     staged = cast_like(staged, history, keep=["drop_date"])
@@ -229,7 +229,7 @@ def load_days(lake: Lake, dataset: Dataset, from_date=None, to_date=None) -> lis
 
 def drop_dates(lake: Lake, dataset: Dataset, from_date=None, to_date=None) -> list[dt.date]:
     """Distinct drop dates of a landing table within a range, ascending (one per day)."""
-    records = _records_in_range(lake, dataset, from_date, to_date)
+    records = records_in_range(lake, dataset, from_date, to_date)
     return [r["drop_date"] for r in records.select("drop_date").distinct().orderBy("drop_date").collect()]
 
 
@@ -247,7 +247,7 @@ def backfill_drops(spark, root: str, from_date=None, to_date=None, warehouse: st
         load_days(lake, SALES, from_date, to_date)
         publish(lake)
         return lake.table(SALES_HISTORY).select(*SALES_COLUMNS)
-    staged = stage_sales(_records_in_range(lake, SALES, from_date, to_date))
+    staged = stage_sales(records_in_range(lake, SALES, from_date, to_date))
     history = lake.table(SALES_HISTORY, like=staged)
     staged = cast_like(staged, history)
     return history.unionByName(rows_not_in(staged, history, small_batch=False))
