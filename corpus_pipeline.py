@@ -4,6 +4,9 @@ Each stage takes the documents that the stage before it kept.  The first one
 gives every row a key, ``row_key``, that is stored with it; the next ones decide
 by that key, since identifiers can be missing or repeated.  All stages but the
 last return documents with the columns they came with.
+
+What runs in Python is stored before a stage returns, so that texts reach the
+workers in small batches whoever writes the stage's result.
 """
 
 from __future__ import annotations
@@ -12,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.llm import content_sort, decontamination, near_duplicates, packing, quality
+from landfall.llm.memory import small_batches
 from landfall.llm.rows import select_ids
 from landfall.sources.scratch import materialize
 
@@ -22,7 +26,8 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     """Documents that the classifier, trained on the labelled ones among them, does not reject."""
     network = quality.train_on(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     good = docs.where(quality.quality_score(network, F.col("text")) >= MIN_QUALITY)
-    return good.withColumn("row_key", F.monotonically_increasing_id())
+    with small_batches(spark):
+        return materialize(good.withColumn("row_key", F.monotonically_increasing_id()))
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -57,13 +62,15 @@ def one_of_each_component(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def free_of_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no window of a benchmark item."""
-    found = decontamination.contamination(_keyed(docs), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return _without(docs, found.where(F.size("hit") > 0).select(F.col("doc_id").alias("row_key")))
+    with small_batches(spark):
+        found = decontamination.contamination(_keyed(docs), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+        return _without(docs, found.where(F.size("hit") > 0).select(F.col("doc_id").alias("row_key")))
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents' pieces in training sequences."""
-    return packing.pack_documents(docs, packing.vocabulary_path())
+    with small_batches(spark):
+        return materialize(packing.pack_documents(docs, packing.vocabulary_path()))
 
 
 STAGES = [
