@@ -21,6 +21,8 @@ from landfall.llm.samples import fold, labelled_texts
 
 #: Sample texts of each language, and the bytes of them that its dictionary takes, at most.
 SAMPLE_ROWS, DICTIONARY_BYTES = 400, 1 << 17
+#: Bytes that a dictionary takes from one place of a text.
+PIECE = 1 << 8
 #: Texts are compressed in blocks of so many bytes, each with the fresh dictionary.
 BLOCK = 1 << 11
 LEVEL = 5
@@ -29,11 +31,20 @@ MARGIN = 0.01
 UNDETERMINED = "und"
 
 
+def from_all_over(text: bytes, size: int) -> bytes:
+    """At most ``size`` bytes of a text, in evenly spaced pieces from its start to its end."""
+    if len(text) <= size:
+        return text
+    pieces = max(1, size // PIECE)
+    length, step = size // pieces, (len(text) - size // pieces) / max(1, pieces - 1)
+    return b"".join(text[int(i * step):int(i * step) + length] for i in range(pieces))
+
+
 def dictionaries(rows: list[tuple[str, str]]) -> dict[str, bytes]:
     """Lower-case dictionary content by language from (text, language) rows.
 
-    Every sampled text gives an equal part at most, so one long text does not
-    fill the dictionary.
+    Every sampled text gives an equal part at most, taken from all over it, so one
+    long text does not fill the dictionary.
     """
     by_language: dict[str, list[bytes]] = {}
     for text, language in rows:
@@ -44,7 +55,7 @@ def dictionaries(rows: list[tuple[str, str]]) -> dict[str, bytes]:
         spare = DICTIONARY_BYTES - sum(min(part, len(t)) for t in texts)
         long = sum(len(t) > part for t in texts)
         part += spare // long if long else 0
-        found[language] = b"\n".join(t[:part] for t in texts)[:DICTIONARY_BYTES]
+        found[language] = b"\n".join(from_all_over(t, part) for t in texts)[:DICTIONARY_BYTES]
     return found
 
 

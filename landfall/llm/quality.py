@@ -30,7 +30,7 @@ WIDTH, STRIDE = 8, 2  # of the filters, in bytes
 VECTOR, FILTERS = 4, 16
 #: Labelled rows of each class used for training, at most.
 TRAINING_ROWS = 1500
-#: Chunks of one training text used in one step, at most: evenly spaced ones.
+#: Chunks of one training text used in one step, at most; each step draws others.
 TRAINING_CHUNKS = 12
 BLOCK = 256  # chunks scored at once
 
@@ -129,7 +129,7 @@ def train(rows: list[tuple[str, int]], steps: int = 600, batch: int = 24, rate:
         for label in labels:
             part = by_label[label][rng.integers(len(by_label[label]))]
             if len(part) > TRAINING_CHUNKS:
-                part = part[np.linspace(0, len(part) - 1, TRAINING_CHUNKS).astype(int)]
+                part = part[rng.choice(len(part), TRAINING_CHUNKS, replace=False)]
             cut.append(part)
         pace = rate * min(1, 2 * (1 - step / (steps + 1)))
         for f, g, m, v in zip(fields(network), network.gradients(cut, labels), first, second):

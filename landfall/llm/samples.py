@@ -22,5 +22,5 @@ def labelled_texts(texts: DataFrame, labels: DataFrame, row_id: str, per_label:
     order = Window.partitionBy("label").orderBy(F.xxhash64(row_id, F.lit(17)), row_id)
     chosen = labels.dropna().withColumn("place", F.row_number().over(order)) \
         .where(F.col("place") <= per_label).select(row_id, "label")
-    rows = texts.join(F.broadcast(chosen), row_id).select("text", "label", row_id).dropna(subset=["text"]).collect()
+    rows = texts.select(row_id, "text").join(F.broadcast(chosen), row_id).select("text", "label", row_id).dropna(subset=["text"]).collect()
     return [(r[0], r[1]) for r in sorted(rows, key=lambda r: (r[2], r[0]))]

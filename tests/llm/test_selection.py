@@ -8,7 +8,7 @@ import pytest
 
 from landfall.llm import decontamination, quality
 from landfall.llm.decontamination import contamination
-from landfall.llm.language import CompressionClassifier, dictionaries
+from landfall.llm.language import CompressionClassifier, dictionaries, from_all_over
 from landfall.llm.quality import chunks, train, train_on
 from landfall.llm.url_rules import CRAWL_RULES, judge_urls, rule_table
 
@@ -113,3 +113,16 @@ def test_language_by_compression():
     assert all(classifier.classify(say(lang, n).upper())[0] == lang for lang in words for n in (4, 50, 5000))
     assert classifier.classify(None)[0] == classifier.classify("12 !!")[0] == "und"
     assert not classifier.classify("qqqq")[2]
+
+
+def test_dictionary_parts_come_from_the_whole_text():
+    text = bytes(i // 100 % 250 for i in range(20_000))
+    part = from_all_over(text, 1024)
+    assert len(part) == 1024 and part[0] == text[0] and part[-1] == text[-1] and from_all_over(b"short", 9) == b"short"
+
+
+def test_documents_may_have_a_label_column(spark):
+    """Made-up rows."""
+    texts = spark.createDataFrame([(i, f"text {i}", "own") for i in range(40)], "doc_id long, text string, label string")
+    network = train_on(texts, texts.selectExpr("doc_id", "int(doc_id % 2) AS quality"))
+    assert 0 <= network.score(["x"])[0] <= 1
