@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.llm.memory import batch_by_batch
-from landfall.llm.words import LETTERS_AND_DIGITS, shingle_hashes, slices, word_hashes
+from landfall.llm.words import LETTERS_AND_DIGITS, mix, shingle_hashes, slices, word_hashes
 from landfall.sources.scratch import materialize
 
 WINDOW = 10  # words
@@ -35,54 +35,85 @@ BLOCK_BYTES = 16 << 20
 
 @dataclass
 class Windows:
-    """Distinct windows of some items.  Arrays end with one entry per window unless stated."""
-
-    words: np.ndarray  # hashes, zeros behind the end of a short window
-    length: np.ndarray
-    items: list[list[str]]
+    """Distinct windows of some items, each given by its place in the items' words."""
+
+    words: np.ndarray  # hashes of all items' words, back to back
+    first: np.ndarray  # by window: place of its first word
+    length: np.ndarray  # by window: number of words
+    names: list[str]  # identifiers of the items
+    held: np.ndarray  # by window, with an end: where its items begin in holders
+    holders: np.ndarray  # places in names
     keys: dict[int, np.ndarray]  # by shingle size: sorted distinct shingles of the windows
     joined: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]  # by size: sorted shingle, window, place in it
 
+    def items(self, window: int) -> list[str]:
+        """Identifiers of the items that have the window."""
+        return [self.names[i] for i in self.holders[self.held[window]:self.held[window + 1]]]
+
 
-def shingle_size(length: int) -> int:
-    return min(SHINGLE, length)
+def _item_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Words of all texts back to back, and the number of words in each text."""
+    words, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for _, _, data, offsets in slices(texts):
+        found, bounds = word_hashes(data, offsets, LETTERS_AND_DIGITS)
+        words.append(found)
+        counts.append(np.diff(bounds))
+    return np.concatenate(words), np.concatenate(counts)
 
 
 def item_windows(items: list[tuple[str | None, str | None]]) -> Windows:
     """Windows of (identifier, text) items; a null identifier's windows count, but name no item."""
-    names: dict[tuple[int, ...], set[str]] = {}
-    texts = pa.array([text or "" for _, text in items], pa.large_string())
-    for row, end, data, offsets in slices(texts):
-        words, bounds = word_hashes(data, offsets, LETTERS_AND_DIGITS)
-        for (name, _), start, stop in zip(items[row:end], bounds, bounds[1:]):
-            own = words[start:stop].tolist()
-            for at in range(max(1, len(own) - WINDOW + 1) if own else 0):
-                names.setdefault(tuple(own[at:at + WINDOW]), set()).update([] if name is None else [name])
-    length = np.array([len(w) for w in names], np.int64)
-    words = np.zeros((len(names), WINDOW), np.uint64)
-    for i, w in enumerate(names):
-        words[i, :len(w)] = w
-    keys = {}
-    for size in sorted({shingle_size(n) for n in length.tolist()}):
-        keys[size] = np.unique(np.concatenate([shingles for _, shingles in _shingles(words, length, size)]))
-    return Windows(words, length, [sorted(n) for n in names.values()], keys, {})
-
-
-def _shingles(words: np.ndarray, length: np.ndarray, size: int) -> Iterator[tuple[int, np.ndarray]]:
-    for i in np.flatnonzero(np.minimum(length, SHINGLE) == size):
-        yield int(i), shingle_hashes(words[i, :length[i]], size)
+    words, counts = _item_words(pa.array([text for _, text in items], pa.large_string()))
+    many = np.where(counts > 0, np.maximum(1, counts - WINDOW + 1), 0)
+    item = np.repeat(np.arange(len(items)), many)
+    first = np.arange(many.sum()) + np.repeat(np.cumsum(counts) - counts - np.cumsum(many) + many, many)
+    length = np.minimum(counts, WINDOW)[item]
+
+    digest = np.zeros(len(first), np.uint64)
+    for size in np.unique(length).tolist():
+        of_size = length == size
+        digest[of_size] = mix(shingle_hashes(words, size)[first[of_size]] + np.uint64(size))
+    _, one, window = np.unique(digest, return_index=True, return_inverse=True)
+
+    names = sorted({name for name, _ in items if name is not None})
+    place = {name: i for i, name in enumerate(names)}
+    number = np.array([place.get(name, -1) for name, _ in items], np.int64)[item]
+    pairs = np.unique((window * max(1, len(names)) + number)[number >= 0])
+    held = np.searchsorted(pairs, np.arange(len(one) + 1) * max(1, len(names)))
+    windows = Windows(words, first[one], length[one], names, held, pairs % max(1, len(names)), {}, {})
+    for size in np.unique(np.minimum(windows.length, SHINGLE)).tolist():
+        shingles = shingle_hashes(words, size)
+        inside = np.zeros(len(shingles), bool)
+        for _, _, at in _places(windows, size):
+            inside[at] = True
+        windows.keys[size] = np.unique(shingles[inside])
+    return windows
+
+
+def _places(windows: Windows, size: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each place in a window: the windows with a shingle of ``size`` there, and where it is in the words."""
+    own = np.flatnonzero(np.minimum(windows.length, SHINGLE) == size)
+    for place in range(WINDOW - size + 1):
+        own = own[windows.length[own] >= place + size]
+        yield place, own, windows.first[own] + place
 
 
 def choose_rarest(windows: Windows, counts: dict[int, np.ndarray]) -> Windows:
     """Fill ``joined`` with each window's rarest shingle; ``counts`` follow ``windows.keys``."""
     for size, keys in windows.keys.items():
-        rows = []
-        for window, shingles in _shingles(windows.words, windows.length, size):
-            place = int(counts[size][np.searchsorted(keys, shingles)].argmin())
-            rows.append((int(shingles[place]), window, place))
-        rows.sort()
-        windows.joined[size] = (np.array([r[0] for r in rows], np.uint64), np.array([r[1] for r in rows], np.int64),
-                                np.array([r[2] for r in rows], np.int64))
+        shingles = shingle_hashes(windows.words, size)
+        # Shingles across two items get any count; no window holds them.
+        frequency = counts[size][np.minimum(np.searchsorted(keys, shingles), len(keys) - 1)]
+        least = np.full(len(windows.length), np.iinfo(np.int64).max)
+        chosen = np.zeros(len(windows.length), np.int64)
+        for place, own, at in _places(windows, size):
+            count = frequency[at]
+            rarer = count < least[own]
+            least[own[rarer]], chosen[own[rarer]] = count[rarer], place
+        own = np.flatnonzero(np.minimum(windows.length, SHINGLE) == size)
+        rarest = shingles[windows.first[own] + chosen[own]]
+        order = np.argsort(rarest, kind="stable")
+        windows.joined[size] = rarest[order], own[order], chosen[own][order]
     return windows
 
 
@@ -122,7 +153,8 @@ def find_windows(windows: Windows, words: np.ndarray, bounds: np.ndarray) -> tup
         start, which = start[inside], which[inside]
         for i in range(WINDOW):
             within = windows.length[which] > i
-            same = ~within | (words[np.minimum(start + i, len(words) - 1)] == windows.words[which, i])
+            word = windows.words[np.minimum(windows.first[which] + i, len(windows.words) - 1)]
+            same = ~within | (words[np.minimum(start + i, len(words) - 1)] == word)
             start, which = start[same], which[same]
         found_windows.append(which)
         found_starts.append(start)
@@ -144,7 +176,7 @@ def _finder(shared: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
                 items: list[set[str]] = [set() for _ in range(row, end)]
                 texts = np.searchsorted(bounds, start, "right") - 1
                 for text, window in np.unique(np.stack([texts, which]), axis=1).T.tolist():
-                    items[text].update(windows.items[window])
+                    items[text].update(windows.items(window))
                 local = hit - bounds[np.searchsorted(bounds, hit, "right") - 1]
                 yield pa.record_batch({
                     "row": batch.column(2).slice(row, end - row),

@@ -3,9 +3,10 @@
 A rule is a host and a path.  It fits the host itself and all its subdomains,
 where the URL's path starts with the rule's; of several rules the longest wins.
 Each URL is expanded into every expression a rule could have for it (each
-suffix of its host with each prefix of its path that ends in a slash), the
-expressions meet the rules in an equi-join on a four-byte hash prefix, and the
-full digests confirm each match.  All of it is DataFrame operations.
+suffix of its host with each prefix of its path that ends in a slash, no longer
+than the longest rules), the expressions meet the rules in an equi-join on a
+four-byte hash prefix, and the full digests confirm each match.  All of it is
+DataFrame operations.
 """
 
 from __future__ import annotations
@@ -40,19 +41,27 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"^(?s:.*?)://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def _suffixes(host: Column) -> Column:
+def _suffixes(host: Column, most: int) -> Column:
+    """The host's last label, its last two, and so on up to ``most`` of them."""
     labels = F.split(host, r"\.")
-    return F.transform(F.sequence(F.lit(1), F.size(labels)),
+    return F.transform(F.sequence(F.greatest(F.lit(1), F.size(labels) - most + 1), F.size(labels)),
                        lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
 
 
-def _directories(path: Column) -> Column:
-    """Every prefix of ``path`` that ends in a slash."""
-    parts = F.split(path, "/")
+def _directories(path: Column, deepest: int) -> Column:
+    """Every prefix of ``path`` that ends in one of its first ``deepest`` slashes."""
+    parts = F.split(path, "/", deepest + 1)
     return F.transform(F.slice(F.sequence(F.lit(0), F.size(parts)), 2, F.size(parts) - 1),
                        lambda i: F.concat(F.array_join(F.slice(parts, 1, i), "/"), F.lit("/")))
 
 
+def _extent(rules: DataFrame) -> tuple[int, int]:
+    """Most labels of a rule's host and most slashes of a rule's path, each at least 1."""
+    count = lambda column, char: F.max(F.length(column) - F.length(F.replace(column, F.lit(char))))
+    dots, slashes = rules.agg(count(F.col("rule_host"), "."), count(F.col("rule_path"), "/")).first()
+    return (dots or 0) + 1, max(1, slashes or 0)
+
+
 def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> DataFrame:
     """Rules (verdict, host, path) as a table for :func:`judge_urls`."""
     return spark.createDataFrame([tuple(r) for r in rules], "verdict string, host string, path string")
@@ -65,7 +74,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, page_id: str = "page_id", url
     ``rules`` has the columns verdict, host and path.  Where no rule fits,
     ``rule`` is null and the verdict is ``otherwise``.  A null URL, or one
     without ``://``, has an empty host and path and fits no rule.  Repeated
-    rows are each judged.  Of two rules for the same host and path, ``block``
+    rows are each judged.  An empty table of pages gives an empty result, without
+    rules every verdict is ``otherwise``.  Long URLs are expanded no further than
+    the rule with the most labels and slashes.  Of two rules for the same host and path, ``block``
     wins.
     """
     judged = pages.select(F.col(page_id).alias("id"), url_host(F.col(url)).alias("host"),
@@ -76,9 +87,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, page_id: str = "page_id", url
     rule = rule.withColumn("digest", F.sha2(F.concat("rule_host", directory), 256)) \
         .withColumn("prefix", F.substring("digest", 1, HASH_PREFIX))
 
+    labels, deepest = _extent(rule)
     expressions = judged.where("host != '' AND path != ''").distinct() \
-        .withColumn("suffix", F.explode(_suffixes(F.col("host")))) \
-        .withColumn("expression", F.explode(F.transform(_directories(F.col("path")),
+        .withColumn("suffix", F.explode(_suffixes(F.col("host"), labels))) \
+        .withColumn("expression", F.explode(F.transform(_directories(F.col("path"), deepest),
                                                         lambda d: F.concat("suffix", d)))) \
         .select("id", "host", "path", F.sha2("expression", 256).alias("full")) \
         .withColumn("prefix", F.substring("full", 1, HASH_PREFIX))

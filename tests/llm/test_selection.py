@@ -74,6 +74,16 @@ def test_url_rules(spark):
     assert [r.rule for r in half] == ["x.net/fr"]  # a rule's path need not end in a slash
 
 
+def test_long_urls_and_empty_tables(spark):
+    """Made-up addresses: one has 200,000 slashes, one 20,000 labels."""
+    urls = ["http://x.net/fr/" + "/" * 200_000, "http://" + "a." * 20_000 + "net/es/1"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    rules = rule_table(spark, CRAWL_RULES)
+    assert [r.rule for r in judge_urls(pages, rules).orderBy("page_id").collect()] == ["net/fr/", "net/es/"]
+    assert judge_urls(pages.limit(0), rules).collect() == []
+    assert {tuple(r)[3:] for r in judge_urls(pages, rules.limit(0)).collect()} == {(None, "allow")}
+
+
 def test_quality_network_learns_held_out_texts():
     rng = random.Random(1)
     word = lambda: "".join(rng.choice("abcdeiou") for _ in range(rng.randint(2, 7)))
