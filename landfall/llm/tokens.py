@@ -15,8 +15,8 @@ from collections.abc import Iterator
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Words remembered before the memory is emptied: about 150 bytes each.
-REMEMBERED = 800_000
+#: Words remembered before those not met again are forgotten: about 200 bytes each, twice.
+REMEMBERED = 100_000
 #: Characters encoded at once, so that one very long text needs no more memory than many short ones.
 SEGMENT = 1 << 20
 
@@ -37,12 +37,17 @@ class WordTokenizer:
             self._letters[ord(c)] = "".join(p for p, _ in parts)
         self._words: dict[str, bytes] = {}
         self._parts: dict[str, bytes] = {}
+        self._older_words: dict[str, bytes] = {}
+        self._older_parts: dict[str, bytes] = {}
 
     def _part(self, part: str) -> bytes:
         ids = self._parts.get(part)
         if ids is None:
-            found = self._model.tokenize(part.translate(self._letters))
-            ids = self._parts[part] = np.array([t.id for t in found], "<u4").tobytes()
+            ids = self._older_parts.get(part)
+            if ids is None:
+                found = self._model.tokenize(part.translate(self._letters))
+                ids = np.array([t.id for t in found], "<u4").tobytes()
+            self._parts[part] = ids
         return ids
 
     def _word(self, word: str) -> bytes:
@@ -66,11 +71,12 @@ class WordTokenizer:
         for segment in self._segments(text):
             words = segment.replace("\n", " ").split(" ")
             if len(self._words) > REMEMBERED:
-                self._words.clear()
-                self._parts.clear()
-            known = self._words
+                self._older_words, self._words = self._words, {}
+                self._older_parts, self._parts = self._parts, {}
+            known, older = self._words, self._older_words
             for word in set(words).difference(known):
-                known[word] = self._word(word)
+                ids = older.get(word)
+                known[word] = self._word(word) if ids is None else ids
             out.append(b"".join(map(known.__getitem__, words)))
         return b"".join(out)
 
