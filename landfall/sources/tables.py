@@ -286,6 +286,17 @@ class HadoopFiles:
         p, fs = self._fs(path)
         fs.mkdirs(p)
 
+    def write_new(self, path: str, text: str) -> None:
+        """A file that is there with all its text or not at all; an existing one stays and is an error."""
+        ready = f"{path}.{uuid.uuid4().hex}"
+        p, fs = self._fs(ready)
+        out = fs.create(p, False)
+        out.write(bytearray(text.encode()))
+        out.close()
+        if self.exists(path):
+            raise FileExistsError(path)
+        self.rename(ready, path)
+
     def rename(self, src: str, dst: str) -> None:
         s, fs = self._fs(src)
         d, _ = self._fs(dst)
