@@ -66,14 +66,14 @@ def order_version_conflicts(spark, root: str) -> DataFrame:
     """Order numbers delivered with two or more distinct contents (corrections)."""
     lake = Lake(spark, root)
     records = lake.landing(SALES_LANDING).filter(F.col("order_id").isNotNull())
-    packed = pack(records, SALES_FILE_COLUMNS, keep=["order_id", "file_path", "drop_date"])
-    per_order = packed.groupBy("order_id").agg(
-        F.countDistinct(ROW).cast("long").alias("n_versions"),
-        F.countDistinct("file_path").cast("long").alias("n_files"),
-        F.min("drop_date").alias("first_drop"),
-        F.max("drop_date").alias("last_drop"),
-    )
-    return per_order.filter(F.col("n_versions") >= 2)
+    # Contents and files are counted apart: one aggregate with both would copy every record for each count.
+    contents = pack(records, SALES_FILE_COLUMNS, keep=["order_id", "drop_date"]).groupBy("order_id", ROW).agg(
+        F.min("drop_date").alias("first"), F.max("drop_date").alias("last"))
+    versions = contents.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("n_versions"), F.min("first").alias("first_drop"), F.max("last").alias("last_drop"),
+    ).filter(F.col("n_versions") >= 2)
+    files = records.select("order_id", "file_path").distinct().groupBy("order_id").agg(F.count("file_path").alias("n_files"))
+    return versions.join(files, "order_id").select("order_id", "n_versions", "n_files", "first_drop", "last_drop")
 
 
 def unloaded_drops(spark, root: str) -> DataFrame:

@@ -19,7 +19,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.operators.audit import duplicate_audit, finish_audit
@@ -279,22 +279,49 @@ def audit_batch_duplicates(spark, root: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
-def _day_rows_against_history(lake: Lake, dataset: Dataset):
-    """Per drop day: records, distinct staged rows and distinct rows new to the history."""
+def _days_and_history(lake: Lake, dataset: Dataset) -> tuple[DataFrame, DataFrame]:
+    """Each drop day's distinct staged rows with their number ``n``, and the stored rows; both packed."""
     staged = staged_landing(lake, dataset)
     columns = [c for c in staged.columns if c != "drop_date"]
     history = lake.table(dataset.history, like=staged.select(*columns))
     staged = cast_like(staged, history, keep=["drop_date"])
-    per_row = pack(staged, columns, keep=["drop_date"]).groupBy("drop_date", ROW).agg(
-        F.count(F.lit(1)).alias("n"))
-    hist_rows = pack(history, columns).distinct().withColumn("stored", F.lit(True))
-    flagged = per_row.join(hist_rows, ROW, "left")
-    by_day = flagged.groupBy("drop_date").agg(
-        F.sum("n").cast("long").alias("incoming_rows"),
-        F.count(F.lit(1)).cast("long").alias("distinct_rows"),
-        F.count(F.when(F.col("stored").isNull(), 1)).cast("long").alias("new_rows"),
-    )
-    return by_day, history, columns
+    per_row = pack(staged, columns, keep=["drop_date"]).groupBy("drop_date", ROW).agg(F.count(F.lit(1)).alias("n"))
+    return per_row, pack(history, columns)
+
+
+def _day_rows_against_history(lake: Lake, dataset: Dataset) -> DataFrame:
+    """Per drop day: records, distinct staged rows and distinct rows new to the history."""
+    per_row, history = _days_and_history(lake, dataset)
+    flagged = per_row.join(history.distinct().withColumn("stored", F.lit(True)), ROW, "left")
+    return flagged.groupBy("drop_date").agg(
+        F.sum("n").alias("incoming_rows"), F.count(F.lit(1)).alias("distinct_rows"),
+        F.count_if(F.col("stored").isNull()).alias("new_rows"))
+
+
+def _day_rows_and_stored_totals(lake: Lake, dataset: Dataset) -> DataFrame:
+    """:func:`_day_rows_against_history` with the history's own totals, ``stored_rows`` and ``stored_distinct``.
+
+    All come from one pass over the history: each row's deliveries are listed by day,
+    so the history meets every row once, with its number of copies.
+    """
+    per_row, history = _days_and_history(lake, dataset)
+    delivered = per_row.groupBy(ROW).agg(F.collect_list(F.struct("drop_date", "n")).alias("days"))
+    stored = history.groupBy(ROW).agg(F.count(F.lit(1)).alias("copies"))
+    met = delivered.join(stored, ROW, "full").select(
+        "copies", F.explode(F.concat(
+            F.transform(F.coalesce("days", F.array().cast("array<struct<drop_date:date,n:bigint>>")),
+                        lambda d: F.struct(F.lit(False).alias("history"), d["drop_date"].alias("drop_date"), d["n"].alias("n"))),
+            F.when(F.col("copies").isNull(), F.array().cast("array<struct<history:boolean,drop_date:date,n:bigint>>"))
+            .otherwise(F.array(F.struct(F.lit(True).alias("history"), F.lit(None).cast("date").alias("drop_date"),
+                                        F.col("copies").alias("n")))))).alias("day")).select("copies", "day.*")
+    counted = met.groupBy("history", "drop_date").agg(
+        F.sum("n").alias("incoming_rows"), F.count(F.lit(1)).alias("distinct_rows"),
+        F.count_if(F.col("copies").isNull()).alias("new_rows"))
+    # One row per day and one for the history: few enough for a window without keys.
+    whole = Window.partitionBy()
+    total = lambda c: F.coalesce(F.max(F.when(F.col("history"), F.col(c))).over(whole), F.lit(0))
+    return counted.withColumn("stored_rows", total("incoming_rows")).withColumn("stored_distinct", total("distinct_rows")) \
+        .where(~F.col("history")).drop("history")
 
 
 def daily_load_audit(spark, root: str) -> DataFrame:
@@ -305,7 +332,7 @@ def daily_load_audit(spark, root: str) -> DataFrame:
     lake = Lake(spark, root)
     parts = []
     for dataset in (SALES, CUSTOMERS):
-        by_day, _, _ = _day_rows_against_history(lake, dataset)
+        by_day = _day_rows_against_history(lake, dataset)
         parts.append(by_day.select(
             F.lit(dataset.name).alias("dataset"), "drop_date", "incoming_rows", "distinct_rows",
             "new_rows", (F.col("incoming_rows") > F.col("distinct_rows")).alias("has_duplicates")))
@@ -322,14 +349,10 @@ def audit_against_history(spark, root: str) -> DataFrame:
     lake = Lake(spark, root)
     parts = []
     for dataset in (SALES, CUSTOMERS):
-        by_day, history, columns = _day_rows_against_history(lake, dataset)
-        totals = pack(history, columns).groupBy(ROW).agg(F.count(F.lit(1)).alias("n")).agg(
-            F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("h_total"),
-            F.count(F.lit(1)).cast("long").alias("h_distinct")).first()
-        audit = by_day.select(
+        audit = _day_rows_and_stored_totals(lake, dataset).select(
             F.lit(dataset.name).alias("dataset"), "drop_date",
-            (F.col("incoming_rows") + F.lit(totals["h_total"])).alias("total_rows"),
-            (F.col("new_rows") + F.lit(totals["h_distinct"])).alias("distinct_rows"))
+            (F.col("incoming_rows") + F.col("stored_rows")).alias("total_rows"),
+            (F.col("new_rows") + F.col("stored_distinct")).alias("distinct_rows"))
         parts.append(finish_audit(audit))
     return parts[0].unionByName(parts[1])
 

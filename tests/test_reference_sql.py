@@ -2,10 +2,10 @@
 
 import pytest
 
-from landfall.plans import corrections, customers, dashboards, drops, history, loading, mart, quality, reports, staging, star
+from landfall.plans import analyses, corrections, customers, dashboards, drops, history, loading, mart, quality, reports, staging, star
 from reference import compare, data_dir, duckdb_rows
 
-MODULES = [staging, loading, mart, customers, history, drops, quality, dashboards, corrections, reports, star]
+MODULES = [staging, loading, mart, customers, history, drops, quality, dashboards, corrections, reports, star, analyses]
 
 
 def _cases():
