@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.llm.memory import batch_by_batch
-from landfall.llm.tokens import word_tokenizer
+from landfall.llm.tokens import REMEMBERED, word_tokenizer
 from landfall.sources.scratch import materialize
 
 #: Pieces packed by one task.
@@ -69,11 +69,11 @@ def best_fit(lengths: np.ndarray, max_tokens: int, max_documents: int, max_atten
     return sequence, offset
 
 
-def _cut(path: str, max_tokens: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _cut(path: str, max_tokens: int, remembered: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     end, width = np.array([END_OF_TEXT], "<u4").tobytes(), 4 * max_tokens
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = word_tokenizer(path).encode
+        encode = word_tokenizer(path, remembered).encode
         for batch in batch_by_batch(batches):
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
@@ -88,7 +88,7 @@ def _cut(path: str, max_tokens: int) -> Callable[[Iterator[pa.RecordBatch]], Ite
 
 
 def pack_documents(documents: DataFrame, tokenizer: str, max_tokens: int = 2048, max_documents: int | None = None,
-                   max_attention: float | None = None, rule: str = "norm") -> DataFrame:
+                   max_attention: float | None = None, rule: str = "norm", remembered: int = REMEMBERED) -> DataFrame:
     """One row per piece: ``doc_id, piece, start, length, ids_crc32, sequence_id, offset``.
 
     ``tokenizer`` is the path of a word-level vocabulary file that every worker
@@ -96,11 +96,12 @@ def pack_documents(documents: DataFrame, tokenizer: str, max_tokens: int = 2048,
     empty text is a piece of one token.  ``start`` counts the document's ids
     before the piece, ``offset`` the sequence's ids before it.  Without
     ``max_documents`` and ``max_attention`` only tokens limit a sequence.
+    Workers keep the ids of ``remembered`` words: fewer take less memory and more time.
     Repeated rows are packed as separate documents; other columns of
     ``documents`` are not read; an empty table gives an empty result.
     """
     pieces = materialize(documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-                         .mapInArrow(_cut(tokenizer, max_tokens),
+                         .mapInArrow(_cut(tokenizer, max_tokens, remembered),
                                      "doc_id long, piece int, start long, length long, ids_crc32 long"))
     groups = max(1, round(pieces.count() / GROUP_PIECES))
     limits = (max_tokens, max_documents or max_tokens, max_attention or float(max_tokens) ** 2)

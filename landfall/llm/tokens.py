@@ -16,7 +16,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 #: Words remembered before those not met again are forgotten: about 200 bytes each, twice.
-REMEMBERED = 100_000
+REMEMBERED = 400_000
 #: Characters encoded at once, so that one very long text needs no more memory than many short ones.
 SEGMENT = 1 << 20
 
@@ -28,7 +28,8 @@ _PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-
 class WordTokenizer:
     """Encodes texts with a word-level vocabulary file (lower case, white space dropped)."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, remembered: int = REMEMBERED):
+        self.remembered = remembered
         self._tokenizer = Tokenizer.from_file(path)
         self._model = self._tokenizer.model
         self._letters: dict[int, str] = {}
@@ -70,7 +71,7 @@ class WordTokenizer:
         out = []
         for segment in self._segments(text):
             words = segment.replace("\n", " ").split(" ")
-            if len(self._words) > REMEMBERED:
+            if len(self._words) > self.remembered:
                 self._older_words, self._words = self._words, {}
                 self._older_parts, self._parts = self._parts, {}
             known, older = self._words, self._older_words
@@ -84,8 +85,9 @@ class WordTokenizer:
 _loaded: dict[str, WordTokenizer] = {}
 
 
-def word_tokenizer(path: str) -> WordTokenizer:
+def word_tokenizer(path: str, remembered: int = REMEMBERED) -> WordTokenizer:
     """The worker's tokenizer for a vocabulary file, loaded once."""
     if path not in _loaded:
         _loaded[path] = WordTokenizer(path)
+    _loaded[path].remembered = remembered
     return _loaded[path]

@@ -9,7 +9,6 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from landfall.llm import tokens
 from landfall.llm.packing import best_fit, pack_documents, vocabulary_path
 from landfall.llm.quotations import link_replies
 from landfall.llm.shards import assign_shards, cut_points
@@ -63,9 +62,8 @@ def test_packed_pieces_are_the_tokenizers(spark):
 
 
 @pytest.mark.parametrize("remembered", [3, 100_000])
-def test_remembered_words_encode_alike(monkeypatch, remembered):
-    monkeypatch.setattr(tokens, "REMEMBERED", remembered)
-    reference, own, rng = Tokenizer.from_file(vocabulary_path()), WordTokenizer(vocabulary_path()), random.Random(1)
+def test_remembered_words_encode_alike(remembered):
+    reference, own, rng = Tokenizer.from_file(vocabulary_path()), WordTokenizer(vocabulary_path(), remembered), random.Random(1)
     for _ in range(3000):
         text = "".join(rng.choice("abXYZ éÉß'’sštdmrevl .,!-\n\t 012²½µΣσİı漢́\x00\x85÷×_") for _ in range(rng.randint(0, 14)))
         assert own.encode(text) == np.array(reference.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
