@@ -20,6 +20,8 @@ from landfall.llm.rows import select_ids
 from landfall.sources.scratch import materialize
 
 MIN_QUALITY = 0.3
+#: Words whose token ids a worker keeps; few, since executors are fuller after the earlier stages.
+REMEMBERED_WORDS = 100_000
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,7 +72,7 @@ def free_of_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents' pieces in training sequences."""
     with small_batches(spark):
-        return materialize(packing.pack_documents(docs, packing.vocabulary_path()))
+        return materialize(packing.pack_documents(docs, packing.vocabulary_path(), remembered=REMEMBERED_WORDS))
 
 
 STAGES = [
