@@ -16,7 +16,9 @@ similarity of 0.8 or more, and linked documents form a component.
 4. What is left are pairs of different components in one list.  They are found
    by an R-tree of count vectors (:mod:`landfall.llm.count_tree`) joined with
    itself, which skips pairs within a component, and pairs whose counts rule
-   out the similarity.
+   out the similarity.  A pair is passed over in lists of shingles behind which
+   too few others follow to be shared; the list of its rarest common shingle
+   is never one of them if it is similar.
 5. Every pair of steps 3 and 4 is verified on the whole sets; those of step 4
    pass a much finer count vector first.
 """
@@ -204,7 +206,7 @@ def _verified(pairs: DataFrame, documents: DataFrame, sizes: DataFrame, percent:
 def _across(percent: int) -> Callable[[Batches], Batches]:
     """Pairs of different components in each list of a partition sorted by list."""
     def search(rows: pa.Table) -> pa.RecordBatch:
-        columns = {c: rows.column(c).to_numpy() for c in ("id", "size", "component", "block")}
+        columns = {c: rows.column(c).to_numpy() for c in ("id", "size", "component", "block", "at")}
         points = _points(rows.column("point").combine_chunks())
         keys = np.stack([rows.column(c).to_numpy() for c in ("list", "low", "high")])
         starts = np.flatnonzero(np.concatenate([[True], (keys[:, 1:] != keys[:, :-1]).any(axis=0)]))
@@ -214,6 +216,10 @@ def _across(percent: int) -> Callable[[Batches], Batches]:
             left.append(a + start)
             right.append(b + start)
         a, b = np.concatenate(left), np.concatenate(right)
+        # Similar sets have their rarest common shingle where enough others follow in both.
+        left_over = columns["size"] - columns["at"]
+        enough = np.minimum(left_over[a], left_over[b]) >= least_overlap(columns["size"][a], columns["size"][b], percent)
+        a, b = a[enough], b[enough]
         # In a task for two blocks of a list, pairs within one block belong to another task.
         own = (keys[1][a] == keys[2][a]) | (columns["block"][a] != columns["block"][b])
         a, b = columns["id"][a[own]], columns["id"][b[own]]
@@ -241,12 +247,17 @@ def _across(percent: int) -> Callable[[Batches], Batches]:
 
 
 def _lists(classes: DataFrame) -> DataFrame:
-    """``list, id`` for every shingle that several sets have among their rarest; equal lists once."""
-    postings = classes.select(F.explode("rare").alias("token"), "id")
-    shared = postings.groupBy("token").agg(F.count(F.lit(1)).alias("members"), F.bit_xor(F.xxhash64("id")).alias("h")) \
-        .where("members > 1")
-    once = shared.groupBy("members", "h").agg(F.min("token").alias("token"))
-    return materialize(postings.join(once, "token").select(F.col("token").alias("list"), "id", "members"))
+    """``list, id, at`` for every shingle that several sets have among their rarest; equal lists once.
+
+    ``at`` counts the set's rarer shingles.  Of equal lists the one of the rarest shingle
+    stays, which is the first in all its sets.
+    """
+    postings = classes.select("id", F.posexplode("rare").alias("at", "token"))
+    shared = postings.groupBy("token").agg(F.count(F.lit(1)).alias("members"), F.bit_xor(F.xxhash64("id")).alias("h"),
+                                           F.min("at").alias("first")).where("members > 1")
+    once = shared.groupBy("members", "h").agg(F.min(F.struct("first", "token")).alias("rarest"))
+    return materialize(postings.join(once.select("members", F.col("rarest.token").alias("token")), "token")
+                       .select(F.col("token").alias("list"), "id", "members", "at"))
 
 
 def _led_links(lists: DataFrame, points: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
@@ -301,7 +312,7 @@ def _components(documents: DataFrame, percent: int) -> DataFrame:
 
     # All pairs of different components that share a list.
     component = F.coalesce("b", "id").alias("component")
-    labelled = materialize(lists.join(hung.withColumnRenamed("a", "id"), "id", "left").select("list", "id", "members", component))
+    labelled = materialize(lists.join(hung.withColumnRenamed("a", "id"), "id", "left").select("list", "id", "members", "at", component))
     mixed = labelled.groupBy("list").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
     blocks = F.ceil(F.col("members") / LIST_BLOCK).cast("long")
     placed = labelled.join(mixed.select("list"), "list", "left_semi").join(points, "id") \
@@ -309,7 +320,7 @@ def _components(documents: DataFrame, percent: int) -> DataFrame:
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))) \
         .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")).drop("other")
     across = placed.repartition("list", "low", "high").sortWithinPartitions("list", "low", "high") \
-        .select("list", "low", "high", "id", "size", "component", "block", "point") \
+        .select("list", "low", "high", "id", "size", "component", "block", "at", "point") \
         .mapInArrow(_across(percent), "a long, b long").distinct()
     close = _verified(across, documents, points, percent, groups=True)
     hung = hang_on_smallest(hung.unionAll(_verified(close, documents, points, percent)))

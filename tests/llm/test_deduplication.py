@@ -119,3 +119,19 @@ def test_families_need_few_pairs_whatever_their_identifiers(spark, monkeypatch):
     found = near_duplicates(_rows(spark, list(enumerate(texts)))).collect()
     assert {r.component_id for r in found} == {0, 51, 102, 153}
     assert sum(compared) < 2 * len(texts)
+
+
+def test_long_texts_with_a_common_part_are_not_paired(spark, monkeypatch):
+    """Long texts of one length have almost the same counts, however much of them differs."""
+    compared, verified = [], near_duplicates_module._verified
+
+    def counted(pairs, *others, **settings):
+        compared.append(pairs.count())
+        return verified(pairs, *others, **settings)
+
+    monkeypatch.setattr(near_duplicates_module, "_verified", counted)
+    common = " ".join(f"c{i}" for i in range(5100))
+    texts = [(t, common + " " + " ".join(f"t{t}w{i}" for i in range(900))) for t in range(16)]
+    found = near_duplicates(_rows(spark, texts)).collect()
+    assert sorted(r.component_id for r in found) == list(range(16))
+    assert sum(compared) < 2 * len(texts)
