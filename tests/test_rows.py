@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from landfall.operators.audit import duplicate_audit
 from landfall.operators.newrows import rows_not_in
-from landfall.operators.rows import cast_like, copies, distinct_rows, union_by_name
+from landfall.operators.rows import cast_like, copies, digest, distinct_rows, union_by_name
 from landfall.plans.staging import stage_sales
 
 SCHEMA = "order_id bigint, id bigint, shop string, createtime string, amount double"
@@ -123,3 +123,17 @@ def test_floating_values_compare_as_spark_groups_them(spark):
     assert len(got) == 4 and got[2] == (3, 1e-300) and got[3] == (4, 1.5e300)
     assert sorted(r.k for r in rows_not_in(batch, hist).collect()) == [3, 4]
     assert distinct_rows(batch).schema == batch.schema
+
+
+def test_digests_tell_the_same_rows_apart_as_whole_rows(spark):
+    values = [None, "", "a", "ab", "b"]
+    rows = [(x, y, n, f) for x in values for y in values for n in (None, 0, 1) for f in (None, 0.0, 1.5, float("nan"))]
+    df = spark.createDataFrame(rows + [(x, y, n, -0.0) for x, y, n, f in rows if f == 0.0], "x string, y string, n int, f double")
+    assert df.select(digest(df).alias("d")).distinct().count() == distinct_rows(df).count() == len(rows)
+
+
+def test_an_audit_does_not_hand_on_whole_rows(spark):
+    df = spark.createDataFrame([(1, "long text" * 100), (1, "long text" * 100), (2, None)], "day int, note string")
+    audit = duplicate_audit(df, by=["day"])
+    assert sorted(r[:3] for r in audit.collect()) == [(1, 2, 1), (2, 1, 1)]
+    assert "xxhash64" in audit._jdf.queryExecution().optimizedPlan().toString()
