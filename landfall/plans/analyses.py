@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.operators.joins import skew_safe_join
-from landfall.operators.rows import ROW, pack, unpack
+from landfall.operators.rows import ROW, digest
 from landfall.plans.staging import LENIENT_DATE_SQL, SALES_COLUMNS, SALES_HISTORY, SALES_LANDING, SHOP_LABEL_SQL, stage_sales
 from landfall.sources.tables import Lake
 
@@ -25,9 +25,11 @@ def sales_figure_revisions(spark, root: str) -> DataFrame:
     """
     place = ["drop_date", "file_path", "record_no"]
     staged = stage_sales(Lake(spark, root).landing(SALES_LANDING), keep=place)
-    packed = pack(staged, SALES_COLUMNS, keep=place)
-    first = packed.groupBy(ROW).agg(F.min(F.struct(*place)).alias("first"))
-    sales = unpack(first, staged.select(*SALES_COLUMNS).schema, "first").select("order_id", "createtime", "amount", "first")
+    # Contents are told apart by their digests; of the sales themselves only what the figures need goes on.
+    contents = staged.select("order_id", "createtime", "amount", digest(staged, SALES_COLUMNS).alias(ROW), *place)
+    # Dealt out first: a task then sorts its share of the deliveries, not all that it read from a file.
+    contents = contents.repartition("order_id", ROW)
+    sales = contents.groupBy("order_id", "createtime", "amount", ROW).agg(F.min(F.struct(*place)).alias("first")).drop(ROW)
     # Sales without an order number may be very many: they need no order and stay out of the window.
     later = F.lead("first.drop_date").over(Window.partitionBy("order_id").orderBy("first"))
     known = sales.where("order_id IS NOT NULL").withColumn("until", later) \

@@ -18,7 +18,10 @@ def test_figures_move_with_late_sales_and_corrections(spark, scratch):
             record(4, 1, 10, "2/1/2024", 6.0), record(4, 2, 11, "1/1/2024", 0.1)]  # moved to another day; late
     spark.createDataFrame(rows, "file_path string, record_no int, drop_date date, " + ROW) \
         .write.parquet(os.path.join(scratch, "sales_landing.parquet"))
-    got = {tuple(r) for r in analyses.sales_figure_revisions(spark, scratch).collect()}
+    revisions = analyses.sales_figure_revisions(spark, scratch)
+    # Deliveries are dealt out before a task sorts them.
+    assert "REPARTITION_BY_COL" in revisions._jdf.queryExecution().executedPlan().toString()
+    got = {tuple(r) for r in revisions.collect()}
     assert got == {(day(1), day(2), 2, 0, 2, 6.0), (day(1), day(4), 1, 1, 2, 0.1), (day(2), day(4), 1, 0, 1, 6.0)}
 
 
