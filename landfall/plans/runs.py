@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.operators.rows import ROW, pack
+from landfall.operators.rows import ROW, digest
 from landfall.plans.loading import CUSTOMERS, SALES, new_rows_by_first_day, records_in_range
 from landfall.sources.scratch import materialize
 from landfall.sources.tables import Lake
@@ -29,7 +29,7 @@ def load_and_log(spark, root: str, warehouse: str, from_date=None, to_date=None)
         new = new_rows_by_first_day(lake, dataset, from_date, to_date)
         staged = dataset.stage(records_in_range(lake, dataset, from_date, to_date), keep=["drop_date"])
         columns = [c for c in staged.columns if c != "drop_date"]
-        copies = pack(staged, columns, keep=["drop_date"]).groupBy("drop_date", ROW).agg(F.count(F.lit(1)).alias("n"))
+        copies = staged.select("drop_date", digest(staged, columns).alias(ROW)).groupBy("drop_date", ROW).agg(F.count(F.lit(1)).alias("n"))
         by_day = copies.groupBy("drop_date").agg(F.sum("n").alias("staged"), F.count(F.lit(1)).alias("distinct"))
         appended = new.groupBy(F.col("first_day").alias("drop_date")).agg(F.count(F.lit(1)).alias("appended"))
         counts.append(materialize(by_day.join(appended, "drop_date", "left").withColumn("dataset", F.lit(dataset.name))))
