@@ -5,51 +5,58 @@ stored row that holds a NULL.  Plain equality reproduces a SQL ``=`` anti
 join on all columns: a row holding any NULL never matches and is always
 reported new.
 
-Plan: the batch and history are both reduced to distinct packed rows, so the
-join sees unique keys on both sides and no hot key.  When the batch, measured
-at run time, fits the session's broadcast limit, the history is semi-joined
-against the broadcast batch (a scan of history with no shuffle) and only the
-few matching rows take part in the final anti join.  Otherwise both sides are
-hash-partitioned on the row and anti-joined.
+Plan: the batch and history are both reduced to distinct rows, so the join sees
+unique keys on both sides and no hot key.  When the batch, measured at run time,
+fits the session's broadcast limit, the history is semi-joined against the
+broadcast batch (a scan of history with no shuffle) and only the few matching
+rows take part in the final anti join.  Otherwise both sides are anti-joined on
+128-bit digests of their rows: the batch is shuffled once, and of the history
+only the digests, so its width does not matter.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.operators.rows import ROW, holds_null, pack, unpack
+from landfall.operators.rows import ROW, digest, holds_null, pack, row_struct, unpack
 from landfall.operators.sizing import broadcast_limit
 from landfall.sources.scratch import materialize, materialize_measured
 
-_NULLS = "_holds_null"
+_DIGEST = "_digest"
 # Most distinct values of the pruning column listed into the history filter.
 MAX_PRUNE_VALUES = 10_000
 
 
-def prune_to_batch(history: DataFrame, rows: DataFrame, column: str) -> DataFrame:
-    """History rows whose ``column`` value occurs in the packed batch ``rows``.
+def shares_value(rows: DataFrame, column: str) -> Column:
+    """Whether a table's ``column`` holds a value that occurs in the packed ``rows``; never NULL.
 
-    Equal rows have equal values in every column, so dropping history rows
-    with other values cannot change which batch rows are new.  The batch's
-    distinct values (NULL included) become a literal filter, which Spark turns
-    into partition pruning on a table partitioned by ``column`` and into
+    The distinct values (NULL included) become a literal condition, which Spark
+    turns into partition pruning on a table partitioned by ``column`` and into
     row-group skipping otherwise.  More than ``MAX_PRUNE_VALUES`` distinct
     values become the range that they span.
     """
     values = rows.select(F.col(f"{ROW}.`{column}`").alias("v")).distinct()
     # One job lists the values; reading one past the bound tells whether there are too many.
     listed = [r["v"] for r in values.limit(MAX_PRUNE_VALUES + 1).collect()]
+    own = F.col(f"`{column}`")
     if len(listed) > MAX_PRUNE_VALUES:
         low, high = values.agg(F.min("v"), F.max("v")).first()
-        return history.filter(F.col(f"`{column}`").between(low, high) | F.col(f"`{column}`").isNull())
+        return own.isNull() | own.between(low, high)
     present = [v for v in listed if v is not None]
-    cond = F.col(f"`{column}`").isin(present) if present else F.lit(False)
-    if len(present) < len(listed):
-        cond = cond | F.col(f"`{column}`").isNull()
-    return history.filter(cond)
+    cond = own.isNotNull() & own.isin(present) if present else F.lit(False)
+    return cond | own.isNull() if len(present) < len(listed) else cond
+
+
+def prune_to_batch(history: DataFrame, rows: DataFrame, column: str) -> DataFrame:
+    """History rows whose ``column`` value occurs in the packed batch ``rows``.
+
+    Equal rows have equal values in every column, so dropping history rows
+    with other values cannot change which batch rows are new.
+    """
+    return history.filter(shares_value(rows, column))
 
 
 def stored_matches(batch_rows: DataFrame, history: DataFrame, columns: Sequence[str],
@@ -72,26 +79,28 @@ def rows_not_in(batch: DataFrame, history: DataFrame, *, null_safe: bool = True,
     ``prune_on`` names a column (a sale date) by which history is first cut
     down to the batch's values, see :func:`prune_to_batch`.
 
-    The distinct batch is checkpointed before it is measured and the result is
-    checkpointed too, so neither the batch nor the history is read twice by
-    the steps that use the new rows.
+    A batch of unknown size is written as it is before it is measured, and the
+    result is written too, so neither the batch nor the history is computed twice
+    by the steps that use the new rows.
     """
     columns = [c for c in batch.columns if c not in set(keep)]
-    rows = pack(batch, columns, keep=list(keep) + ([] if null_safe else [holds_null(columns).alias(_NULLS)]))
-    rows = rows.distinct()
     if small_batch is None:
-        rows, size = materialize_measured(rows)
-        limit = broadcast_limit(rows.sparkSession)
+        batch, size = materialize_measured(batch)
+        limit = broadcast_limit(batch.sparkSession)
         small_batch = limit is not None and size <= limit
     history = history.select(*columns)
-    if prune_on is not None and small_batch:
-        history = prune_to_batch(history, rows, prune_on)
-    matches = stored_matches(rows, history, columns, small_batch)
-    if null_safe:
-        return materialize(unpack(rows.join(matches, ROW, "left_anti"), batch.schema, *keep))
-    comparable = rows.filter(~F.col(_NULLS))
-    always_new = rows.filter(F.col(_NULLS))
-    new = comparable.join(matches, ROW, "left_anti").unionByName(always_new)
+    if not null_safe:
+        history = history.filter(~holds_null(columns))  # a row holding a NULL equals no other
+    if prune_on is not None:
+        history = prune_to_batch(history, pack(batch, [prune_on]), prune_on)
+    if small_batch:
+        rows = pack(batch, columns, keep=keep).distinct()
+        new = rows.join(stored_matches(rows, history, columns, True), ROW, "left_anti")
+    else:
+        rows = batch.select(digest(batch, columns).alias(_DIGEST), row_struct(columns, batch.schema).alias(ROW), *keep)
+        rows = rows.groupBy(_DIGEST, *keep).agg(F.first(ROW).alias(ROW))
+        stored = history.select(digest(history, columns).alias(_DIGEST)).distinct()
+        new = rows.join(stored, _DIGEST, "left_anti")
     return materialize(unpack(new, batch.schema, *keep))
 
 
@@ -101,5 +110,5 @@ def flag_stored(rows: DataFrame, history: DataFrame, columns: Sequence[str]) ->
     ``stored`` is true when some history row equals the row (NULL-safe).  The
     history side is distinct, so the left join never multiplies rows.
     """
-    matches = pack(history.select(*columns), columns).distinct().withColumn("stored", F.lit(True))
+    matches = stored_matches(rows, history, columns, False).withColumn("stored", F.lit(True))
     return rows.join(matches, ROW, "left").withColumn("stored", F.coalesce(F.col("stored"), F.lit(False)))

@@ -81,3 +81,15 @@ def test_large_batch_shuffles_each_side_once(spark, capsys):
     # One exchange for the batch's distinct rows and one for history's; the join reuses both.
     tree = plan.split("\n\n")[0]
     assert len(re.findall(r"Exchange \(\d+\)", tree)) == 2
+
+
+def test_large_batch_shuffles_only_digests_of_the_history(spark, capsys, monkeypatch):
+    from landfall.operators import newrows
+
+    root = data_dir("sf0.01")
+    history = spark.read.parquet(f"{root}/sales_history.parquet")
+    monkeypatch.setattr(newrows, "materialize", lambda df: df)
+    plan = _plan(newrows.rows_not_in(history.where("quantity = 1"), history, small_batch=False), capsys)
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: \[([^\]]*)\]\nArguments: hashpartitioning\(_digest", plan)
+    assert len(inputs) == 2  # each side once; of the history nothing but digests
+    assert sum(re.fullmatch(r"_digest#\d+", columns) is not None for columns in inputs) == 1
