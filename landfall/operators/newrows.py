@@ -104,6 +104,20 @@ def rows_not_in(batch: DataFrame, history: DataFrame, *, null_safe: bool = True,
     return materialize(unpack(new, batch.schema, *keep))
 
 
+def without_rows(table: DataFrame, gone: DataFrame, prune_on: str) -> DataFrame:
+    """``table`` without any copy of the rows that ``gone`` holds, NULL equal to NULL.
+
+    Only rows whose ``prune_on`` value (a sale date) occurs in ``gone`` are compared;
+    the others pass with no shuffle.
+    """
+    gone, size = materialize_measured(pack(gone, table.columns))
+    limit = broadcast_limit(table.sparkSession)
+    compared = shares_value(gone, prune_on)
+    gone = F.broadcast(gone) if limit is not None and size <= limit else gone
+    staying = unpack(pack(table.filter(compared)).join(gone, ROW, "left_anti"), table.schema)
+    return table.filter(~compared).unionByName(staying)
+
+
 def flag_stored(rows: DataFrame, history: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Packed ``rows`` (with a ``_row`` column) plus boolean ``stored``.
 

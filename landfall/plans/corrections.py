@@ -9,12 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.operators.newrows import rows_not_in
+from landfall.operators.newrows import rows_not_in, without_rows
 from landfall.operators.rows import ROW, cast_like, pack, unpack
-from landfall.operators.sizing import broadcast_limit
 from landfall.plans.loading import SALES, publish
 from landfall.plans.staging import SALES_COLUMNS, SALES_HISTORY, SALES_LANDING, STAGED_SALES_SQL, as_date, stage_sales
-from landfall.sources.scratch import materialize, materialize_measured
+from landfall.sources.scratch import materialize
 from landfall.sources.tables import Lake
 
 DELIVERY = ["drop_date", "file_path", "record_no"]
@@ -68,10 +67,8 @@ def withdraw_sales_drop(spark, root: str, run_date=None, warehouse: str | None =
     history = lake.table(SALES_HISTORY, like=stage_sales(landed)).select(*SALES_COLUMNS)
     of_day, others = (cast_like(stage_sales(landed.where(which)), history)
                       for which in (F.col("drop_date") == F.lit(day), F.col("drop_date") != F.lit(day)))
-    gone, size = materialize_measured(pack(rows_not_in(of_day, others, prune_on=SALES.date_column)))
-    limit = broadcast_limit(spark)
-    gone = F.broadcast(gone) if limit is not None and size <= limit else gone
-    result = unpack(pack(history).join(gone, ROW, "left_anti"), history.schema)
+    gone = rows_not_in(of_day, others, prune_on=SALES.date_column)
+    result = without_rows(history, gone, prune_on=SALES.date_column)
     if not lake.writable:
         return result
     lake.update(SALES_HISTORY, result)

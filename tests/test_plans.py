@@ -93,3 +93,16 @@ def test_large_batch_shuffles_only_digests_of_the_history(spark, capsys, monkeyp
     inputs = re.findall(r"\) Exchange\nInput \[\d+\]: \[([^\]]*)\]\nArguments: hashpartitioning\(_digest", plan)
     assert len(inputs) == 2  # each side once; of the history nothing but digests
     assert sum(re.fullmatch(r"_digest#\d+", columns) is not None for columns in inputs) == 1
+
+
+def test_withdrawal_compares_only_the_sale_dates_taken_back(spark, capsys):
+    from landfall.plans.corrections import withdraw_sales_drop
+
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(withdraw_sales_drop(spark, data_dir("sf0.01")), capsys)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    scans = [part for part in plan.split("\n\n") if "Scan parquet" in part and "sales_history" in part]
+    assert scans and all("createtime" in "".join(re.findall(r"PushedFilters: (.*)", scan)) for scan in scans)

@@ -137,3 +137,20 @@ def test_an_audit_does_not_hand_on_whole_rows(spark):
     audit = duplicate_audit(df, by=["day"])
     assert sorted(r[:3] for r in audit.collect()) == [(1, 2, 1), (2, 1, 1)]
     assert "xxhash64" in audit._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_rows_taken_out_by_date(spark):
+    from landfall.operators.newrows import without_rows
+
+    table = spark.createDataFrame([(1, "d1", None), (1, "d1", None), (2, "d1", 0.5), (3, None, 1.0), (3, None, 1.0),
+                                   (4, None, None), (5, "d2", None), (1, "d2", None)], "k int, day string, v double")
+    gone = table.where("k IN (1, 3) AND (day IS NULL OR day = 'd1')").distinct()
+    for threshold in ("10485760", "-1"):
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+        try:
+            left = without_rows(table, gone, "day").collect()
+            nothing = without_rows(table, gone.limit(0), "day").count()
+        finally:
+            spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        assert sorted((r.k, r.day or "") for r in left) == [(1, "d2"), (2, "d1"), (4, ""), (5, "d2")]
+        assert nothing == table.count()
