@@ -58,9 +58,10 @@ def header_names(header: Column) -> Column:
     return F.split(F.lower(F.ltrim(header, F.lit(_BYTE_ORDER_MARK))), ",")
 
 
-def _typed(values: Column, names: Column, field: T.StructField) -> Column:
-    text = F.element_at(values, F.array_position(names, field.name.lower()).cast("int"))
-    return text.cast(field.dataType).alias(field.name)
+def _places(headers: DataFrame, schema: T.StructType) -> DataFrame:
+    """Where each file has each of ``schema``'s columns: worked out once for a file, not for every record."""
+    names = header_names(F.col("header"))
+    return headers.select("file_path", *[F.array_position(names, f.name.lower()).cast("int").alias(f"_place_{f.name}") for f in schema])
 
 
 def read_by_header(spark: SparkSession, root: str, stem: str, headers: DataFrame, schema: T.StructType,
@@ -79,9 +80,10 @@ def read_by_header(spark: SparkSession, root: str, stem: str, headers: DataFrame
     values = F.array(*[f.name for f in text])
     whole = F.when(F.col(_BROKEN).isNull(), values).otherwise(
         F.raise_error(F.concat(F.lit("not a record of "), "file_path", F.lit(": "), _BROKEN)))
-    records = files.select(relative_path(root).alias("file_path"), *[f.name for f in text], _BROKEN).join(headers, "file_path")
-    placed = records.select("file_path", whole.alias("values"), header_names(F.col("header")).alias("names"))
-    return placed.select("file_path", *[_typed(F.col("values"), F.col("names"), f) for f in schema])
+    records = files.select(relative_path(root).alias("file_path"), *[f.name for f in text], _BROKEN)
+    placed = records.join(_places(headers, schema), "file_path").withColumn("_values", whole)
+    return placed.select("file_path", *[
+        F.element_at("_values", F.col(f"_place_{f.name}")).cast(f.dataType).alias(f.name) for f in schema])
 
 
 def is_expected(header: Column, schema: T.StructType) -> Column:

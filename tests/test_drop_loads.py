@@ -75,3 +75,20 @@ def test_a_record_of_another_length_fails_the_read(spark, scratch):
     headers = delivered_headers(spark, scratch, SALES_STEM)
     with pytest.raises(Exception, match="not a record of a/2024-05-01/data_sales_1.csv"):
         read_by_header(spark, scratch, SALES_STEM, headers, SALES_FILE_SCHEMA).agg(F.max("note")).collect()
+
+
+def test_a_header_is_taken_apart_once_for_its_file(spark, scratch):
+    from pathlib import Path
+
+    from landfall.sources.csvfiles import CUSTOMER_FILE_SCHEMA, CUSTOMER_STEM
+    from landfall.sources.headers import delivered_headers, read_by_header
+    from landfall.sources.scratch import materialize
+
+    file = Path(scratch, "feed", "2024-01-01", f"{CUSTOMER_STEM}_1.csv")
+    file.parent.mkdir(parents=True)
+    file.write_text("city,id,customername,gender,age,email,phone\nOslo,7,Ada,F,30,,\n")  # a customer made up for this test
+    headers = materialize(delivered_headers(spark, scratch, CUSTOMER_STEM))
+    records = read_by_header(spark, scratch, CUSTOMER_STEM, headers, CUSTOMER_FILE_SCHEMA)
+    assert [(r.id, r.customername, r.age, r.phone, r.city) for r in records.collect()] == [(7, "Ada", 30, None, "Oslo")]
+    for_each_record = records._jdf.queryExecution().optimizedPlan().toString().split("Join")[0]
+    assert "split(" not in for_each_record
