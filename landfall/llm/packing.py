@@ -74,7 +74,7 @@ def _cut(path: str, max_tokens: int, remembered: int) -> Callable[[Iterator[pa.R
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = word_tokenizer(path, remembered).encode
-        for batch in batch_by_batch(batches):
+        for batch in batch_by_batch(batches, uses_kept=True):
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 ids = encode(text.as_py() or "") + end

@@ -33,7 +33,7 @@ def count_tokens(documents: DataFrame, tokenizer: str, version: str) -> DataFram
     @F.pandas_udf("long")
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encode = word_tokenizer(tokenizer).encode
-        for texts in batch_by_batch(batches):
+        for texts in batch_by_batch(batches, uses_kept=True):
             yield pd.Series([len(encode(t)) // 4 if t else 0 for t in texts], dtype="int64")
 
     return documents.select("doc_id", "source", "lang", F.lit(version).alias("tokenizer"), count("text").alias("tokens"))

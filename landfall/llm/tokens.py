@@ -15,6 +15,8 @@ from collections.abc import Iterator
 import numpy as np
 from tokenizers import Tokenizer
 
+from landfall.llm.memory import keep
+
 #: Words remembered before those not met again are forgotten: about 200 bytes each, twice.
 REMEMBERED = 400_000
 #: Characters encoded at once, so that one very long text needs no more memory than many short ones.
@@ -82,12 +84,8 @@ class WordTokenizer:
         return b"".join(out)
 
 
-_loaded: dict[str, WordTokenizer] = {}
-
-
 def word_tokenizer(path: str, remembered: int = REMEMBERED) -> WordTokenizer:
-    """The worker's tokenizer for a vocabulary file, loaded once."""
-    if path not in _loaded:
-        _loaded[path] = WordTokenizer(path)
-    _loaded[path].remembered = remembered
-    return _loaded[path]
+    """The worker's tokenizer for a vocabulary file, loaded once for the steps that use it."""
+    tokenizer = keep(("tokenizer", path), lambda: WordTokenizer(path))
+    tokenizer.remembered = remembered
+    return tokenizer
