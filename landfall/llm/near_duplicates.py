@@ -12,15 +12,16 @@ similarity of 0.8 or more, and linked documents form a component.
    are close to their original, but not always to each other, and an original
    shares nearly all it has.  Sets that stay alone get new leaders from among
    themselves until nothing more is linked.  A large family of copies so falls
-   into place with few comparisons each, whatever its identifiers.
+   into place with few comparisons each, whatever its identifiers.  No two sets
+   are compared twice.
 4. What is left are pairs of different components in one list.  They are found
    by an R-tree of count vectors (:mod:`landfall.llm.count_tree`) joined with
    itself, which skips pairs within a component, and pairs whose counts rule
    out the similarity.  A pair is passed over in lists of shingles behind which
    too few others follow to be shared; the list of its rarest common shingle
    is never one of them if it is similar.
-5. Every pair of steps 3 and 4 is verified on the whole sets; those of step 4
-   pass a much finer count vector first.
+5. Every pair of steps 3 and 4 is verified on the whole sets, after it has passed
+   a much finer count vector.
 """
 
 from __future__ import annotations
@@ -167,11 +168,18 @@ def _compare(percent: int, groups: bool) -> Callable[[pd.DataFrame, pd.DataFrame
     return compare
 
 
-def _verified(pairs: DataFrame, documents: DataFrame, sizes: DataFrame, percent: int, groups: bool = False) -> DataFrame:
+def _verified(pairs: DataFrame, documents: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a, b`` whose whole sets are similar; ``sizes`` has the ``size`` of each set ``id``.
 
-    With ``groups`` the count vectors of 65,536 groups are compared instead: a
-    quarter of the bytes, and no similar pair is lost.
+    Count vectors of 65,536 groups are compared first: they are a quarter of the
+    bytes and lose no similar pair, so that few whole sets of other pairs are sent.
+    """
+    close = _compared(pairs, documents, sizes, percent, groups=True)
+    return _compared(close, documents, sizes, percent, groups=False)
+
+
+def _compared(pairs: DataFrame, documents: DataFrame, sizes: DataFrame, percent: int, groups: bool) -> DataFrame:
+    """The pairs whose whole sets are similar, or with ``groups`` those whose count vectors do not rule it out.
 
     Pairs are compared in tiles, to which each set they need is sent once.  The
     pairs of a family (documents connected by pairs) share one tile; a large
@@ -252,7 +260,8 @@ def _lists(classes: DataFrame) -> DataFrame:
     ``at`` counts the set's rarer shingles.  Of equal lists the one of the rarest shingle
     stays, which is the first in all its sets.
     """
-    postings = classes.select("id", F.posexplode("rare").alias("at", "token"))
+    # Counting and selecting read one and the same shuffle.
+    postings = classes.select("id", F.posexplode("rare").alias("at", "token")).where("token IS NOT NULL").repartition("token")
     shared = postings.groupBy("token").agg(F.count(F.lit(1)).alias("members"), F.bit_xor(F.xxhash64("id")).alias("h"),
                                            F.min("at").alias("first")).where("members > 1")
     once = shared.groupBy("members", "h").agg(F.min(F.struct("first", "token")).alias("rarest"))
@@ -260,11 +269,14 @@ def _lists(classes: DataFrame) -> DataFrame:
                        .select(F.col("token").alias("list"), "id", "members", "at"))
 
 
-def _led_links(lists: DataFrame, points: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
-    """Links ``a, b`` of similar sets, found by comparing every set with one leader at a time."""
+def _led_links(lists: DataFrame, points: DataFrame, documents: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Links ``a, b`` of similar sets, found by comparing every set with one leader at a time, and all pairs compared.
+
+    Pairs have the larger identifier first.  A set whose leader stays the same is not compared with it again.
+    """
     shared = lists.groupBy("id").agg(F.sum("members").alias("shared"))
     alone = materialize(lists.join(shared, "id").select("list", "id", "shared"))
-    links, bound = [], _bounded(percent)
+    links, compared, bound = [], [], _bounded(percent)
     while not links or not links[-1].isEmpty():
         leader = alone.groupBy("list").agg(F.max(F.struct("shared", -F.col("id"))).alias("most"))
         led = alone.join(leader.select("list", (-F.col("most.col2")).alias("b")), "list").where("id != b") \
@@ -274,11 +286,15 @@ def _led_links(lists: DataFrame, points: DataFrame, documents: DataFrame, percen
             .where(F.least("m", "n") * 100 >= F.greatest("m", "n") * percent) \
             .select("a", "b", bound("p", "q", "m", "n").alias("share")).where("share >= 1")
         chosen = led.groupBy("a").agg(F.max(F.struct("share", -F.col("b"))).alias("best")) \
-            .select("a", (-F.col("best.col2")).alias("b"))
-        links.append(materialize(_verified(chosen, documents, points, percent)))
+            .select("a", (-F.col("best.col2")).alias("b")) \
+            .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+        if compared:
+            chosen = chosen.join(reduce(DataFrame.unionAll, compared), ["a", "b"], "left_anti")
+        compared.append(materialize(chosen))
+        links.append(materialize(_verified(compared[-1], documents, points, percent)))
         linked = links[-1].select(F.explode(F.array("a", "b")).alias("id")).distinct()
         alone = materialize(alone.join(linked, "id", "left_anti"))
-    return reduce(DataFrame.unionAll, links)
+    return reduce(DataFrame.unionAll, links), reduce(DataFrame.unionAll, compared)
 
 
 def near_duplicates(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -307,7 +323,7 @@ def _components(documents: DataFrame, percent: int) -> DataFrame:
     lists = _lists(classes)
     points = classes.select("id", "size", "point")
 
-    links = materialize(_led_links(lists, points, documents, percent))
+    links, compared = _led_links(lists, points, documents, percent)
     hung = hang_on_smallest(links)
 
     # All pairs of different components that share a list.
@@ -321,9 +337,8 @@ def _components(documents: DataFrame, percent: int) -> DataFrame:
         .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")).drop("other")
     across = placed.repartition("list", "low", "high").sortWithinPartitions("list", "low", "high") \
         .select("list", "low", "high", "id", "size", "component", "block", "at", "point") \
-        .mapInArrow(_across(percent), "a long, b long").distinct()
-    close = _verified(across, documents, points, percent, groups=True)
-    hung = hang_on_smallest(hung.unionAll(_verified(close, documents, points, percent)))
+        .mapInArrow(_across(percent), "a long, b long").distinct().join(compared, ["a", "b"], "left_anti")
+    hung = hang_on_smallest(hung.unionAll(_verified(across, documents, points, percent)))
 
     members = classes.select("same", "size", "id").join(hung.withColumnRenamed("a", "id"), "id", "left") \
         .select("same", "size", F.coalesce("b", "id").alias("component_id"))

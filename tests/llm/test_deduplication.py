@@ -135,3 +135,23 @@ def test_long_texts_with_a_common_part_are_not_paired(spark, monkeypatch):
     found = near_duplicates(_rows(spark, texts)).collect()
     assert sorted(r.component_id for r in found) == list(range(16))
     assert sum(compared) < 2 * len(texts)
+
+
+def test_no_pair_is_compared_twice(spark, monkeypatch):
+    """Texts that are almost similar stay alone, while links found elsewhere bring another round of leaders."""
+    compared, verified = [], near_duplicates_module._verified
+
+    def noted(pairs, *others, **settings):
+        compared.extend(frozenset(p) for p in pairs.select("a", "b").collect())
+        return verified(pairs, *others, **settings)
+
+    monkeypatch.setattr(near_duplicates_module, "_verified", noted)
+    texts = []
+    for pair in range(10):
+        common = " ".join(f"p{pair}w{i}" for i in range(176))
+        texts += [common + " " + " ".join(f"p{pair}{own}{i}" for i in range(24)) for own in "xy"]
+    copied = " ".join(f"c{i}" for i in range(100))
+    texts += [copied, copied + " end"]
+    found = near_duplicates(_rows(spark, list(enumerate(texts)))).collect()
+    assert sorted(r.component_id for r in found) == [*range(21), 20]
+    assert len(compared) == len(set(compared)) > 5
