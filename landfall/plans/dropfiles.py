@@ -31,6 +31,16 @@ def _named(dataset: Dataset, files: DataFrame) -> DataFrame:
     return files.select(F.lit(dataset.name).alias("dataset"), "file_path", "header")
 
 
+def _stored_headers(spark, root: str, stem: str, from_date, to_date) -> DataFrame:
+    """Each file's header, read once and stored.
+
+    The tasks that open the files find a few headers each.  These are gathered before they
+    are written, so that the planner sees how small the table is and sends it to the
+    records, in place of sorting all records by file.
+    """
+    return materialize(delivered_headers(spark, root, stem, from_date, to_date).hint("rebalance"))
+
+
 def load_csv_drops(spark, root: str, warehouse: str, from_date=None, to_date=None) -> DataFrame:
     """Load every CSV drop of a range of days (default: all) and return the rebuilt mart.
 
@@ -45,7 +55,7 @@ def load_csv_drops(spark, root: str, warehouse: str, from_date=None, to_date=Non
     batches = {}
     for dataset in (SALES, CUSTOMERS):
         stem, schema = FILES[dataset.name]
-        headers = materialize(delivered_headers(spark, root, stem, *days))
+        headers = _stored_headers(spark, root, stem, *days)
         expected = is_expected(F.col("header"), schema)
         aside = _named(dataset, headers.where(~expected))
         unlisted = rows_not_in(aside, lake.table(SET_ASIDE, like=aside))
@@ -69,7 +79,7 @@ def recover_set_aside_files(spark, root: str, warehouse: str, from_date=None, to
     """
     lake, days = Lake(spark, root, warehouse), _range(from_date, to_date)
     stem, schema = FILES[SALES.name]
-    headers = materialize(delivered_headers(spark, root, stem, *days))
+    headers = _stored_headers(spark, root, stem, *days)
     wrong = headers.where(~is_expected(F.col("header"), schema))
     readable = has_same_names(F.col("header"), schema)
     records = read_by_header(spark, root, stem, wrong.where(readable), schema, *days)

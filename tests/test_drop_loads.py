@@ -92,3 +92,16 @@ def test_a_header_is_taken_apart_once_for_its_file(spark, scratch):
     assert [(r.id, r.customername, r.age, r.phone, r.city) for r in records.collect()] == [(7, "Ada", 30, None, "Oslo")]
     for_each_record = records._jdf.queryExecution().optimizedPlan().toString().split("Join")[0]
     assert "split(" not in for_each_record
+
+
+def test_headers_of_many_files_are_stored_together(spark, scratch, monkeypatch):
+    from landfall.plans import dropfiles
+
+    _drops(f"{scratch}/drops")
+    given, read = [], dropfiles.read_by_header
+    monkeypatch.setattr(dropfiles, "read_by_header", lambda *args: given.append(args[3]) or read(*args))
+    assert load_csv_drops(spark, f"{scratch}/drops", f"{scratch}/warehouse").count() == 3
+    assert [(headers.count(), len(headers.inputFiles())) for headers in given] == [(3, 1), (2, 1)]
+    records = read(spark, f"{scratch}/drops", SALES_STEM, given[0], SALES_FILE_SCHEMA)
+    plan = records._jdf.queryExecution().sparkPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan  # the records stay where they are read
