Logged loads: new rows are shuffled once, and a single day is searched for once

Symptom: load_run_log moved every landing row through three shuffles to find the new ones, and logging one more day searched the landing tables twice and shuffled the whole history.
Evidence: the first day of each row was found by one aggregate, its copies were removed by a second and the history was met in a join, each dealt by another key: 193, 288 and 285 MB on ten times sf0.1.
Fix: rows_not_in can carry the least drop date of a row's copies, so one aggregate by row digest serves all three steps; when only some days are logged, their staged rows are stored first, and the history is cut to their sale dates.
Effect: at 1 GB of input CPU 1430 -> 1094 s, shuffle 10.69 -> 4.60 GB, spill 0.00 -> 0.00 GB, read 3.60 -> 3.19 GB, longest task 17 -> 28 s, peak JVM execution memory of a task 705 -> 772 MB; at 6 GB of input CPU 7047 -> 5248 s, shuffle 65.16 -> 28.30 GB, spill 11.42 -> 13.49 GB, read 21.83 -> 19.29 GB, longest task 48 -> 54 s, peak JVM execution memory of a task 1074 -> 1074 MB; with hot keys, at 1 GB of input CPU 1544 -> 1115 s, shuffle 11.03 -> 4.67 GB, spill 0.00 -> 0.00 GB, read 3.91 -> 3.51 GB, longest task 20 -> 30 s, peak JVM execution memory of a task 738 -> 772 MB.

@@ -69,13 +69,14 @@ def stored_matches(batch_rows: DataFrame, history: DataFrame, columns: Sequence[
 
 
 def rows_not_in(batch: DataFrame, history: DataFrame, *, null_safe: bool = True,
-                keep: Sequence[str] = (), small_batch: bool | None = None,
+                keep: Sequence[str] = (), least: str | None = None, small_batch: bool | None = None,
                 prune_on: str | None = None) -> DataFrame:
     """Distinct rows of ``batch`` (ignoring ``keep`` columns) that equal no ``history`` row.
 
     ``keep`` columns (for example a drop date) travel with each row and are
-    part of its distinctness, not of the comparison.  ``small_batch`` skips the
-    run-time size check when the caller already knows the answer.
+    part of its distinctness, not of the comparison.  ``least`` names a column that
+    is part of neither: each distinct row comes with the least value among its copies.
+    ``small_batch`` skips the run-time size check when the caller already knows the answer.
     ``prune_on`` names a column (a sale date) by which history is first cut
     down to the batch's values, see :func:`prune_to_batch`.
 
@@ -83,7 +84,9 @@ def rows_not_in(batch: DataFrame, history: DataFrame, *, null_safe: bool = True,
     result is written too, so neither the batch nor the history is computed twice
     by the steps that use the new rows.
     """
-    columns = [c for c in batch.columns if c not in set(keep)]
+    extra = [*keep, least] if least else list(keep)
+    columns = [c for c in batch.columns if c not in extra]
+    leasts = [F.min(least).alias(least)] if least else []
     if small_batch is None:
         batch, size = materialize_measured(batch)
         limit = broadcast_limit(batch.sparkSession)
@@ -94,14 +97,15 @@ def rows_not_in(batch: DataFrame, history: DataFrame, *, null_safe: bool = True,
     if prune_on is not None:
         history = prune_to_batch(history, pack(batch, [prune_on]), prune_on)
     if small_batch:
-        rows = pack(batch, columns, keep=keep).distinct()
+        rows = pack(batch, columns, keep=extra)
+        rows = rows.groupBy(ROW, *keep).agg(*leasts) if least else rows.distinct()
         new = rows.join(stored_matches(rows, history, columns, True), ROW, "left_anti")
     else:
-        rows = batch.select(digest(batch, columns).alias(_DIGEST), row_struct(columns, batch.schema).alias(ROW), *keep)
-        rows = rows.groupBy(_DIGEST, *keep).agg(F.first(ROW).alias(ROW))
+        rows = batch.select(digest(batch, columns).alias(_DIGEST), row_struct(columns, batch.schema).alias(ROW), *extra)
+        rows = rows.groupBy(_DIGEST, *keep).agg(F.first(ROW).alias(ROW), *leasts)
         stored = history.select(digest(history, columns).alias(_DIGEST)).distinct()
         new = rows.join(stored, _DIGEST, "left_anti")
-    return materialize(unpack(new, batch.schema, *keep))
+    return materialize(unpack(new, batch.schema, *extra))
 
 
 def without_rows(table: DataFrame, gone: DataFrame, prune_on: str) -> DataFrame:

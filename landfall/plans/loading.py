@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 
 from landfall.operators.audit import duplicate_audit, finish_audit
 from landfall.operators.newrows import rows_not_in
-from landfall.operators.rows import ROW, cast_like, distinct_rows, holds_null, pack, unpack
+from landfall.operators.rows import ROW, cast_like, distinct_rows, holds_null, pack
+from landfall.operators.sizing import fits_broadcast
 from landfall.plans.mart import join_mart
 from landfall.plans.staging import (
     CUSTOMER_HISTORY,
@@ -194,21 +195,28 @@ def records_in_range(lake: Lake, dataset: Dataset, from_date=None, to_date=None)
     return records
 
 
-def new_rows_by_first_day(lake: Lake, dataset: Dataset, from_date=None, to_date=None) -> DataFrame:
+def new_rows_by_first_day(lake: Lake, dataset: Dataset, from_date=None, to_date=None,
+                          staged: DataFrame | None = None) -> DataFrame:
     """Distinct staged rows of a range of drops that the history lacks, with ``first_day``.
 
     ``first_day`` is the earliest drop date that delivered the row: the day whose
     load appends it when the days are loaded one by one in date order.  One
-    aggregation and one anti join against history serve the whole range.
+    aggregation and one anti join against history serve the whole range, and
+    the rows are shuffled once for both.
+
+    ``staged`` passes the range's staged rows if they are stored already.  They are
+    then cheap to look at first: history is cut to their sale dates, and it is only
+    scanned if they fit a broadcast.
     """
-    staged = dataset.stage(records_in_range(lake, dataset, from_date, to_date), keep=["drop_date"])
+    stored = staged is not None
+    if not stored:
+        staged = dataset.stage(records_in_range(lake, dataset, from_date, to_date), keep=["drop_date"])
     columns = [c for c in staged.columns if c != "drop_date"]
     history = lake.table(dataset.history, like=staged.select(*columns))
     staged = cast_like(staged, history, keep=["drop_date"])
-    packed = pack(staged, columns, keep=["drop_date"])
-    first = packed.groupBy(ROW).agg(F.min("drop_date").alias("first_day"))
-    rows = unpack(first, staged.select(*columns).schema, "first_day")
-    return rows_not_in(rows, history, keep=["first_day"], small_batch=False)
+    rows = rows_not_in(staged, history, least="drop_date", small_batch=stored and fits_broadcast(staged),
+                       prune_on=dataset.date_column if stored else None)
+    return rows.withColumnRenamed("drop_date", "first_day")
 
 
 def load_days(lake: Lake, dataset: Dataset, from_date=None, to_date=None) -> list[dt.date]:

@@ -24,10 +24,13 @@ def load_and_log(spark, root: str, warehouse: str, from_date=None, to_date=None)
     again appends nothing.
     """
     lake = Lake(spark, root, warehouse)
+    some_days = from_date is not None or to_date is not None
     counts = []
     for dataset in (SALES, CUSTOMERS):
-        new = new_rows_by_first_day(lake, dataset, from_date, to_date)
         staged = dataset.stage(records_in_range(lake, dataset, from_date, to_date), keep=["drop_date"])
+        if some_days:  # the landing table is searched for them once
+            staged = materialize(staged)
+        new = new_rows_by_first_day(lake, dataset, from_date, to_date, staged if some_days else None)
         columns = [c for c in staged.columns if c != "drop_date"]
         copies = staged.select("drop_date", digest(staged, columns).alias(ROW)).groupBy("drop_date", ROW).agg(F.count(F.lit(1)).alias("n"))
         by_day = copies.groupBy("drop_date").agg(F.sum("n").alias("staged"), F.count(F.lit(1)).alias("distinct"))

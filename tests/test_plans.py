@@ -106,3 +106,14 @@ def test_withdrawal_compares_only_the_sale_dates_taken_back(spark, capsys):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
     scans = [part for part in plan.split("\n\n") if "Scan parquet" in part and "sales_history" in part]
     assert scans and all("createtime" in "".join(re.findall(r"PushedFilters: (.*)", scan)) for scan in scans)
+
+
+def test_rows_of_many_drops_are_shuffled_once(spark, capsys, monkeypatch):
+    from landfall.operators import newrows
+    from landfall.sources.tables import Lake
+
+    monkeypatch.setattr(newrows, "materialize", lambda df: df)
+    lake = Lake(spark, data_dir("sf0.01"))
+    for dataset in (loading.SALES, loading.CUSTOMERS):
+        tree = _plan(loading.new_rows_by_first_day(lake, dataset), capsys).split("\n\n")[0]
+        assert len(re.findall(r" Exchange \(\d+\)", tree)) <= 2  # the batch, and the digests of the history

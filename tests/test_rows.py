@@ -154,3 +154,17 @@ def test_rows_taken_out_by_date(spark):
             spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         assert sorted((r.k, r.day or "") for r in left) == [(1, "d2"), (2, "d1"), (4, ""), (5, "d2")]
         assert nothing == table.count()
+
+
+def test_least_value_of_the_copies_stays(spark):
+    """Made-up records: copies on several days, NULLs, a negative zero, and a row that is stored."""
+    columns = "id long, amount double, note string"
+    records = [(1, 0.0, None, 3), (1, -0.0, None, 2), (None, None, None, 5), (None, None, None, 4), (2, 1.5, "", 1), (2, 1.5, None, 6),
+               (3, 2.0, "old", 1), (4, 1.0, "undated", None)]
+    batch = spark.createDataFrame(records, f"{columns}, day int")
+    history = spark.createDataFrame([(3, 2.0, "old"), (2, 1.5, "other")], columns)
+    expected = {(1, 0.0, None, 2), (None, None, None, 4), (2, 1.5, "", 1), (2, 1.5, None, 6), (4, 1.0, "undated", None)}
+    for small in (True, False):
+        found = list(map(tuple, rows_not_in(batch, history, least="day", small_batch=small).collect()))
+        assert len(found) == len(expected) and set(found) == expected
+        assert rows_not_in(batch.limit(0), history, least="day", small_batch=small).count() == 0

@@ -39,3 +39,21 @@ def test_logged_appends_are_the_growth_of_the_histories(spark, scratch):
         assert appended == spark.read.parquet(f"{scratch}/{table}.parquet").count() > 0
     again = log.where("attempt = 2").selectExpr("max(run_date) <= '2024-03-01'", "sum(rows_appended)", "count(*) > 100").first()
     assert tuple(again) == (True, 0, True)
+
+
+def test_a_logged_day_is_searched_for_once(spark, scratch, monkeypatch):
+    """Made-up customers: copies in one day, a record without an id, and one that an earlier day brought."""
+    from landfall.sources.tables import Lake
+
+    records = [("2024-05-01", 1, "Ann"), ("2024-05-02", 1, "Ann"), ("2024-05-02", None, None), ("2024-05-02", None, None),
+               ("2024-05-02", 2, ""), ("2024-05-02", 2, None), ("2024-05-03", 3, "Cy")]
+    table = spark.createDataFrame(records, "drop_date string, id long, customername string")
+    table.selectExpr("'f/1' AS file_path", "1 AS record_no", "date(drop_date) AS drop_date", "id", "customername", "'F' AS gender", "30 AS age",
+                     "string(NULL) AS email", "string(NULL) AS phone", "'Rika' AS city").write.parquet(f"{scratch}/{CUSTOMER_LANDING}.parquet")
+    spark.read.parquet(f"{LANDING}/sales_landing.parquet").limit(0).write.parquet(f"{scratch}/sales_landing.parquet")
+    searched, landing = [], Lake.landing
+    monkeypatch.setattr(Lake, "landing", lambda lake, name: searched.append(name) or landing(lake, name))
+    for day, counts in (("2024-05-01", (1, 1, 1)), ("2024-05-02", (5, 4, 3)), ("2024-05-02", (5, 4, 0))):
+        entries = load_and_log(spark, scratch, f"{scratch}/warehouse", from_date=day, to_date=day).collect()
+        assert {e.dataset: (e.rows_staged, e.rows_distinct, e.rows_appended) for e in entries} == {"sales": (0, 0, 0), "customers": counts}
+    assert sorted(searched) == ["customer_landing"] * 3 + ["sales_landing"] * 3
